@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slaspark.functions.business_days import BusinessCalendar
 from slaspark.functions.dates import is_weekday, parse_day_first
-from slaspark.plans.tickets import ingested_tickets
+from slaspark.plans.tickets import TICKETS_SQL_CTES, ingested_tickets
 from slaspark.sources.tables import read_table
 
 
@@ -83,3 +83,42 @@ def case_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.with_business_days(
         both.select("case_id", "open_date", "resolved_date"), "open_date", "resolved_date"
     )
+
+
+# ---- DuckDB statements of the same results, used to test the jobs ---------------------
+
+# holidays: distinct parsed dates; bidx: business days before each day since 1900,
+# counted by listing every day (independently of the closed form used by the jobs).
+CALENDAR_SQL_CTES = """
+holidays AS (
+    SELECT DISTINCT h AS holiday FROM (
+        SELECT CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                    THEN try_strptime(date, '%d/%m/%Y')::DATE END AS h
+        FROM holiday_calendar) WHERE h IS NOT NULL
+),
+all_days AS (
+    SELECT CAST(d AS DATE) AS d FROM range(DATE '1900-01-01', DATE '2101-01-01', INTERVAL 1 DAY) t(d)
+),
+bidx AS (
+    SELECT d, coalesce(sum(CASE WHEN isodow(d) <= 5 AND d NOT IN (SELECT holiday FROM holidays) THEN 1 ELSE 0 END)
+               OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS idx
+    FROM all_days
+)"""
+
+HOLIDAY_CALENDAR_LOAD_SQL = f"""WITH {CALENDAR_SQL_CTES}
+SELECT holiday, isodow(holiday) <= 5 AS is_weekday FROM holidays"""
+
+CASE_BUSINESS_DAYS_SQL = f"""WITH {TICKETS_SQL_CTES}, {CALENDAR_SQL_CTES},
+shifted AS (
+    SELECT case_id, open_date, resolved_date,
+           CASE WHEN resolved_date < open_date THEN 1 ELSE 0 END AS s
+    FROM ingested WHERE open_date IS NOT NULL AND resolved_date IS NOT NULL
+)
+SELECT t.case_id, t.open_date, t.resolved_date, CAST(b.idx - a.idx AS BIGINT) AS business_days
+FROM shifted t JOIN bidx a ON a.d = t.open_date + t.s JOIN bidx b ON b.d = t.resolved_date + t.s"""
+
+BUSINESS_DAY_CALENDAR_SQL = f"""WITH {CALENDAR_SQL_CTES}
+SELECT d AS date, isodow(d) <= 5 AS is_weekday, d IN (SELECT holiday FROM holidays) AS is_holiday,
+       isodow(d) <= 5 AND d NOT IN (SELECT holiday FROM holidays) AS is_business_day,
+       CAST(idx - (SELECT idx FROM bidx WHERE d = DATE '2021-01-01') AS BIGINT) AS business_day_index
+FROM bidx WHERE d BETWEEN DATE '2021-01-01' AND DATE '2023-12-31'"""

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from slaspark.functions.dates import is_blank, parse_day_first, utc_day
 from slaspark.functions.text import robot_nickname, symptom_category, without_question_marks
 from slaspark.plans.report import (
+    REPORT_SQL_CTES,
     count_machines,
     mean_period_ftes,
     recoded_urgency,
     report_from_tables,
     scope_cases,
 )
-from slaspark.plans.tickets import ingested_tickets, latest_export_rows
+from slaspark.plans.tickets import DAY_FIRST_SQL, TICKETS_SQL_CTES, ingested_tickets, latest_export_rows
 from slaspark.settings import DEFAULT_REPORT, ReportSettings
 from slaspark.sources.tables import Tables, read_table
 
@@ -285,3 +286,64 @@ def report_drop_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     tickets = ingested_tickets(t.ticket_export)
     return drop_reasons(tickets, report_from_tables(spark, tables_dir), t)
+
+
+# ---- DuckDB statements of the same results, used to test the jobs ---------------------
+
+FTE_PERIOD_COVERAGE_SQL = """WITH per_month AS (
+    SELECT id_componente AS assistant_id, mes, count(*) AS n, count(*) FILTER (WHERE ftes IS NULL) AS nulls
+    FROM robot_ftes WHERE anio = 2022 AND mes IN (10, 11, 12) GROUP BY ALL
+)
+SELECT r.assistant_id, CAST(sum(n) AS BIGINT) AS rows_in_period, count(*) AS months_present,
+       CAST(sum(nulls) AS BIGINT) AS null_rows, count(*) FILTER (WHERE n > 1) AS repeated_months
+FROM robots r JOIN per_month m ON m.assistant_id = r.assistant_id
+WHERE r.assistant_type = 'RPA' AND r.assistant_state = 'Activo'
+GROUP BY r.assistant_id"""
+
+MACHINE_HOST_VARIANTS_SQL = """SELECT upper(machine) AS host, list_sort(list(DISTINCT machine)) AS spellings,
+       count(*) AS rows, count(DISTINCT role_id) AS roles
+FROM role_machines WHERE machine IS NOT NULL
+GROUP BY upper(machine) HAVING count(DISTINCT machine) >= 2"""
+
+SHARED_MACHINES_SQL = """SELECT upper(m.machine) AS host, count(DISTINCT r.assistant_id) AS robots,
+       list_sort(list(DISTINCT r.assistant_id)) AS robot_ids, count(DISTINCT m.role_id) AS roles
+FROM role_machines m JOIN robot_roles r ON r.role_id = m.role_id
+WHERE m.machine IS NOT NULL
+GROUP BY upper(m.machine) HAVING count(DISTINCT r.assistant_id) >= 2"""
+
+TICKET_EXPORT_DUPLICATES_SQL = """SELECT nro_caso AS case_id, count(*) AS rows, count(DISTINCT exported_at) AS versions,
+       count(*) - count(DISTINCT exported_at) AS exact_repeats, min(exported_at) AS first_export,
+       max(exported_at) AS last_export
+FROM ticket_export GROUP BY nro_caso HAVING count(*) > 1"""
+
+LATE_EXPORT_ROWS_SQL = f"""WITH versions AS (
+    SELECT DISTINCT nro_caso, exported_at, fecha_apertura, fecha_resuelto FROM ticket_export
+),
+dated AS (
+    SELECT nro_caso AS case_id, exported_at,
+           coalesce({DAY_FIRST_SQL.format('fecha_resuelto')}, {DAY_FIRST_SQL.format('fecha_apertura')}) AS reference_date
+    FROM versions
+)
+SELECT case_id, exported_at, reference_date,
+       CAST(CAST(timezone('UTC', exported_at) AS DATE) - reference_date AS BIGINT) AS lag_days
+FROM dated
+WHERE reference_date IS NOT NULL AND CAST(timezone('UTC', exported_at) AS DATE) - reference_date > 14"""
+
+URGENCY_RECODE_SQL = f"""WITH {TICKETS_SQL_CTES}
+SELECT case_id, urgency AS urgency_raw,
+       CASE urgency WHEN 'Alta' THEN 'Inmediata' WHEN 'No es urgente' THEN 'Puede Esperar' ELSE urgency END AS urgency
+FROM ingested"""
+
+SUMMARY_ROBOT_PARSE_SQL = f"""WITH {TICKETS_SQL_CTES}
+SELECT case_id,
+       upper(CASE WHEN strpos(summary, ' - ') > 0 THEN substr(summary, 1, strpos(summary, ' - ') - 1)
+                  ELSE summary END) AS assistant_nickname,
+       replace(symptom, '?', '') AS symptom_clean,
+       string_split(replace(symptom, '?', ''), ' - ')[2] AS symptom_category
+FROM ingested"""
+
+UNMATCHED_SUMMARY_NICKNAMES_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT assistant_nickname, count(*) AS tickets, min(open_date) AS first_open, max(open_date) AS last_open
+FROM scoped
+WHERE assistant_nickname NOT IN (SELECT upper(assistant_nickname) FROM robots)
+GROUP BY assistant_nickname"""

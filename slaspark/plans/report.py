@@ -20,8 +20,8 @@ from slaspark.functions.business_days import BusinessCalendar
 from slaspark.functions.text import robot_nickname, symptom_category, without_question_marks
 from slaspark.operators.joins import dimension_join
 from slaspark.operators.shares import category_shares_long, category_shares_wide, discover_levels
-from slaspark.plans.calendar import load_calendar
-from slaspark.plans.tickets import ingested_tickets
+from slaspark.plans.calendar import CALENDAR_SQL_CTES, load_calendar
+from slaspark.plans.tickets import TICKETS_SQL_CTES, ingested_tickets
 from slaspark.settings import DEFAULT_REPORT, ReportSettings
 from slaspark.sources.tables import Tables, read_table
 
@@ -253,3 +253,101 @@ def urgency_share_report(report: DataFrame, levels: list[str] | None = None) ->
 def dynamic_urgency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report with one share column per urgency level observed among its rows."""
     return urgency_share_report(report_from_tables(spark, tables_dir))
+
+
+# ---- DuckDB statements of the same results, used to test the jobs ---------------------
+
+# scoped: recoded, filtered and parsed; profile: active RPA robots with host count
+# and period FTEs; enriched: the join; report: resolved rows with SLA flags.
+REPORT_SQL_CTES = f"""{TICKETS_SQL_CTES}, {CALENDAR_SQL_CTES},
+scoped AS (
+    SELECT case_id, state, assignee, "group",
+           CASE urgency WHEN 'Alta' THEN 'Inmediata' WHEN 'No es urgente' THEN 'Puede Esperar' ELSE urgency END AS urgency,
+           replace(symptom, '?', '') AS symptom, summary, open_date, resolved_date,
+           upper(CASE WHEN strpos(summary, ' - ') > 0 THEN substr(summary, 1, strpos(summary, ' - ') - 1)
+                      ELSE summary END) AS assistant_nickname,
+           string_split(replace(symptom, '?', ''), ' - ')[2] AS symptom_category
+    FROM ingested
+    WHERE "group" IN ('Mesa Soporte Automatizacion Nivel 1',
+                      'Operaciones Robots Soporte Especializado Plataformas',
+                      'Soporte en Sitio Plataformas Digitales')
+      AND state IN ('Resuelto', 'Cerrado')
+      AND starts_with(summary, 'RPA') AND starts_with(symptom, 'ACIS')
+),
+machine_counts AS (
+    SELECT r.assistant_id, CAST(count(DISTINCT upper(m.machine)) AS BIGINT) AS machines
+    FROM role_machines m JOIN robot_roles r ON m.role_id = r.role_id
+    WHERE m.machine IS NOT NULL
+    GROUP BY r.assistant_id
+),
+period_ftes AS (
+    SELECT id_componente AS assistant_id, avg(ftes) AS ftes
+    FROM robot_ftes WHERE anio = 2022 AND mes IN (10, 11, 12)
+    GROUP BY id_componente
+),
+profile AS (
+    SELECT b.assistant_id, upper(b.assistant_nickname) AS assistant_nickname, b.assistant_bia,
+           b.assistant_state, b.assistant_type, b.assistant_advantage, mc.machines AS machine, pf.ftes
+    FROM robots b JOIN machine_counts mc ON mc.assistant_id = b.assistant_id
+                  JOIN period_ftes pf ON pf.assistant_id = b.assistant_id
+    WHERE b.assistant_type = 'RPA' AND b.assistant_state = 'Activo'
+),
+enriched AS (
+    SELECT s.*, p.assistant_id, p.assistant_bia, p.assistant_state, p.assistant_type,
+           p.assistant_advantage, p.machine, p.ftes
+    FROM scoped s JOIN profile p ON s.assistant_nickname = p.assistant_nickname
+),
+flagged AS (
+    SELECT e.*,
+           CAST(CASE e.urgency WHEN 'Inmediata' THEN 4 WHEN 'Media' THEN 6 WHEN 'Puede Esperar' THEN 8 END AS BIGINT) AS sla_days,
+           CASE WHEN e.resolved_date < e.open_date THEN 1 ELSE 0 END AS s
+    FROM enriched e WHERE e.resolved_date IS NOT NULL
+),
+report AS (
+    SELECT f.case_id, f.state, f.assignee, f."group", f.urgency, f.symptom, f.summary, f.open_date,
+           f.resolved_date, f.assistant_nickname, f.symptom_category, f.assistant_id, f.assistant_bia,
+           f.assistant_state, f.assistant_type, f.assistant_advantage, f.machine, f.ftes, f.sla_days,
+           CAST(b.idx - a.idx AS BIGINT) AS business_days,
+           CAST(CASE WHEN b.idx - a.idx <= f.sla_days THEN 1 ELSE 0 END AS INTEGER) AS compliance
+    FROM flagged f JOIN bidx a ON a.d = f.open_date + f.s JOIN bidx b ON b.d = f.resolved_date + f.s
+)"""
+
+SCOPED_CASES_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM scoped"
+MACHINES_PER_ROBOT_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM machine_counts"
+PERIOD_MEAN_FTES_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM period_ftes"
+ROBOT_PROFILE_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM profile"
+ENRICHED_CASES_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM enriched"
+SLA_CASE_REPORT_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM report"
+
+CASE_SLA_COMPLIANCE_SQL = f"""WITH {REPORT_SQL_CTES},
+resolved AS (
+    SELECT case_id, urgency,
+           CAST(CASE urgency WHEN 'Inmediata' THEN 4 WHEN 'Media' THEN 6 WHEN 'Puede Esperar' THEN 8 END AS BIGINT) AS sla_days,
+           open_date, resolved_date, CASE WHEN resolved_date < open_date THEN 1 ELSE 0 END AS s
+    FROM scoped WHERE resolved_date IS NOT NULL
+)
+SELECT r.case_id, r.urgency, r.sla_days, CAST(b.idx - a.idx AS BIGINT) AS business_days,
+       CAST(CASE WHEN b.idx - a.idx <= r.sla_days THEN 1 ELSE 0 END AS INTEGER) AS compliance
+FROM resolved r JOIN bidx a ON a.d = r.open_date + r.s JOIN bidx b ON b.d = r.resolved_date + r.s"""
+
+# Python's round(k / n, 3): the double k / n split into a single-precision head and
+# an exact tail decides the side of the midpoint exactly; exact ties go to even.
+ROBOT_URGENCY_SHARES_SQL = f"""WITH {REPORT_SQL_CTES},
+levels AS (SELECT DISTINCT urgency FROM report WHERE urgency IS NOT NULL),
+sizes AS (SELECT assistant_nickname, count(*) AS tickets FROM report GROUP BY assistant_nickname),
+hits AS (SELECT assistant_nickname, urgency, count(*) AS matches FROM report GROUP BY ALL),
+grid AS (
+    SELECT s.assistant_nickname, l.urgency, s.tickets, coalesce(h.matches, 0) AS matches
+    FROM sizes s CROSS JOIN levels l
+    LEFT JOIN hits h ON h.assistant_nickname = s.assistant_nickname AND h.urgency = l.urgency
+),
+parts AS (
+    SELECT *, CAST(matches AS DOUBLE) / tickets AS x, (1000 * matches) // tickets AS q FROM grid
+),
+decided AS (
+    SELECT *, (CAST(CAST(x AS FLOAT) AS DOUBLE) * 2000 - (2 * q + 1)) + (x - CAST(CAST(x AS FLOAT) AS DOUBLE)) * 2000 AS e
+    FROM parts
+)
+SELECT assistant_nickname, urgency, CAST(tickets AS BIGINT) AS tickets, CAST(matches AS BIGINT) AS matches,
+       (q + CASE WHEN e > 0 OR (e = 0 AND q % 2 = 1) THEN 1 ELSE 0 END) / 1000.0 AS share
+FROM decided"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slaspark.functions.dates import week_start
-from slaspark.plans.report import _map_lookup, profile_from_tables, report_from_tables, sla_days_for
+from slaspark.plans.report import REPORT_SQL_CTES, _map_lookup, profile_from_tables, report_from_tables, sla_days_for
 from slaspark.sources.tables import Tables
 
 # Allowed business days under the proposed policy of the what-if comparison.
@@ -225,3 +225,74 @@ def business_day_quantiles(report: DataFrame, accuracy: int = 10_000) -> DataFra
 def approx_business_day_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of business days per support group."""
     return business_day_quantiles(report_from_tables(spark, tables_dir))
+
+
+# ---- DuckDB statements of the same results, used to test the jobs ---------------------
+
+ROBOT_COMPLIANCE_SUMMARY_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT assistant_id, max(assistant_nickname) AS assistant_nickname, count(*) AS tickets,
+       count(*) FILTER (WHERE compliance = 1) AS compliant,
+       count(*) FILTER (WHERE compliance = 1) / count(*) AS compliance_rate,
+       avg(business_days) AS mean_business_days
+FROM report GROUP BY assistant_id"""
+
+GROUP_MONTH_COMPLIANCE_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT "group", CAST(date_trunc('month', open_date) AS DATE) AS open_month, count(*) AS tickets,
+       count(*) FILTER (WHERE compliance = 1) AS compliant,
+       count(*) - count(*) FILTER (WHERE compliance = 1) AS breached,
+       count(*) FILTER (WHERE sla_days IS NULL) AS no_sla,
+       count(*) FILTER (WHERE compliance = 1) / count(*) AS compliance_rate
+FROM report GROUP BY ALL"""
+
+URGENCY_COMPLIANCE_SUMMARY_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT urgency, max(sla_days) AS sla_days, count(*) AS tickets,
+       count(*) FILTER (WHERE compliance = 1) AS compliant, avg(business_days) AS mean_business_days,
+       min(business_days) AS min_business_days, max(business_days) AS max_business_days
+FROM report GROUP BY urgency"""
+
+SYMPTOM_CATEGORY_COUNTS_SQL = f"""WITH {REPORT_SQL_CTES},
+counts AS (
+    SELECT assistant_id, symptom_category, count(*) AS tickets, count(*) FILTER (WHERE compliance = 1) AS compliant
+    FROM report GROUP BY assistant_id, symptom_category
+)
+SELECT *, tickets / sum(tickets) OVER (PARTITION BY assistant_id) AS share_of_robot FROM counts"""
+
+TOP_ROBOTS_BY_TICKETS_SQL = f"""WITH {REPORT_SQL_CTES},
+counts AS (SELECT assistant_id, max(assistant_nickname) AS assistant_nickname, count(*) AS tickets
+           FROM report GROUP BY assistant_id),
+ranked AS (SELECT *, CAST(rank() OVER (ORDER BY tickets DESC) AS BIGINT) AS rank FROM counts)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+ASSIGNEE_WORKLOAD_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT assignee, count(*) AS tickets, count(DISTINCT assistant_id) AS robots,
+       count(*) FILTER (WHERE compliance = 1) AS compliant, avg(business_days) AS mean_business_days
+FROM report GROUP BY assignee"""
+
+TICKETS_PER_FTE_SQL = f"""WITH {REPORT_SQL_CTES},
+counts AS (SELECT assistant_id, count(*) AS tickets FROM report GROUP BY assistant_id)
+SELECT p.assistant_id, p.assistant_nickname, CAST(coalesce(c.tickets, 0) AS BIGINT) AS tickets, p.ftes,
+       CASE WHEN p.ftes IS NOT NULL AND p.ftes <> 0 THEN coalesce(c.tickets, 0) / p.ftes END AS tickets_per_fte
+FROM profile p LEFT JOIN counts c ON c.assistant_id = p.assistant_id"""
+
+ROLLING_ROBOT_COMPLIANCE_SQL = f"""WITH {REPORT_SQL_CTES},
+weekly AS (
+    SELECT assistant_id, CAST(resolved_date - CAST(isodow(resolved_date) - 1 AS INTEGER) AS DATE) AS week_start,
+           count(*) AS tickets, count(*) FILTER (WHERE compliance = 1) AS compliant
+    FROM report GROUP BY ALL
+)
+SELECT w.assistant_id, w.week_start, w.tickets, w.compliant,
+       sum(p.tickets) AS rolling_tickets, sum(p.compliant) AS rolling_compliant,
+       sum(p.compliant) / sum(p.tickets) AS rolling_rate
+FROM weekly w JOIN weekly p ON p.assistant_id = w.assistant_id
+     AND p.week_start BETWEEN w.week_start - 21 AND w.week_start
+GROUP BY w.assistant_id, w.week_start, w.tickets, w.compliant"""
+
+SLA_POLICY_WHAT_IF_SQL = f"""WITH {REPORT_SQL_CTES},
+proposed AS (
+    SELECT *, CAST(CASE urgency WHEN 'Inmediata' THEN 3 WHEN 'Media' THEN 5 WHEN 'Puede Esperar' THEN 10 END AS BIGINT) AS proposed_sla
+    FROM report
+)
+SELECT urgency, count(*) AS tickets, max(sla_days) AS current_sla, max(proposed_sla) AS proposed_sla,
+       count(*) FILTER (WHERE compliance = 1) AS current_compliant,
+       count(*) FILTER (WHERE business_days <= proposed_sla) AS proposed_compliant
+FROM proposed GROUP BY urgency"""

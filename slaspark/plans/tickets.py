@@ -102,3 +102,41 @@ def ticket_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     if df is None:
         raise FileNotFoundError("no ingest has been published for this dataset yet")
     return df
+
+
+# ---- DuckDB statements of the same results, used to test the jobs ---------------------
+
+# A day-first date: the text must be d/M/yyyy, then it must name a real date.
+DAY_FIRST_SQL = (
+    "CASE WHEN regexp_full_match({0}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+    "THEN try_strptime({0}, '%d/%m/%Y')::DATE END"
+)
+
+# latest_rows: one raw row per ticket; current_tickets: renamed and parsed;
+# ingested: current tickets whose dates are usable.
+TICKETS_SQL_CTES = f"""
+latest_rows AS (
+    SELECT * FROM ticket_export
+    QUALIFY row_number() OVER (PARTITION BY nro_caso ORDER BY exported_at DESC) = 1
+),
+current_tickets AS (
+    SELECT nro_caso AS case_id, estado AS state, asignatario AS assignee, grupo AS "group",
+           urgencia AS urgency, sintoma AS symptom, resumen AS summary,
+           {DAY_FIRST_SQL.format('fecha_apertura')} AS open_date,
+           {DAY_FIRST_SQL.format('fecha_resuelto')} AS resolved_date,
+           exported_at, fecha_apertura, fecha_resuelto
+    FROM latest_rows
+),
+ingested AS (
+    SELECT case_id, state, assignee, "group", urgency, symptom, summary, open_date, resolved_date, exported_at
+    FROM current_tickets
+    WHERE open_date IS NOT NULL
+      AND (fecha_resuelto IS NULL OR regexp_full_match(fecha_resuelto, '\\s*') OR resolved_date IS NOT NULL)
+)"""
+
+CURRENT_TICKET_STATE_SQL = f"""WITH {TICKETS_SQL_CTES}
+SELECT case_id, state, assignee, "group", urgency, symptom, summary, open_date, resolved_date, exported_at
+FROM current_tickets"""
+
+TICKET_EXPORT_INGEST_SQL = f"""WITH {TICKETS_SQL_CTES}
+SELECT * FROM ingested"""
