@@ -12,15 +12,18 @@ business-day index ``B(x)``.  The business days in the half-open range
 negatively, which is ``B(b + 1) - B(a + 1)``.  Nothing is exploded per day,
 so the cost per ticket is constant.
 
-Holidays enter in one of two ways.  A calendar of bounded size (the usual
-case: a few dozen public holidays a year) becomes a balanced ``CASE`` tree of
-literal comparisons, evaluated inside whole-stage code generation with no
-join.  A longer calendar becomes a per-day cumulative count table that is
-joined on each date, clamped to the calendar's span.
+Holidays enter as a per-day cumulative count over the calendar's span: entry
+``i`` holds the weekday holidays before the span's first day plus ``i``, and a
+date is looked up with its offset clamped to the span.  A calendar of bounded
+size and span (the usual case: a few dozen public holidays a year) is held as
+one array literal, so the lookup is a constant-time ``element_at`` inside
+whole-stage code generation with no join.  A longer calendar becomes a
+lookup table that is broadcast and joined on each date.
 """
 
 from __future__ import annotations
 
+import bisect
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,8 +31,10 @@ from pyspark.sql import functions as F
 
 from slaspark.functions.dates import floor_div, is_weekday
 
-# Calendars up to this many weekday holidays are inlined as literals.
+# Calendars up to this many weekday holidays, spanning up to this many days, are
+# held as an array literal.
 MAX_LITERAL_HOLIDAYS = 1024
+MAX_LITERAL_SPAN_DAYS = 200_000
 # A calendar lookup table spanning more days than this is refused.
 MAX_CALENDAR_SPAN_DAYS = 5_000_000
 
@@ -40,14 +45,10 @@ def weekdays_before(x: Column) -> Column:
     return F.lit(5) * floor_div(shifted, 7) + F.least(F.pmod(shifted, F.lit(7)), F.lit(5))
 
 
-def _count_below(x: Column, days: tuple[int, ...], lo: int, hi: int) -> Column:
-    """Number of ``days`` (sorted) strictly below ``x``, known to lie in [lo, hi]."""
-    if lo == hi:
-        return F.lit(lo).cast("long")
-    mid = (lo + hi) // 2
-    return F.when(x > F.lit(days[mid]), _count_below(x, days, mid + 1, hi)).otherwise(
-        _count_below(x, days, lo, mid)
-    )
+def _running_counts(days: tuple[int, ...]) -> list[int]:
+    """Entry ``i``: how many of the sorted ``days`` lie before ``days[0] + i``, up to past the last."""
+    first, last = days[0], days[-1]
+    return [bisect.bisect_left(days, first + i) for i in range(last - first + 2)]
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,9 @@ class BusinessCalendar:
             .distinct()
         )
         # Fetch at most one row more than the literal limit: that proves the size.
-        sample = [r["day"] for r in days.limit(max_literal + 1).collect()]
-        if len(sample) <= max_literal:
-            return cls(holiday_days=tuple(sorted(sample)))
+        sample = sorted(r["day"] for r in days.limit(max_literal + 1).collect())
+        if len(sample) <= max_literal and (not sample or sample[-1] - sample[0] < MAX_LITERAL_SPAN_DAYS):
+            return cls(holiday_days=tuple(sample))
         bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
         lo, hi = int(bounds["lo"]), int(bounds["hi"])
         if hi - lo + 2 > MAX_CALENDAR_SPAN_DAYS:
@@ -104,7 +105,11 @@ class BusinessCalendar:
         if not self.is_literal:
             raise ValueError("a table-backed calendar needs with_business_index")
         days = self.holiday_days
-        return _count_below(x, days, 0, len(days))
+        if not days:
+            return F.lit(0).cast("long")
+        counts = _running_counts(days)
+        offset = F.least(F.greatest(x - F.lit(days[0]), F.lit(0)), F.lit(len(counts) - 1))
+        return F.element_at(F.lit(counts), (offset + F.lit(1)).cast("int")).cast("long")
 
     def business_index(self, x: Column) -> Column:
         """``B(x)``: business days before day number ``x`` from a fixed origin."""
@@ -140,9 +145,9 @@ class BusinessCalendar:
         shift = F.when(F.col(end) < F.col(start), F.lit(1)).otherwise(F.lit(0))
         a = F.unix_date(F.col(start)) + shift
         b = F.unix_date(F.col(end)) + shift
+        tmp_a, tmp_b = f"__{out}_a", f"__{out}_b"
         if self.is_literal:
             return df.withColumn(out, (self.business_index(b) - self.business_index(a)).cast("long"))
-        tmp_a, tmp_b = f"__{out}_a", f"__{out}_b"
         df = self.with_business_index(df, a, tmp_a)
         df = self.with_business_index(df, b, tmp_b)
         return df.withColumn(out, (F.col(tmp_b) - F.col(tmp_a)).cast("long")).drop(tmp_a, tmp_b)
