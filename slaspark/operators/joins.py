@@ -64,15 +64,19 @@ def dimension_join(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_share: float = HOT_KEY_SHARE,
     salt_buckets: int = SALT_BUCKETS,
+    small_rows_bound: int | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` to ``small`` on ``key`` (``inner`` or ``left``).
 
-    Broadcast when ``small`` is proven small; otherwise a shuffle join where each
-    hot key of ``large`` is spread over ``salt_buckets`` tasks and the matching
-    ``small`` rows are copied to each of them.  Null keys never match.
+    Broadcast when ``small`` is proven small (by ``small_rows_bound`` when the
+    caller knows one, else by a bounded count); otherwise a shuffle join where
+    each hot key of ``large`` is spread over ``salt_buckets`` tasks and the
+    matching ``small`` rows are copied to each of them.  Null keys never match.
     """
     if how not in ("inner", "left"):
         raise ValueError("dimension_join supports inner and left joins")
+    if small_rows_bound is not None and small_rows_bound <= max_broadcast_rows:
+        return large.join(F.broadcast(small), key, how)
     if fits_broadcast(small, max_broadcast_rows):
         return large.join(F.broadcast(small), key, how)
     hot = frequent_keys(large, key, hot_share)

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    Written as ``max(struct(order, ...))`` per key rather than a ranking window:
-    the aggregate combines on the map side, so a key repeated in many rows
-    (even one holding a third of the table) is reduced to one row per task
-    before the shuffle instead of being sorted into a single task.  Rows that tie
-    on ``order`` are compared on the remaining columns, which only matters when
-    they differ.
+    Written as ``row_number() = 1`` over the key, which Spark plans with a
+    partial group limit before the shuffle: every task keeps only its newest
+    row per key, so a key repeated in many rows (even one holding a third of
+    the table) crosses the shuffle as at most one row per task.  Rows that tie
+    on ``order`` are ordered by the remaining columns, so the pick is
+    deterministic.
     """
     rest = [c for c in df.columns if c not in (key, order)]
-    packed = F.max(F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])).alias("__latest")
-    best = df.groupBy(key).agg(packed)
-    return best.select(*[F.col(key) if c == key else F.col(f"__latest.{c}").alias(c) for c in df.columns])
+    newest = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in rest])
+    return df.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") == 1).drop("__rank")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slaspark.functions.rounding import rounded_ratio
+from slaspark.sources.storage import ensure_checkpoint_dir
 
 MAX_LEVELS = 1000
 
@@ -20,44 +21,56 @@ def discover_levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> li
     return sorted(found)
 
 
-def level_counts(df: DataFrame, group_col: str, category_col: str, levels: Sequence[str]) -> DataFrame:
-    """Per group: ``tickets`` (all rows, null categories included) and one count per level.
+def pair_counts(df: DataFrame, group_col: str, category_col: str) -> DataFrame:
+    """Rows per (group, category), null categories included: the only pass over ``df``.
 
-    A single aggregation with map-side combining, so a group holding most rows
-    costs no more than any other.
+    The result has one row per group and level seen, so it is small next to
+    ``df``; it is checkpointed into the session's shared folder, and the levels
+    and shares are then read from it without touching ``df`` again.
     """
-    aggs = [F.count(F.lit(1)).alias("tickets")]
-    aggs += [F.count_if(F.col(category_col) == F.lit(lvl)).alias(f"__m{i}") for i, lvl in enumerate(levels)]
-    return df.groupBy(group_col).agg(*aggs)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.groupBy(group_col, category_col).agg(F.count(F.lit(1)).alias("__n")).checkpoint()
 
 
-def category_shares_long(
-    df: DataFrame, group_col: str, category_col: str, levels: Sequence[str], digits: int = 3
-) -> DataFrame:
+def levels_of(counts: DataFrame, category_col: str, max_levels: int = MAX_LEVELS) -> list[str]:
+    """Sorted non-null levels in a pair-count table; refuses more than ``max_levels``."""
+    return discover_levels(counts, category_col, max_levels)
+
+
+def _group_totals(counts: DataFrame, group_col: str, category_col: str, levels: Sequence[str]) -> DataFrame:
+    aggs = [F.sum("__n").alias("tickets")]
+    aggs += [
+        F.coalesce(F.sum(F.when(F.col(category_col) == F.lit(lvl), F.col("__n"))), F.lit(0)).alias(f"__m{i}")
+        for i, lvl in enumerate(levels)
+    ]
+    return counts.groupBy(group_col).agg(*aggs)
+
+
+def category_shares_long(counts: DataFrame, group_col: str, category_col: str, levels: Sequence[str], digits: int = 3) -> DataFrame:
     """One row per (group, level), unseen levels included, with counts and rounded share."""
-    counts = level_counts(df, group_col, category_col, levels)
     if not levels:
         schema = f"`{group_col}` string, `{category_col}` string, tickets bigint, matches bigint, share double"
-        return df.sparkSession.createDataFrame([], schema)
+        return counts.sparkSession.createDataFrame([], schema)
+    totals = _group_totals(counts, group_col, category_col, levels)
     pairs = F.array(
         *[F.struct(F.lit(lvl).alias(category_col), F.col(f"__m{i}").alias("matches")) for i, lvl in enumerate(levels)]
     )
-    long = counts.select(group_col, "tickets", F.inline(pairs))
+    long = totals.select(group_col, F.col("tickets").cast("long").alias("tickets"), F.inline(pairs))
     return long.select(
         group_col,
         category_col,
         "tickets",
-        "matches",
+        F.col("matches").cast("long").alias("matches"),
         rounded_ratio(F.col("matches"), F.col("tickets"), digits).alias("share"),
     )
 
 
 def category_shares_wide(
-    df: DataFrame, group_col: str, category_col: str, levels: Sequence[str], prefix: str, digits: int = 3
+    counts: DataFrame, group_col: str, category_col: str, levels: Sequence[str], prefix: str, digits: int = 3
 ) -> DataFrame:
     """One row per group with a ``<prefix><level>`` share column per level."""
-    counts = level_counts(df, group_col, category_col, levels)
-    return counts.select(
+    totals = _group_totals(counts, group_col, category_col, levels)
+    return totals.select(
         group_col,
         *[
             rounded_ratio(F.col(f"__m{i}"), F.col("tickets"), digits).alias(f"{prefix}{lvl}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from slaspark.functions.business_days import BusinessCalendar
 from slaspark.functions.text import robot_nickname, symptom_category, without_question_marks
 from slaspark.operators.joins import dimension_join
-from slaspark.operators.shares import category_shares_long, category_shares_wide, discover_levels
+from slaspark.operators.shares import category_shares_long, category_shares_wide, levels_of, pair_counts
 from slaspark.plans.calendar import CALENDAR_SQL_CTES, load_calendar
 from slaspark.plans.tickets import TICKETS_SQL_CTES, ingested_tickets
 from slaspark.settings import DEFAULT_REPORT, ReportSettings
@@ -140,6 +140,11 @@ def build_profile(
     )
 
 
+def profile_rows_bound(tables: Tables) -> int:
+    """Upper bound on the profile's rows: the robots' rows, counted from file metadata."""
+    return tables.robots.count()
+
+
 def profile_from_tables(tables: Tables, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     return build_profile(
         tables.robots,
@@ -149,9 +154,13 @@ def profile_from_tables(tables: Tables, settings: ReportSettings = DEFAULT_REPOR
     )
 
 
-def enrich_cases(scoped: DataFrame, profile: DataFrame) -> DataFrame:
-    """Join each scoped ticket to every profile row with its nickname; unmatched tickets drop."""
-    joined = dimension_join(scoped, profile, "assistant_nickname", "inner")
+def enrich_cases(scoped: DataFrame, profile: DataFrame, profile_rows_bound: int | None = None) -> DataFrame:
+    """Join each scoped ticket to every profile row with its nickname; unmatched tickets drop.
+
+    ``profile_rows_bound``, when known, is an upper bound on the profile's rows
+    that spares counting the profile before choosing the join.
+    """
+    joined = dimension_join(scoped, profile, "assistant_nickname", "inner", small_rows_bound=profile_rows_bound)
     return joined.select(*ENRICHED_COLUMNS)
 
 
@@ -173,7 +182,9 @@ def build_report(
     settings: ReportSettings = DEFAULT_REPORT,
 ) -> DataFrame:
     """Report rows for ``tickets`` (typed current tickets): one per ticket and matching robot."""
-    enriched = enrich_cases(scope_cases(tickets, settings), profile_from_tables(tables, settings))
+    enriched = enrich_cases(
+        scope_cases(tickets, settings), profile_from_tables(tables, settings), profile_rows_bound(tables)
+    )
     resolved = enriched.where(F.col("resolved_date").isNotNull())
     return add_sla(resolved, calendar, settings).select(*REPORT_COLUMNS)
 
@@ -210,7 +221,9 @@ def robot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoped tickets joined to the profile of the robot their summary names."""
     tables = Tables(spark, tables_dir)
-    return enrich_cases(scope_cases(ingested_tickets(tables.ticket_export)), profile_from_tables(tables))
+    return enrich_cases(
+        scope_cases(ingested_tickets(tables.ticket_export)), profile_from_tables(tables), profile_rows_bound(tables)
+    )
 
 
 def sla_case_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,9 +245,8 @@ def case_sla_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def robot_urgency_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each robot nickname's urgency mix over its report rows, for every level seen."""
-    report = report_from_tables(spark, tables_dir).select("assistant_nickname", "urgency")
-    levels = discover_levels(report, "urgency")
-    return category_shares_long(report, "assistant_nickname", "urgency", levels)
+    counts = pair_counts(report_from_tables(spark, tables_dir), "assistant_nickname", "urgency")
+    return category_shares_long(counts, "assistant_nickname", "urgency", levels_of(counts, "urgency"))
 
 
 def urgency_share_report(report: DataFrame, levels: list[str] | None = None) -> DataFrame:
@@ -242,9 +254,10 @@ def urgency_share_report(report: DataFrame, levels: list[str] | None = None) ->
 
     Levels default to the distinct non-null urgencies of the report rows.
     """
+    counts = pair_counts(report, "assistant_nickname", "urgency")
     if levels is None:
-        levels = discover_levels(report, "urgency")
-    shares = category_shares_wide(report.select("assistant_nickname", "urgency"), "assistant_nickname", "urgency", levels, "urgency_")
+        levels = levels_of(counts, "urgency")
+    shares = category_shares_wide(counts, "assistant_nickname", "urgency", levels, "urgency_")
     joined = dimension_join(report, shares, "assistant_nickname", "inner")
     share_cols = [f"urgency_{lvl}" for lvl in levels]
     return joined.select(*ENRICHED_COLUMNS, *share_cols, "sla_days", "business_days", "compliance")
