@@ -56,7 +56,7 @@ def heavy_hitters(
     """
     capacity = int(1 / floor_share) + 1
     top = F.call_function("approx_top_k", F.col(col), F.lit(capacity), F.lit(tracked))
-    summary = values.agg(F.count(F.col(col)).alias("__n"), top.alias("__top"))
+    summary = values.where(F.col(col).isNotNull()).agg(F.count(F.lit(1)).alias("__n"), top.alias("__top"))
     items = summary.select("__n", F.explode("__top").alias("__t")).select(
         F.col("__t").getField("item").alias(col),
         F.col("__t").getField("count").cast("long").alias("tickets_estimate"),
