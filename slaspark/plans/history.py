@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slaspark.functions.dates import parse_day_first, utc_month_start
+from slaspark.operators.joins import split_by_keys
 from slaspark.plans.tickets import RAW_COLUMNS, current_tickets, typed_tickets
 from slaspark.schemas import EXPORT_RENAMES, TICKET_COLUMNS
 from slaspark.sources import storage
@@ -73,11 +74,8 @@ def merge_history(history: DataFrame | None, batch_export: DataFrame) -> DataFra
     incoming = distinct_versions(batch_export)
     if history is None:
         return with_validity(incoming).select(*HISTORY_COLUMNS)
-    keys = incoming.select("case_id").distinct()
-    untouched = history.join(keys, "case_id", "left_anti")
-    touched = history.join(keys, "case_id", "left_semi").select(
-        *TICKET_COLUMNS[:-1], F.col("valid_from").alias("exported_at")
-    )
+    untouched, touched = split_by_keys(history, incoming, "case_id")
+    touched = touched.select(*TICKET_COLUMNS[:-1], F.col("valid_from").alias("exported_at"))
     merged = touched.unionByName(incoming).dropDuplicates(["case_id", "exported_at"])
     return untouched.unionByName(with_validity(merged).select(*HISTORY_COLUMNS))
 

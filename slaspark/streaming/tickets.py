@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaspark.functions.dates import week_start
+from slaspark.operators.joins import split_by_keys
 from slaspark.operators.latest import latest_per_key
 from slaspark.plans.calendar import load_calendar
 from slaspark.plans.history import HISTORY_COLUMNS, merge_history
@@ -45,11 +46,16 @@ def _run(query_writer, checkpoint_dir: str) -> None:
 
 
 def merge_latest(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """Latest raw row per ticket over the stored rows and a new batch."""
+    """Latest raw row per ticket over the stored rows and a new batch.
+
+    Only the stored rows of tickets that occur in the batch are ranked again
+    with it; the other stored rows are copied through without a shuffle.
+    """
     rows = batch_rows.select(*RAW_COLUMNS)
-    if current is not None:
-        rows = current.select(*RAW_COLUMNS).unionByName(rows)
-    return latest_per_key(rows, "nro_caso", "exported_at")
+    if current is None:
+        return latest_per_key(rows, "nro_caso", "exported_at")
+    untouched, touched = split_by_keys(current.select(*RAW_COLUMNS), rows, "nro_caso")
+    return untouched.unionByName(latest_per_key(touched.unionByName(rows), "nro_caso", "exported_at"))
 
 
 def run_current_ticket_stream(
