@@ -46,6 +46,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{PACKAGE_DIR}/runs/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, but computes ``df`` once instead of twice
+    and keeps the columns compressed.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
