@@ -73,15 +73,30 @@ def _words(url: str) -> Column:
 
 
 def filed_patterns(pages: DataFrame, url: str, rules: tuple[PatternRule, ...]) -> DataFrame:
-    """The pattern rules, each under that of its words which the fewest addresses contain."""
-    spark = pages.sparkSession
+    """The pattern rules, each under that of its words which the fewest rows contain."""
     rows = [(i, rule.verdict, rule.pattern, list(rule.words)) for i, rule in enumerate(rules)]
-    listed = spark.createDataFrame(rows, "number int, verdict string, pattern string, words array<string>")
+    listed = pages.sparkSession.createDataFrame(rows, "number int, decision string, pattern string, words array<string>")
     listed = listed.withColumn("word", F.explode("words")).drop("words")
-    wanted = F.array(*[F.lit(w) for w in sorted({w for rule in rules for w in rule.words})]).cast("array<string>")
-    seen = pages.select(F.explode(F.array_intersect(_words(url), wanted)).alias("word")).groupBy("word").count()
-    ranked = listed.join(F.broadcast(seen), "word", "left").groupBy("number", "verdict", "pattern")
-    return ranked.agg(F.min_by("word", F.struct(F.coalesce("count", F.lit(0)), "word")).alias("word"))
+    wanted = listed.select("word").distinct()
+    seen = pages.select(F.explode(_words(url)).alias("word")).join(F.broadcast(wanted), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    ranked = listed.join(F.broadcast(seen), "word", "left").groupBy("number", "decision", "pattern")
+    return ranked.agg(F.min_by("word", F.struct(F.coalesce("n", F.lit(0)), "word")).alias("word"))
+
+
+def matched_patterns(pages: DataFrame, url: str, rules: tuple[PatternRule, ...]) -> DataFrame:
+    """The distinct addresses that match a pattern rule, with the ``decision`` of the first such rule."""
+    words = pages.select(F.col(url).alias("url"), F.explode(_words(url)).alias("word"))
+    candidates = words.join(F.broadcast(filed_patterns(pages, url, rules)), "word")
+    return candidates.where("url rlike pattern").groupBy("url").agg(F.min_by("decision", "number").alias("decision"))
+
+
+def site_rule(rules: tuple[SiteRule, ...], host: Column, path: Column) -> Column:
+    """The longest site rule that fits, as a struct of ``rule`` and ``verdict``; else null."""
+    out = F.lit(None).cast("struct<rule:string,verdict:string>")
+    for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
+        fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
+        out = F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(out)
+    return out
 
 
 def judge_urls(
@@ -91,28 +106,17 @@ def judge_urls(
 
     The longest site rule that fits decides, and ``rule`` names it.  Otherwise ``rule`` is
     null and the verdict is that of the first pattern rule that matches, or ``allow``.  An
-    address that is null or has no ``://`` has an empty host and path and is allowed
-    unless a pattern matches it.  Rows are judged one by one, repeated ones too; input
-    columns with the names of the four added ones are replaced.
+    address that is null or has no ``://`` has an empty host and path, which no site rule
+    fits.  Rows are judged one by one, repeated ones too; input columns with the names of
+    the four added ones are replaced.
     """
-    spark = pages.sparkSession
-    added = ("host", "path", "rule", "verdict")
-    rest = [c for c in pages.columns if c not in added]
-    parts = pages.select(F.struct(*rest).alias("row"), F.col(url).alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
-    parts = parts.withColumn("id", F.monotonically_increasing_id())
-
-    site_rows = [("." + s.host, s.path, s.host + s.path, s.verdict, "") for s in sites]
-    rules = spark.createDataFrame(site_rows, "key string, begin string, rule string, decision string, pattern string").withColumn("number", F.lit(0))
-    filed = filed_patterns(pages, url, patterns)
-    rules = rules.unionByName(
-        filed.select(F.col("word").alias("key"), F.lit("").alias("begin"), F.lit(None).cast("string").alias("rule"), F.col("verdict").alias("decision"), "pattern", "number")
-    )
-    labels = F.split("host", r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat(F.lit("."), F.array_join(F.slice(labels, i, F.size(labels)), ".")))
-    keys = F.array_distinct(F.concat(domains, _words("url")))
-    found = parts.select("id", "row", "host", "path", "url", F.explode(keys).alias("key")).join(F.broadcast(rules), "key", "left")
-    fits = F.col("decision").isNotNull() & F.when(F.col("rule").isNotNull(), F.startswith("path", "begin")).otherwise(F.expr("url rlike pattern"))
-    order = F.struct(F.coalesce(F.length("rule"), F.lit(0)).alias("length"), (-F.col("number")).alias("number"), "rule", "decision")
-    best = found.groupBy("id").agg(F.max(F.when(fits, order)).alias("best"))
-    judged = parts.join(best, "id") if False else None
-    return judged
+    rest = [F.col(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    matched = matched_patterns(pages, url, patterns).select(F.col("url").alias("__url"), F.col("decision").alias("__decision"))
+    judged = pages.select(*rest, url_host(url).alias("host"), url_path(url).alias("path")).join(matched, F.col(url) == F.col("__url"), "left")
+    judged = judged.withColumn("__site", site_rule(sites, F.col("host"), F.col("path")))
+    return judged.select(*rest, "host", "path", F.col("__site.rule").alias("rule"), F.coalesce("__site.verdict", "__decision", F.lit("allow")).alias("verdict"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path and verdict."""
+    return judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url"), "url").drop("url")
