@@ -11,6 +11,8 @@ and partitions are packed on their own.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -119,16 +121,28 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {"": b""}
+        # What the model is given for each Latin letter that stays one letter in lower case.
+        normal = lambda letter: self.tokenizer.normalizer.normalize_str(letter)
+        latin = [i for i in range(0x250) if chr(i).isalpha() and normal(chr(i)).isalpha() and normal(chr(i)) < "\u0250"]
+        self.letters = {i: self.tokenizer.pre_tokenizer.pre_tokenize_str(normal(chr(i)))[0][0] for i in latin}
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,]*)")
+
+    def _model_ids(self, piece: str) -> bytes:
+        ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _ids(self, word: str) -> bytes:
-        plain = word.rstrip(".,")
-        if plain.isascii() and plain.isalpha():  # letters, then a run of marks: two pieces for the model
-            pieces = [plain.lower(), word[len(plain) :]]
-            ids = [token.id for piece in pieces if piece for token in self.tokenizer.model.tokenize(piece)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        found = self.plain.fullmatch(word)
+        if not found:
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        letters, marks = found[1].lower(), found[2]  # two pieces for the model
+        if letters not in self.known:
+            self.known[letters] = self._model_ids(letters.translate(self.letters))
+        if marks not in self.known:
+            self.known[marks] = self._model_ids(marks)
+        return self.known[letters] + self.known[marks]
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
