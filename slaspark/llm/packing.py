@@ -34,8 +34,8 @@ END_ID = 1
 MAX_QUEUES = 32
 #: Target shares are multiples of one part in this many.
 PARTS = 1 << 16
-#: Words whose ids a worker remembers.
-MEMORY_WORDS = 300_000
+#: Words whose ids a worker remembers, in about 200 MB.
+MEMORY_WORDS = 1_000_000
 
 
 @dataclass
