@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slaspark.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, find_words, mix, rolling_hashes, slices
+from slaspark.sources.storage import stored
 
 SYMBOLS = "#*$%&|<>"
 #: Words that a text needs for a verdict on its characters, and on its common words.
@@ -111,6 +112,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
 
     source = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     sums = source.mapInArrow(count, "lang string, is_word boolean, key long, n double").groupBy("lang", "is_word", "key").agg(F.sum("n").alias("n"))
+    sums = stored(sums, "text-quality")
     ranked = sums.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "key")))
     rows = ranked.where(~F.col("is_word") | (F.col("rank") <= COMMON_WORDS))
     texts = sums.where(~F.col("is_word") & (F.col("key") == len(CLASSES))).select("lang", F.col("n").alias("texts"))
