@@ -24,7 +24,7 @@ from slaspark.sources.storage import stored
 #: The model learns from at most this many labelled rows, those with the least hashes of their ids.
 MAX_EXAMPLES = 20_000
 #: Terms of the model; those that tell most stay.
-MAX_TERMS = 4000
+MAX_TERMS = 1000
 #: Least log-likelihood ratio of a term; chance exceeds it about once in 10**8 terms.
 MIN_EVIDENCE = 32.0
 #: Bytes of the word beginnings that are terms.
@@ -32,7 +32,9 @@ BEGINNINGS = (4, 5, 6, 7, 8)
 #: Nearest examples that vote, and how many are returned.
 NEAREST, SHOWN = 15, 3
 #: Examples per block of the index.
-BLOCK_ROWS = 64
+BLOCK_ROWS = 512
+#: Bytes of text whose terms are taken at once.
+TEXT_BYTES = 2 << 20
 #: Weight of the share of toxic examples in every vote.
 PRIOR = 0.5
 _WHOLE = np.uint64(0x5EED)
@@ -54,7 +56,7 @@ def telling_terms(examples: DataFrame, text: str, label: str) -> dict[int, float
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column=text):
+            for part in slices(batch, column=text, size=TEXT_BYTES):
                 keys, docs, counts = _terms(part.column(text))
                 toxic = part.column(label).to_numpy(zero_copy_only=False).astype(bool)
                 keys, which = np.unique(keys, return_inverse=True)
@@ -174,12 +176,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     known = known.groupBy(doc_id).agg(F.max(F.col(label).cast("int")).alias("__toxic")).orderBy(F.xxhash64(doc_id), doc_id).limit(max_examples)
     examples = docs.select(F.col(doc_id), F.coalesce(text, F.lit("")).alias("__text")).join(F.broadcast(known), doc_id)
     examples = examples.groupBy(F.col(doc_id).alias("__id"), "__toxic").agg(F.min("__text").alias("__text"))
-    examples = stored(examples, "toxicity")
+    # Copies are one example, or the words of a text copied often would seem to tell.
+    examples = examples.groupBy("__text").agg(F.max("__toxic").alias("__toxic"), F.min("__id").alias("__id"))
+    examples = stored(examples.select("__id", "__text", "__toxic"), "toxicity")
     vectors = Vectors(telling_terms(examples, "__text", "__toxic"))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column="__text"):
+            for part in slices(batch, column="__text", size=TEXT_BYTES):
                 found = vectors.of(part.column("__text"))
                 terms, weights = pa.array([t for t, _ in found], pa.list_(pa.int64())), pa.array([w for _, w in found], pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([part.column("__id"), part.column("__toxic"), terms, weights], names=["id", "toxic", "terms", "weights"])
@@ -199,7 +203,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
         vectors, index = model.value
         plain = None
         for batch in batches:
-            for part in slices(batch, column=text):
+            for part in slices(batch, column=text, size=TEXT_BYTES):
                 votes = []
                 for terms, weights in vectors.of(part.column(text)):
                     if not len(index.rows):
