@@ -31,7 +31,7 @@ BANDS, ROWS = 24, 6
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 #: Shingles of a cluster, or of a pair of blocks, that one task compares.
-TASK_SHINGLES = 2_000_000
+TASK_SHINGLES = 1_000_000
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -150,6 +150,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
         sets = [found for part in slices(table) for found in shingle_sets(find_words(part["text"], lower=True), shingle)]
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(sets), -1)
         label = link_sets(sets, sketches, percent)
+        pa.default_memory_pool().release_unused()
         return pa.table({"node": table["node"], "linked": table["node"].take(pa.array(label))})
 
     links = texts.groupBy("component", "a", "b").applyInArrow(link, pair)

@@ -211,6 +211,7 @@ def pack_documents(
     pieces = T.StructType([id_field, *T.StructType.fromDDL("source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _tokenizer.cache_clear()  # all texts are tokenized by now
         for batch in batches:
             row, out = [], []
             for i, (number, begin, n, ids) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("queue", "begin", "n", "ids")))):
