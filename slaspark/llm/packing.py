@@ -163,7 +163,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all tokens of all documents into windows of ``window`` tokens; only the last may be shorter.
 
-    ``targets`` gives sources their shares of each window (others share as their sizes);
+    ``targets`` gives sources their shares of each window (others share the rest as their sizes);
     without it every window holds the mixture of the whole corpus.  ``END_ID`` closes each
     document.  Returns a row per piece: ``doc_id``, ``source``, ``start``, ``length``, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``.  A null
@@ -200,8 +200,10 @@ def pack_documents(
     rest = (sizes.agg(F.sum("n")).first()[0] or 0) - sum(row["n"] for row in largest)
     totals = np.array([*(row["n"] for row in largest), rest], dtype=np.int64)
     shares = totals / max(1, totals.sum())
-    for i, name in enumerate(names):
-        shares[i] = (targets or {}).get(name, shares[i])
+    wanted = {i: targets[name] for i, name in enumerate(names) if name in (targets or {})}
+    others = [i for i in range(len(shares)) if i not in wanted]
+    shares[others] *= max(0, 1 - sum(wanted.values())) / max(1e-12, shares[others].sum())
+    shares[list(wanted)] = list(wanted.values())
     phases = plan_phases(totals, shares, window)
 
     ahead = Window.partitionBy("queue").orderBy("chunk", "source").rowsBetween(Window.unboundedPreceding, -1)
