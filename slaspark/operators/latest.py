@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: str, ties: Sequence[str] = ()) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
     Written as ``row_number() = 1`` over the key, which Spark plans with a
     partial group limit before the shuffle: every task keeps only its newest
     row per key, so a key repeated in many rows (even one holding a third of
     the table) crosses the shuffle as at most one row per task.  Rows that tie
-    on ``order`` are ordered by the remaining columns, so the pick is
-    deterministic.
+    on ``order`` are ordered by the columns in ``ties``; without them any one is kept,
+    which suits ties that are copies.  No other column takes part, so those that the
+    caller drops are never read.
     """
-    rest = [c for c in df.columns if c not in (key, order)]
-    newest = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in rest])
+    newest = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ties])
     return df.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") == 1).drop("__rank")

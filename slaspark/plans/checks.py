@@ -71,7 +71,7 @@ def robot_inventory_checks(spark: SparkSession, tables_dir: str, settings: Repor
 
 
 def fte_period_coverage(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
-    """For each active RPA robot with FTE rows in the period: rows, months, nulls and repeated months."""
+    """For each active RPA robot: its FTE rows in the period, months, nulls and repeated months; zeros without rows."""
     t = Tables(spark, tables_dir)
     active = t.robots.where(
         (F.col("assistant_type") == settings.robot_type) & (F.col("assistant_state") == settings.robot_state)
@@ -88,9 +88,8 @@ def fte_period_coverage(spark: SparkSession, tables_dir: str, settings: ReportSe
         F.sum("nulls").cast("long").alias("null_rows"),
         F.count_if(F.col("n") > 1).alias("repeated_months"),
     )
-    return active.join(per_robot, "assistant_id").select(
-        "assistant_id", "rows_in_period", "months_present", "null_rows", "repeated_months"
-    )
+    figures = ("rows_in_period", "months_present", "null_rows", "repeated_months")
+    return active.join(per_robot, "assistant_id", "left").select("assistant_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in figures])
 
 
 def host_spellings(machines: DataFrame) -> DataFrame:
@@ -294,11 +293,14 @@ FTE_PERIOD_COVERAGE_SQL = """WITH per_month AS (
     SELECT id_componente AS assistant_id, mes, count(*) AS n, count(*) FILTER (WHERE ftes IS NULL) AS nulls
     FROM robot_ftes WHERE anio = 2022 AND mes IN (10, 11, 12) GROUP BY ALL
 )
-SELECT r.assistant_id, CAST(sum(n) AS BIGINT) AS rows_in_period, count(*) AS months_present,
-       CAST(sum(nulls) AS BIGINT) AS null_rows, count(*) FILTER (WHERE n > 1) AS repeated_months
-FROM robots r JOIN per_month m ON m.assistant_id = r.assistant_id
-WHERE r.assistant_type = 'RPA' AND r.assistant_state = 'Activo'
-GROUP BY r.assistant_id"""
+SELECT r.assistant_id, coalesce(m.rows_in_period, 0) AS rows_in_period, coalesce(m.months_present, 0) AS months_present,
+       coalesce(m.null_rows, 0) AS null_rows, coalesce(m.repeated_months, 0) AS repeated_months
+FROM robots r LEFT JOIN (
+    SELECT assistant_id, CAST(sum(n) AS BIGINT) AS rows_in_period, count(*) AS months_present,
+           CAST(sum(nulls) AS BIGINT) AS null_rows, count(*) FILTER (WHERE n > 1) AS repeated_months
+    FROM per_month GROUP BY assistant_id
+) m ON m.assistant_id = r.assistant_id
+WHERE r.assistant_type = 'RPA' AND r.assistant_state = 'Activo'"""
 
 MACHINE_HOST_VARIANTS_SQL = """SELECT upper(machine) AS host, list_sort(list(DISTINCT machine)) AS spellings,
        count(*) AS rows, count(DISTINCT role_id) AS roles

@@ -112,13 +112,13 @@ def append_to_archive(spark: SparkSession, export: DataFrame, archive_dir: str)
 
     Rows already present (same ``case_id`` and ``exported_at``) are skipped, so
     rerunning after a stop, or loading the same rows again in any batching,
-    leaves the archive unchanged.  Only the export months present in the batch
+    leaves the archive unchanged, also where the first write was stopped half way.  Only the export months present in the batch
     are read back for the comparison, thanks to partition pruning.
     """
     rows = archive_rows(export)
     if storage.path_exists(spark, archive_dir):
         months = [r[0] for r in rows.select("export_month").distinct().collect()]
-        existing = spark.read.parquet(archive_dir).where(F.col("export_month").isin(months)).select(
+        existing = spark.read.schema(rows.schema).parquet(archive_dir).where(F.col("export_month").isin(months)).select(
             "case_id", "exported_at"
         )
         rows = rows.join(existing, ["case_id", "exported_at"], "left_anti")
@@ -128,5 +128,6 @@ def append_to_archive(spark: SparkSession, export: DataFrame, archive_dir: str)
 def ticket_export_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every distinct export row by export month and return the archive."""
     archive_dir = f"{storage.dataset_dir(spark, tables_dir, 'archive')}/ticket_export"
-    append_to_archive(spark, read_table(spark, tables_dir, "ticket_export"), archive_dir)
-    return spark.read.parquet(archive_dir).select(*ARCHIVE_COLUMNS)
+    export = read_table(spark, tables_dir, "ticket_export")
+    append_to_archive(spark, export, archive_dir)
+    return spark.read.schema(archive_rows(export).schema).parquet(archive_dir).select(*ARCHIVE_COLUMNS)

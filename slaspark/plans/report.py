@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from slaspark.functions.business_days import BusinessCalendar
 from slaspark.functions.text import robot_nickname, symptom_category, without_question_marks
 from slaspark.operators.joins import dimension_join
-from slaspark.operators.shares import category_shares_long, category_shares_wide, levels_of, pair_counts
+from slaspark.operators.shares import category_shares_long, category_shares_wide, levels_of, pair_counts, share_columns
 from slaspark.plans.calendar import CALENDAR_SQL_CTES, load_calendar
 from slaspark.plans.tickets import TICKETS_SQL_CTES, ingested_tickets
 from slaspark.settings import DEFAULT_REPORT, ReportSettings
+from slaspark.sources.storage import stored
 from slaspark.sources.tables import Tables, read_table
 
 SCOPED_COLUMNS = (
@@ -227,8 +228,8 @@ def enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sla_case_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The SLA report: enriched resolved tickets with allowed days, elapsed days and compliance."""
-    return report_from_tables(spark, tables_dir)
+    """The SLA report: enriched resolved tickets with their robot's share of each service level, and compliance."""
+    return urgency_share_report(report_from_tables(spark, tables_dir), list(DEFAULT_REPORT.sla_map))
 
 
 def case_sla_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,14 +253,15 @@ def robot_urgency_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def urgency_share_report(report: DataFrame, levels: list[str] | None = None) -> DataFrame:
     """The report with one ``urgency_<level>`` share column per level, inserted before the SLA columns.
 
-    Levels default to the distinct non-null urgencies of the report rows.
+    Levels default to the distinct non-null urgencies of the report rows.  Names that
+    differ only in case get a number.  The report's rows are written once and read twice.
     """
+    report = stored(report, "report")
     counts = pair_counts(report, "assistant_nickname", "urgency")
-    if levels is None:
-        levels = levels_of(counts, "urgency")
-    shares = category_shares_wide(counts, "assistant_nickname", "urgency", levels, "urgency_")
+    columns = share_columns(levels_of(counts, "urgency") if levels is None else levels, "urgency_")
+    shares = category_shares_wide(counts, "assistant_nickname", "urgency", columns)
     joined = dimension_join(report, shares, "assistant_nickname", "inner")
-    share_cols = [f"urgency_{lvl}" for lvl in levels]
+    share_cols = [F.col("`" + name.replace("`", "``") + "`") for name in columns.values()]
     return joined.select(*ENRICHED_COLUMNS, *share_cols, "sla_days", "business_days", "compliance")
 
 
@@ -330,7 +332,6 @@ MACHINES_PER_ROBOT_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM machine_counts"
 PERIOD_MEAN_FTES_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM period_ftes"
 ROBOT_PROFILE_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM profile"
 ENRICHED_CASES_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM enriched"
-SLA_CASE_REPORT_SQL = f"WITH {REPORT_SQL_CTES} SELECT * FROM report"
 
 CASE_SLA_COMPLIANCE_SQL = f"""WITH {REPORT_SQL_CTES},
 resolved AS (
@@ -345,7 +346,7 @@ FROM resolved r JOIN bidx a ON a.d = r.open_date + r.s JOIN bidx b ON b.d = r.re
 
 # Python's round(k / n, 3): the double k / n split into a single-precision head and
 # an exact tail decides the side of the midpoint exactly; exact ties go to even.
-ROBOT_URGENCY_SHARES_SQL = f"""WITH {REPORT_SQL_CTES},
+SHARE_SQL_CTES = f"""{REPORT_SQL_CTES},
 levels AS (SELECT DISTINCT urgency FROM report WHERE urgency IS NOT NULL),
 sizes AS (SELECT assistant_nickname, count(*) AS tickets FROM report GROUP BY assistant_nickname),
 hits AS (SELECT assistant_nickname, urgency, count(*) AS matches FROM report GROUP BY ALL),
@@ -360,7 +361,21 @@ parts AS (
 decided AS (
     SELECT *, (CAST(CAST(x AS FLOAT) AS DOUBLE) * 2000 - (2 * q + 1)) + (x - CAST(CAST(x AS FLOAT) AS DOUBLE)) * 2000 AS e
     FROM parts
+),
+shares AS (
+    SELECT assistant_nickname, urgency, CAST(tickets AS BIGINT) AS tickets, CAST(matches AS BIGINT) AS matches,
+           (q + CASE WHEN e > 0 OR (e = 0 AND q % 2 = 1) THEN 1 ELSE 0 END) / 1000.0 AS share
+    FROM decided
+)"""
+ROBOT_URGENCY_SHARES_SQL = f"WITH {SHARE_SQL_CTES} SELECT * FROM shares"
+
+SLA_CASE_REPORT_SQL = f"""WITH {SHARE_SQL_CTES},
+levels_of_robot AS (
+    SELECT assistant_nickname,
+           coalesce(max(share) FILTER (WHERE urgency = 'Inmediata'), 0) AS "urgency_Inmediata",
+           coalesce(max(share) FILTER (WHERE urgency = 'Media'), 0) AS "urgency_Media",
+           coalesce(max(share) FILTER (WHERE urgency = 'Puede Esperar'), 0) AS "urgency_Puede Esperar"
+    FROM shares GROUP BY assistant_nickname
 )
-SELECT assistant_nickname, urgency, CAST(tickets AS BIGINT) AS tickets, CAST(matches AS BIGINT) AS matches,
-       (q + CASE WHEN e > 0 OR (e = 0 AND q % 2 = 1) THEN 1 ELSE 0 END) / 1000.0 AS share
-FROM decided"""
+SELECT r.* EXCLUDE (sla_days, business_days, compliance), l.* EXCLUDE (assistant_nickname), r.sla_days, r.business_days, r.compliance
+FROM report r JOIN levels_of_robot l ON l.assistant_nickname = r.assistant_nickname"""

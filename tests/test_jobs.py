@@ -178,3 +178,11 @@ def test_heavy_hitters_return_every_heavy_value(spark):
     got = {r["nickname"]: r["tickets_estimate"] for r in heavy_hitters(df, "nickname", min_share=0.01, floor_share=0.005).collect()}
     assert set(got) == {"big", "mid", "edge"}
     assert got["big"] == 300 and got["mid"] == 30
+
+
+def test_business_days_read_only_the_columns_they_need(spark, sf001):
+    from slaspark.plans.calendar import case_business_days
+
+    plan = case_business_days(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "ReadSchema" in line and "nro_caso" in line)
+    assert not any(column in scan.split("ReadSchema")[1] for column in ("resumen", "sintoma", "estado", "grupo", "urgencia", "asignatario"))

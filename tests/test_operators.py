@@ -38,7 +38,7 @@ def test_latest_per_key_matches_brute_force(spark):
         rows.append((key, order, f"p{rnd.randint(0, 9)}"))
     rows += [(None, 5, "a"), (None, 9, "b"), ("tie", 3, "z"), ("tie", 3, "y"), ("nulls", None, "q")]
     df = spark.createDataFrame(rows, "k string, o int, p string").repartition(5)
-    got = {r["k"]: (r["o"], r["p"]) for r in latest_per_key(df, "k", "o").collect()}
+    got = {r["k"]: (r["o"], r["p"]) for r in latest_per_key(df, "k", "o", ties=["p"]).collect()}
     assert got == _latest_brute(rows)
     assert latest_per_key(df, "k", "o").count() == len({r[0] for r in rows})
 
@@ -148,7 +148,7 @@ def test_category_shares_match_brute_force(spark):
         for lvl in levels:
             m = sum(1 for gg, cc in rows if gg == g and cc == lvl)
             assert long[(g, lvl)] == (totals[g], m, round(m / totals[g], 3))
-    wide = {r["g"]: r for r in category_shares_wide(counts, "g", "c", levels, "u_").collect()}
+    wide = {r["g"]: r for r in category_shares_wide(counts, "g", "c", {level: f"u_{level}" for level in levels}).collect()}
     assert wide["r2"]["u_B"] == round(2 / 3, 3) and wide["r2"]["u_A"] == 0.0
 
 
