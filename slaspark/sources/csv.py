@@ -19,8 +19,6 @@ from pyspark.sql import types as T
 BOM = "﻿"
 # Text that the export uses for a missing value, besides an empty field.
 NULL_TOKENS = ("NA", "N/A", "NULL", "null", "NaN", "nan", "None", "#N/A")
-# Widest file accepted by the header-matching reader.
-MAX_COLUMNS = 64
 
 
 class MissingHeaderError(ValueError):
@@ -46,28 +44,20 @@ def read_unquoted_by_header(
     its columns are: the header rows are found in the same scan, one per file,
     and joined back to the data rows by file.
     """
-    width = MAX_COLUMNS
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
-    raw = (
-        spark.read.schema(raw_schema)
-        .option("header", "false")
-        .option("encoding", encoding)
-        .option("quote", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-        .csv(path if isinstance(path, str) else list(path))
-        .select("*", F.col("_metadata.file_path").alias("__file"))
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path if isinstance(path, str) else list(path))
+        .select(F.decode(F.col("value").cast("binary"), encoding).alias("__line"), F.col("_metadata.file_path").alias("__file"))
     )
-    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    raw = lines.where("__line != ''").select("__file", F.split("__line", ",", -1).alias("__values"))
+    values = F.col("__values")
     wanted = list(columns)
     header_cond = F.lit(True)
     for name in wanted:
-        # Short rows pad the array with nulls, which make array_contains null when absent.
-        header_cond = header_cond & F.coalesce(F.array_contains(values, F.lit(name)), F.lit(False))
-    headers = raw.where(header_cond).select(
-        "__file", *[F.array_position(values, F.lit(name)).alias(f"__pos_{i}") for i, name in enumerate(wanted)]
+        header_cond = header_cond & F.array_contains(values, F.lit(name))
+    # A header that is repeated within a file counts once.
+    headers = raw.where(header_cond).groupBy("__file").agg(
+        *[F.min(F.array_position(values, F.lit(name))).alias(f"__pos_{i}") for i, name in enumerate(wanted)]
     )
     files = raw.select("__file").distinct()
     layouts = files.join(headers, "__file", "left")
@@ -76,7 +66,7 @@ def read_unquoted_by_header(
         raise MissingHeaderError(f"{missing[0]['__file']} lacks one of the headers {wanted}")
     data = raw.where(~header_cond).join(F.broadcast(headers), "__file")
     out = [
-        _null_tokens(F.element_at(values, F.col(f"__pos_{i}").cast("int")), null_tokens).alias(columns[name])
+        _null_tokens(F.nullif(F.try_element_at(values, F.col(f"__pos_{i}").cast("int")), F.lit("")), null_tokens).alias(columns[name])
         for i, name in enumerate(wanted)
     ]
     return data.select(*out)

@@ -40,6 +40,16 @@ def dataset_dir(spark: SparkSession, source: str, name: str) -> str:
     return f"{shared_root(spark)}/{PACKAGE_DIR}/{name}/{tag}"
 
 
+def input_identity(spark: SparkSession, df: DataFrame) -> str:
+    """Names, sizes and times of the files behind ``df``; changes when the input does."""
+    parts = []
+    for name in sorted(df.inputFiles()):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(name))
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run used, for one run's outputs and streaming checkpoints."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
