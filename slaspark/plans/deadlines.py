@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaspark.functions.business_days import BusinessCalendar
+from slaspark.functions.text import robot_nickname
 from slaspark.operators.joins import checked_broadcast
 from slaspark.plans.calendar import load_calendar
 from slaspark.plans.report import recoded_urgency, scope_cases, sla_days_for
@@ -67,6 +68,27 @@ def open_ticket_backlog(
     settings: ReportSettings = DEFAULT_REPORT,
 ) -> DataFrame:
     """Unresolved in-scope tickets opened by ``as_of`` with their business-day age and due status."""
+    return _backlog(spark, tables_dir, as_of, settings).drop("summary")
+
+
+def open_backlog_by_robot(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = dt.date(2022, 12, 31),
+    settings: ReportSettings = DEFAULT_REPORT,
+) -> DataFrame:
+    """The open backlog's tickets and overdue tickets per robot and urgency, for daily triage.
+
+    Tickets that name no robot of the inventory are counted under a null nickname.
+    """
+    named = _backlog(spark, tables_dir, as_of, settings).withColumn("nickname", robot_nickname("summary", settings.separator))
+    counts = named.groupBy("nickname", "urgency").agg(F.count(F.lit(1)).alias("tickets"), F.count_if("past_due").alias("past_due"))
+    known = read_table(spark, tables_dir, "robots").select(F.upper("assistant_nickname").alias("assistant_nickname")).distinct()
+    joined = counts.join(known, counts["nickname"] == known["assistant_nickname"], "left")
+    return joined.groupBy("assistant_nickname", "urgency").agg(F.sum("tickets").alias("tickets"), F.sum("past_due").alias("past_due"))
+
+
+def _backlog(spark: SparkSession, tables_dir: str, as_of: dt.date, settings: ReportSettings) -> DataFrame:
     tickets = ingested_tickets(read_table(spark, tables_dir, "ticket_export"))
     backlog = tickets.where(
         (F.col("open_date") <= F.lit(as_of))
@@ -77,6 +99,7 @@ def open_ticket_backlog(
         "group",
         recoded_urgency("urgency", settings).alias("urgency"),
         "open_date",
+        "summary",
         F.lit(as_of).alias("__as_of"),
     )
     aged = load_calendar(spark, tables_dir).with_business_days(backlog, "open_date", "__as_of", "age_business_days")
@@ -89,4 +112,5 @@ def open_ticket_backlog(
         "age_business_days",
         "sla_days",
         F.when(F.col("sla_days").isNotNull(), F.col("age_business_days") > F.col("sla_days")).alias("past_due"),
+        "summary",
     )
