@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -110,47 +111,42 @@ def place(phases: list[Phase], queue: int, start: int, length: int) -> Iterator[
         at += 1
 
 
-class WordTokenizer:
-    """Token ids of texts by a tokenizer that never joins words across a space, word by word.
+class WordTokenizer(dict):
+    """Token ids of words by a tokenizer that never joins words across a space, made on first use.
 
     Most words of a corpus are repeats, and their ids are looked up instead of made anew.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {"": b""}
         # What the model is given for each Latin letter that stays one letter in lower case.
         normal = lambda letter: self.tokenizer.normalizer.normalize_str(letter)
         latin = [i for i in range(0x250) if chr(i).isalpha() and normal(chr(i)).isalpha() and normal(chr(i)) < "\u0250"]
         self.letters = {i: self.tokenizer.pre_tokenizer.pre_tokenize_str(normal(chr(i)))[0][0] for i in latin}
-        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,]*)")
+        marks = re.escape("".join(mark for mark in string.punctuation if mark != "_"))
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([{marks}]*)")
 
-    def _model_ids(self, piece: str) -> bytes:
-        ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _ids(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         found = self.plain.fullmatch(word)
         if not found:
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        letters, marks = found[1].lower(), found[2]  # two pieces for the model
-        if letters not in self.known:
-            self.known[letters] = self._model_ids(letters.translate(self.letters))
-        if marks not in self.known:
-            self.known[marks] = self._model_ids(marks)
-        return self.known[letters] + self.known[marks]
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif (letters := found[1].lower()) != word:  # letters and marks are tokenized apart
+            self[word] = made = self[letters] + (self[found[2]] if found[2] else b"")
+            return made
+        else:
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.translate(self.letters))]
+        self[word] = made = struct.pack(f"<{len(ids)}I", *ids)
+        return made
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) > MEMORY_WORDS:
-            self.known = {"": b""}
-        for word in set(words).difference(self.known):
-            self.known[word] = self._ids(word)
-        return b"".join(map(self.known.__getitem__, words))
+        if len(self) > MEMORY_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
