@@ -12,31 +12,24 @@ business-day index ``B(x)``.  The business days in the half-open range
 negatively, which is ``B(b + 1) - B(a + 1)``.  Nothing is exploded per day,
 so the cost per ticket is constant.
 
-Holidays enter as a per-day cumulative count over the calendar's span: entry
-``i`` holds the weekday holidays before the span's first day plus ``i``, and a
-date is looked up with its offset clamped to the span.  A calendar of bounded
-size and span (the usual case: a few dozen public holidays a year) is held as
-one array literal, so the lookup is a constant-time ``element_at`` inside
-whole-stage code generation with no join.  A longer calendar becomes a
-lookup table that is broadcast and joined on each date.
+Holidays enter as a bitmap: blocks of 32 days from the first holiday on, each with
+the holidays before the block and one bit per day in it.  A date is looked up with
+its block clamped to the calendar's span and its earlier bits counted, so the lookup
+takes constant time inside whole-stage code generation and needs no join.  Dates have
+four-digit years, which bounds the blocks at about 115,000 for any calendar.
 """
 
 from __future__ import annotations
 
-import bisect
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slaspark.functions.dates import floor_div, is_weekday
 
-# Calendars up to this many weekday holidays, spanning up to this many days, are
-# held as an array literal.
-MAX_LITERAL_HOLIDAYS = 1024
-MAX_LITERAL_SPAN_DAYS = 200_000
-# A calendar lookup table spanning more days than this is refused.
-MAX_CALENDAR_SPAN_DAYS = 5_000_000
+BLOCK_DAYS = 32
 
 
 def weekdays_before(x: Column) -> Column:
@@ -45,97 +38,51 @@ def weekdays_before(x: Column) -> Column:
     return F.lit(5) * floor_div(shifted, 7) + F.least(F.pmod(shifted, F.lit(7)), F.lit(5))
 
 
-def _running_counts(days: tuple[int, ...]) -> list[int]:
-    """Entry ``i``: how many of the sorted ``days`` lie before ``days[0] + i``, up to past the last."""
-    first, last = days[0], days[-1]
-    return [bisect.bisect_left(days, first + i) for i in range(last - first + 2)]
+def _long_array(values: list[int]) -> Column:
+    """A constant array, given to Spark as one text: element by element takes seconds for long ones."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
 @dataclass(frozen=True)
 class BusinessCalendar:
-    """Weekday holidays, held either as literals or as a per-day lookup table."""
+    """Weekday holidays as one bitmap per block of days, from the block numbered ``first_block`` on."""
 
-    holiday_days: tuple[int, ...] | None = None
-    lookup: DataFrame | None = None
-    first_day: int | None = None
-    last_day: int | None = None
+    first_block: int = 0
+    bitmaps: tuple[int, ...] = ()
 
     @classmethod
-    def weekends_only(cls) -> "BusinessCalendar":
-        return cls(holiday_days=())
-
-    @classmethod
-    def from_holidays(
-        cls, holidays: DataFrame, date_col: str = "holiday", max_literal: int = MAX_LITERAL_HOLIDAYS
-    ) -> "BusinessCalendar":
-        """Build from a DataFrame of holiday dates; weekend and repeated dates are ignored."""
-        days = (
-            holidays.where(F.col(date_col).isNotNull() & is_weekday(date_col))
-            .select(F.unix_date(date_col).alias("day"))
-            .distinct()
-        )
-        # Fetch at most one row more than the literal limit: that proves the size.
-        sample = sorted(r["day"] for r in days.limit(max_literal + 1).collect())
-        if len(sample) <= max_literal and (not sample or sample[-1] - sample[0] < MAX_LITERAL_SPAN_DAYS):
-            return cls(holiday_days=tuple(sample))
-        bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-        lo, hi = int(bounds["lo"]), int(bounds["hi"])
-        if hi - lo + 2 > MAX_CALENDAR_SPAN_DAYS:
-            raise ValueError(f"holiday calendar spans {hi - lo + 2} days, above the supported span")
-        spark = holidays.sparkSession
-        marked = spark.range(lo, hi + 2).withColumnRenamed("id", "day").join(
-            days.withColumn("is_holiday", F.lit(1)), "day", "left"
-        )
-        # The table has one row per day of the calendar's span, whatever the ticket volume.
-        running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        lookup = marked.select(
-            F.col("day").cast("int").alias("day"),
-            F.coalesce(F.sum(F.coalesce("is_holiday", F.lit(0))).over(running), F.lit(0))
-            .cast("long")
-            .alias("holidays_before"),
-        )
-        return cls(lookup=lookup, first_day=lo, last_day=hi + 1)
+    def from_holidays(cls, holidays: DataFrame, date_col: str = "holiday") -> "BusinessCalendar":
+        """Build from a DataFrame of holiday dates; weekend, repeated and null dates are ignored."""
+        day = F.unix_date(date_col)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(BLOCK_DAYS)))
+        blocks = holidays.where(is_weekday(date_col)).groupBy(floor_div(day, BLOCK_DAYS).alias("block")).agg(F.bit_or(bit).alias("bitmap"))
+        found = {row["block"]: row["bitmap"] for row in blocks.collect()}
+        if not found:
+            return cls()
+        first = min(found)
+        return cls(first, tuple(found.get(block, 0) for block in range(first, max(found) + 1)))
 
     @property
-    def is_literal(self) -> bool:
-        return self.holiday_days is not None
+    def holidays(self) -> int:
+        return sum(bitmap.bit_count() for bitmap in self.bitmaps)
 
     def holidays_before(self, x: Column) -> Column:
-        """Weekday holidays strictly before day number ``x`` (literal calendars only)."""
-        if not self.is_literal:
-            raise ValueError("a table-backed calendar needs with_business_index")
-        days = self.holiday_days
-        if not days:
+        """Weekday holidays strictly before day number ``x``."""
+        if not self.bitmaps:
             return F.lit(0).cast("long")
-        counts = _running_counts(days)
-        offset = F.least(F.greatest(x - F.lit(days[0]), F.lit(0)), F.lit(len(counts) - 1))
-        return F.element_at(F.lit(counts), (offset + F.lit(1)).cast("int")).cast("long")
+        # An empty block at either end stands for all days outside the span.
+        bitmaps = [0, *self.bitmaps, 0]
+        before = list(accumulate((bitmap.bit_count() for bitmap in bitmaps), initial=0))[:-1]
+        block = floor_div(x, BLOCK_DAYS) - F.lit(self.first_block - 2)  # element_at counts from 1
+        block = F.least(F.greatest(block, F.lit(1)), F.lit(len(bitmaps))).cast("int")
+        earlier = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(x, F.lit(BLOCK_DAYS)).cast("int")) - F.lit(1)
+        in_block = F.bit_count(F.element_at(_long_array(bitmaps), block).bitwiseAND(earlier))
+        return F.element_at(_long_array(before), block) + in_block
 
     def business_index(self, x: Column) -> Column:
         """``B(x)``: business days before day number ``x`` from a fixed origin."""
         return weekdays_before(x) - self.holidays_before(x)
 
-    def is_holiday(self, d: Column) -> Column:
-        if not self.is_literal:
-            raise ValueError("a table-backed calendar needs a join to test single dates")
-        if not self.holiday_days:
-            return F.lit(False)
-        return F.unix_date(d).isin(list(self.holiday_days))
-
-    def with_business_index(self, df: DataFrame, day: Column, out: str) -> DataFrame:
-        """Add ``B(day)`` as column ``out``; ``day`` is a day-number expression."""
-        if self.is_literal:
-            return df.withColumn(out, self.business_index(day))
-        key = f"__{out}_day"
-        clamped = F.least(F.greatest(day, F.lit(self.first_day)), F.lit(self.last_day))
-        lookup = F.broadcast(
-            self.lookup.withColumnRenamed("day", key).withColumnRenamed("holidays_before", f"__{out}_h")
-        )
-        joined = df.withColumn(key, clamped.cast("int")).join(lookup, key, "left")
-        return joined.withColumn(out, weekdays_before(day) - F.coalesce(F.col(f"__{out}_h"), F.lit(0))).drop(
-            key, f"__{out}_h"
-        )
-
     def with_business_days(self, df: DataFrame, start: str, end: str, out: str = "business_days") -> DataFrame:
         """Add the signed business days from ``start`` to ``end`` (both date columns).
 
@@ -143,11 +90,5 @@ class BusinessCalendar:
         ``start`` the result is minus the count over ``end < d <= start``.
         """
         shift = F.when(F.col(end) < F.col(start), F.lit(1)).otherwise(F.lit(0))
-        a = F.unix_date(F.col(start)) + shift
-        b = F.unix_date(F.col(end)) + shift
-        tmp_a, tmp_b = f"__{out}_a", f"__{out}_b"
-        if self.is_literal:
-            return df.withColumn(out, (self.business_index(b) - self.business_index(a)).cast("long"))
-        df = self.with_business_index(df, a, tmp_a)
-        df = self.with_business_index(df, b, tmp_b)
-        return df.withColumn(out, (F.col(tmp_b) - F.col(tmp_a)).cast("long")).drop(tmp_a, tmp_b)
+        a, b = F.unix_date(F.col(start)) + shift, F.unix_date(F.col(end)) + shift
+        return df.withColumn(out, (self.business_index(b) - self.business_index(a)).cast("long"))

@@ -35,14 +35,8 @@ def calendar_days(
     """Date dimension from ``first`` to ``last`` inclusive with a running business-day index."""
     start = (first - dt.date(1970, 1, 1)).days
     end = (last - dt.date(1970, 1, 1)).days
-    days = spark.range(start, end + 1).select(F.col("id").cast("int").alias("__x"))
-    days = calendar.with_business_index(days, F.col("__x"), "__bx")
-    days = calendar.with_business_index(days, F.col("__x") + F.lit(1), "__bx_next")
-    origin = calendar.with_business_index(
-        spark.range(1).select(F.lit(start).alias("__x")), F.col("__x"), "__b0"
-    ).select("__b0")
-    # The index is relative to the first date; the origin is one row, joined on a constant.
-    days = days.withColumn("__k", F.lit(0)).join(F.broadcast(origin.withColumn("__k", F.lit(0))), "__k")
+    day = F.col("id").cast("int")
+    days = spark.range(start, end + 1).select(day.alias("__x"), calendar.business_index(day).alias("__bx"), calendar.business_index(day + 1).alias("__bx_next"))
     date = F.date_from_unix_date(F.col("__x"))
     business = (F.col("__bx_next") - F.col("__bx")) == 1
     return days.select(
@@ -50,7 +44,7 @@ def calendar_days(
         is_weekday(date).alias("is_weekday"),
         (is_weekday(date) & ~business).alias("is_holiday"),
         business.alias("is_business_day"),
-        (F.col("__bx") - F.col("__b0")).cast("long").alias("business_day_index"),
+        (F.col("__bx") - calendar.business_index(F.lit(start))).cast("long").alias("business_day_index"),
     )
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from slaspark.functions.dates import is_blank, parse_day_first, utc_day
 from slaspark.functions.text import robot_nickname, symptom_category, without_question_marks
+from slaspark.operators.joins import dimension_join
 from slaspark.plans.report import (
     REPORT_SQL_CTES,
     count_machines,
     mean_period_ftes,
+    profile_rows_bound,
     recoded_urgency,
-    report_from_tables,
     scope_cases,
 )
 from slaspark.plans.tickets import DAY_FIRST_SQL, TICKETS_SQL_CTES, ingested_tickets, latest_export_rows
@@ -224,11 +225,11 @@ def summary_robot_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_nicknames(scoped: DataFrame, robots: DataFrame) -> DataFrame:
-    known = robots.select(F.upper("assistant_nickname").alias("assistant_nickname")).distinct()
-    orphans = scoped.join(known, "assistant_nickname", "left_anti")
-    return orphans.groupBy("assistant_nickname").agg(
+    """Counts per nickname that no robot has; counted before the join, so a frequent nickname is one row there."""
+    named = scoped.groupBy("assistant_nickname").agg(
         F.count(F.lit(1)).alias("tickets"), F.min("open_date").alias("first_open"), F.max("open_date").alias("last_open")
     )
+    return named.join(robots.select(F.upper("assistant_nickname").alias("assistant_nickname")), "assistant_nickname", "left_anti")
 
 
 def unmatched_summary_nicknames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,10 +238,8 @@ def unmatched_summary_nicknames(spark: SparkSession, tables_dir: str) -> DataFra
     return unmatched_nicknames(scope_cases(ingested_tickets(t.ticket_export)), t.robots)
 
 
-def drop_reasons(
-    tickets: DataFrame, report: DataFrame, tables: Tables, settings: ReportSettings = DEFAULT_REPORT
-) -> DataFrame:
-    """The first reason each ticket is missing from ``report``."""
+def drop_reasons(tickets: DataFrame, tables: Tables, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The first reason each ticket has no row in the SLA report; tickets without a reason are in it."""
     robots = tables.robots.withColumn("__nick", F.upper("assistant_nickname"))
     active = (F.col("assistant_type") == settings.robot_type) & (F.col("assistant_state") == settings.robot_state)
     has_machine = count_machines(tables.robot_roles, tables.role_machines).select("assistant_id", F.lit(True).alias("__m"))
@@ -253,11 +252,8 @@ def drop_reasons(
         F.max(active & m).alias("__machine"),
         F.max(active & m & f).alias("__fte"),
     )
-    missing = tickets.join(report.select("case_id").distinct(), "case_id", "left_anti")
-    parsed = missing.withColumn("urgency", recoded_urgency("urgency", settings)).withColumn(
-        "assistant_nickname", robot_nickname("summary", settings.separator)
-    )
-    joined = parsed.join(per_nick, "assistant_nickname", "left")
+    parsed = tickets.withColumn("assistant_nickname", robot_nickname("summary", settings.separator))
+    joined = dimension_join(parsed, per_nick, "assistant_nickname", "left", small_rows_bound=profile_rows_bound(tables))
     in_groups = F.col("group").isin(list(settings.scope_groups))
     resolved = F.col("state").isin(list(settings.resolved_states))
     reason = (
@@ -272,7 +268,7 @@ def drop_reasons(
         .when(F.col("resolved_date").isNull(), "no_resolved_date")
     )
     early = F.col("reason").isin("group", "state", "summary_prefix")
-    out = joined.withColumn("reason", reason)
+    out = joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return out.select(
         "case_id",
         F.when(early, F.lit(None).cast("string")).otherwise(F.col("assistant_nickname")).alias("assistant_nickname"),
@@ -283,8 +279,7 @@ def drop_reasons(
 def report_drop_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why each current ticket is missing from the SLA report (first failing rule)."""
     t = Tables(spark, tables_dir)
-    tickets = ingested_tickets(t.ticket_export)
-    return drop_reasons(tickets, report_from_tables(spark, tables_dir), t)
+    return drop_reasons(ingested_tickets(t.ticket_export), t)
 
 
 # ---- DuckDB statements of the same results, used to test the jobs ---------------------

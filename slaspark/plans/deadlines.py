@@ -31,20 +31,16 @@ def add_due_dates(df: DataFrame, calendar: BusinessCalendar, open_col: str, days
     bounds = df.agg(F.min(open_col).alias("lo"), F.max(open_col).alias("hi"), F.max(days_col).alias("d")).first()
     if bounds["lo"] is None:
         return df.withColumn(out, F.lit(None).cast("date"))
-    holidays = len(calendar.holiday_days) if calendar.is_literal else (calendar.last_day - calendar.first_day)
     # Enough weeks to hold days + 1 business days even if every holiday falls inside.
-    margin = 7 * ((int(bounds["d"] or 0) + 1 + holidays) // 5 + 2)
+    margin = 7 * ((int(bounds["d"] or 0) + 1 + calendar.holidays) // 5 + 2)
     lo = (bounds["lo"] - EPOCH).days
     hi = (bounds["hi"] - EPOCH).days + margin
-    days = spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("__x"))
-    days = calendar.with_business_index(days, F.col("__x"), "__bx")
-    days = calendar.with_business_index(days, F.col("__x") + F.lit(1), "__bx_next")
-    business = days.where(F.col("__bx_next") > F.col("__bx")).select(
-        F.col("__bx").alias("__target"), F.date_from_unix_date("__x").alias(out)
-    )
-    keyed = calendar.with_business_index(df, F.unix_date(F.col(open_col)), "__b_open")
-    keyed = keyed.withColumn("__target", F.col("__b_open") + F.col(days_col))
-    return keyed.join(checked_broadcast(business), "__target", "left").drop("__target", "__b_open")
+    day = F.col("id").cast("int")
+    target = calendar.business_index(day)
+    days = spark.range(lo, hi + 1).where(calendar.business_index(day + 1) > target)
+    business = days.select(target.alias("__target"), F.date_from_unix_date(day).alias(out))
+    keyed = df.withColumn("__target", calendar.business_index(F.unix_date(F.col(open_col))) + F.col(days_col))
+    return keyed.join(checked_broadcast(business), "__target", "left").drop("__target")
 
 
 def sla_due_dates(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:

@@ -145,11 +145,9 @@ def _due_brute(open_day, days):
     return np.busday_offset(first, days, busdaycal=busy).astype(dt.date)
 
 
-@pytest.mark.parametrize("literal", [True, False])
-def test_due_dates_match_numpy(spark, literal):
+def test_due_dates_match_numpy(spark):
     cal_df = spark.createDataFrame([(d,) for d in HOLIDAYS] + [(None,), (HOLIDAYS[0],)], "holiday date")
-    calendar = BusinessCalendar.from_holidays(cal_df, max_literal=1024 if literal else 0)
-    assert calendar.is_literal == literal
+    calendar = BusinessCalendar.from_holidays(cal_df)
     rnd = random.Random(4)
     rows = [(i, dt.date(2022, 1, 1) + dt.timedelta(days=rnd.randint(0, 120)), rnd.choice([0, 1, 4, 6, 8])) for i in range(300)]
     rows.append((999, None, 4))
