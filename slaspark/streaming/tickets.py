@@ -12,19 +12,19 @@ scheduled again, they resume from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slaspark.functions.business_days import BusinessCalendar
 from slaspark.functions.dates import week_start
-from slaspark.operators.joins import split_by_keys
-from slaspark.operators.latest import latest_per_key
 from slaspark.plans.calendar import load_calendar
-from slaspark.plans.history import HISTORY_COLUMNS, merge_history
-from slaspark.plans.report import build_report
-from slaspark.plans.tickets import RAW_COLUMNS, date_problem, split_valid, typed_tickets
+from slaspark.plans.history import HISTORY_COLUMNS, distinct_versions, with_validity
+from slaspark.plans.report import REPORT_COLUMNS, build_report
+from slaspark.plans.tickets import RAW_COLUMNS, date_problem, latest_export_rows, split_valid, typed_tickets
 from slaspark.schemas import TICKET_COLUMNS, TICKET_EXPORT
 from slaspark.settings import DEFAULT_REPORT, ReportSettings
 from slaspark.sources.tables import Tables
+from slaspark.streaming.changes import ChangeTable
 from slaspark.streaming.sinks import BatchVersionedTable
 
 RESOLVED_STATES = ("Resuelto", "Cerrado")
@@ -45,36 +45,18 @@ def _run(query_writer, checkpoint_dir: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def merge_latest(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """Latest raw row per ticket over the stored rows and a new batch.
-
-    Only the stored rows of tickets that occur in the batch are ranked again
-    with it; the other stored rows are copied through without a shuffle.
-    """
-    rows = batch_rows.select(*RAW_COLUMNS)
-    if current is None:
-        return latest_per_key(rows, "nro_caso", "exported_at")
-    untouched, touched = split_by_keys(current.select(*RAW_COLUMNS), rows, "nro_caso")
-    return untouched.unionByName(latest_per_key(touched.unionByName(rows), "nro_caso", "exported_at"))
-
-
 def run_current_ticket_stream(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the latest version of every ticket up to date; return the current-ticket table.
 
-    Each micro-batch upserts into the stored table: a ticket's row is replaced
-    only by a row with a later ``exported_at``, so an old row arriving late
-    changes nothing.
+    A ticket's row is replaced only by a row with a later ``exported_at``, so an old
+    row arriving late changes nothing.
     """
-    table = BatchVersionedTable(spark, table_dir)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.committed_attempt(batch_id) is None:
-            table.write(merge_latest(table.read_latest(before=batch_id), batch), batch_id)
-
+    table = ChangeTable(spark, table_dir, latest_export_rows)
+    upsert = lambda batch, batch_id: table.append(latest_export_rows(batch), batch_id)
     _run(export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(upsert), checkpoint_dir)
-    latest = table.read_latest()
+    latest = table.read()
     if latest is None:
         latest = spark.createDataFrame([], TICKET_EXPORT)
     return typed_tickets(latest).select(*TICKET_COLUMNS)
@@ -85,21 +67,17 @@ def run_history_stream(
 ) -> DataFrame:
     """Merge each micro-batch of export rows into the ticket version history.
 
-    A new version closes the interval of the version it follows; a version
-    already present is not added again, so replayed or repeated files change
-    nothing and the final table does not depend on arrival order.
+    A new version closes the interval of the version it follows when the history is
+    read; a version already present is not added again, so replayed or repeated files
+    change nothing and the final table does not depend on arrival order.
     """
-    table = BatchVersionedTable(spark, table_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.committed_attempt(batch_id) is None:
-            table.write(merge_history(table.read_latest(before=batch_id), batch), batch_id)
-
+    table = ChangeTable(spark, table_dir, lambda versions: versions.dropDuplicates(["case_id", "exported_at"]))
+    merge = lambda batch, batch_id: table.append(distinct_versions(batch), batch_id)
     _run(export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge), checkpoint_dir)
-    history = table.read_latest()
-    if history is None:
-        history = merge_history(None, spark.createDataFrame([], TICKET_EXPORT))
-    return history.select(*HISTORY_COLUMNS)
+    versions = table.read()
+    if versions is None:
+        versions = distinct_versions(spark.createDataFrame([], TICKET_EXPORT))
+    return with_validity(versions).select(*HISTORY_COLUMNS)
 
 
 def run_quarantine_stream(
@@ -135,29 +113,21 @@ def run_export_volume_stream(
 
     A streaming aggregation keeps, in Spark's checkpointed state store, the
     running counts per hour and ticket; each micro-batch emits the keys it
-    changed and the sink replaces them.  No watermark is set, so a row is
+    changed and they replace the earlier ones.  No watermark is set, so a row is
     counted in its hour however late its file arrives.
     """
-    table = BatchVersionedTable(spark, table_dir)
+    key = ["window_start", "window_end", "nro_caso"]
+    # Running counts only grow, so the greatest is the latest.
+    latest = lambda counts: counts.groupBy(*key).agg(F.max("rows").alias("rows"), F.max("resolved_versions").alias("resolved_versions"))
+    table = ChangeTable(spark, table_dir, latest)
     stream = export_stream(spark, source_dir, max_files_per_trigger)
     per_ticket = stream.groupBy(F.window("exported_at", "1 hour").alias("w"), "nro_caso").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("estado").isin(list(RESOLVED_STATES))).alias("resolved_versions"),
     )
-
-    def replace_keys(batch: DataFrame, batch_id: int) -> None:
-        if table.committed_attempt(batch_id) is not None:
-            return
-        fresh = batch.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "nro_caso", "rows", "resolved_versions"
-        )
-        stored = table.read_latest(before=batch_id)
-        if stored is not None:
-            fresh = stored.join(fresh.select("window_start", "nro_caso"), ["window_start", "nro_caso"], "left_anti").unionByName(fresh)
-        table.write(fresh, batch_id)
-
-    _run(per_ticket.writeStream.outputMode("update").foreachBatch(replace_keys), checkpoint_dir)
-    stored = table.read_latest()
+    per_ticket = per_ticket.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "nro_caso", "rows", "resolved_versions")
+    _run(per_ticket.writeStream.outputMode("update").foreachBatch(table.append), checkpoint_dir)
+    stored = table.read()
     schema = "window_start timestamp, window_end timestamp, rows bigint, tickets bigint, resolved_versions bigint"
     if stored is None:
         return spark.createDataFrame([], schema)
@@ -168,6 +138,50 @@ def run_export_volume_stream(
     )
 
 
+def report_changes(batch: DataFrame, tables: Tables, calendar: BusinessCalendar, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The report rows of the tickets in a batch, with the version they come from.
+
+    A ticket outside the report has one row without a robot, which withdraws earlier rows.
+    """
+    latest = latest_export_rows(batch)
+    rows = build_report(split_valid(latest)[0], tables, calendar, settings)
+    return latest.select(F.col("nro_caso").alias("case_id"), "exported_at").join(rows, "case_id", "left")
+
+
+def latest_report_rows(changes: DataFrame) -> DataFrame:
+    """The rows of each ticket's latest version, once for each robot."""
+    newest_first = F.rank().over(Window.partitionBy("case_id").orderBy(F.desc("exported_at")))
+    return changes.withColumn("age", newest_first).where("age = 1").drop("age").dropDuplicates(["case_id", "assistant_id"])
+
+
+def report_table(spark: SparkSession, table_dir: str) -> ChangeTable:
+    """The streamed report with its withdrawn tickets; may be read while the stream runs."""
+    return ChangeTable(spark, table_dir, latest_report_rows)
+
+
+def run_report_stream(
+    spark: SparkSession,
+    source_dir: str,
+    tables_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    settings: ReportSettings = DEFAULT_REPORT,
+) -> DataFrame:
+    """Keep the SLA report up to date as ticket exports arrive, so that dashboards need no full rerun.
+
+    A micro-batch joins only its own tickets to the robots.  A ticket's newer version
+    replaces or withdraws its rows; an older one arriving late changes nothing.
+    """
+    table, tables, calendar = report_table(spark, table_dir), Tables(spark, tables_dir), load_calendar(spark, tables_dir)
+    step = lambda batch, batch_id: table.append(report_changes(batch, tables, calendar, settings), batch_id)
+    _run(export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(step), checkpoint_dir)
+    rows = table.read()
+    if rows is None:
+        rows = report_changes(spark.createDataFrame([], TICKET_EXPORT), tables, calendar, settings)
+    return rows.where(F.col("assistant_id").isNotNull()).select(*REPORT_COLUMNS)
+
+
 def breach_alerts(report: DataFrame, threshold: int = 5) -> DataFrame:
     """Robots and resolution weeks with at least ``threshold`` non-compliant report rows."""
     weekly = report.groupBy("assistant_id", week_start("resolved_date").alias("week_start")).agg(
@@ -187,11 +201,10 @@ def run_breach_alert_stream(
 ) -> DataFrame:
     """Maintain the SLA report on the streamed tickets and the robot-week breach alerts.
 
-    Per micro-batch: upsert the current tickets, rebuild the report and the
-    alerts, and append the alert changes (raised, updated, withdrawn) to a log.
+    Per micro-batch: add its report rows, count the alerts again, and append the alert changes (raised, updated, withdrawn) to a log.
     Returns the alerts after the last batch; a withdrawn alert is absent.
     """
-    tickets = BatchVersionedTable(spark, f"{work_dir}/current_tickets")
+    report = report_table(spark, f"{work_dir}/report")
     alerts = BatchVersionedTable(spark, f"{work_dir}/alerts")
     changes = BatchVersionedTable(spark, f"{work_dir}/alert_changes")
     tables = Tables(spark, tables_dir)
@@ -199,11 +212,10 @@ def run_breach_alert_stream(
     key = ["assistant_id", "week_start"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if tickets.committed_attempt(batch_id) is None:
-            tickets.write(merge_latest(tickets.read_latest(before=batch_id), batch), batch_id)
+        report.append(report_changes(batch, tables, calendar, settings), batch_id)
         if alerts.committed_attempt(batch_id) is None:
-            valid, _ = split_valid(spark.read.parquet(tickets.committed_attempt(batch_id)))
-            alerts.write(breach_alerts(build_report(valid, tables, calendar, settings), threshold), batch_id)
+            in_force = report.read(before=batch_id + 1).where(F.col("assistant_id").isNotNull())
+            alerts.write(breach_alerts(in_force, threshold), batch_id)
         if changes.committed_attempt(batch_id) is None:
             new = spark.read.parquet(alerts.committed_attempt(batch_id))
             old = alerts.read_latest(before=batch_id)

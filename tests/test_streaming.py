@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from slaspark.plans.history import version_history
 from slaspark.plans.tickets import current_tickets
 from slaspark.schemas import TICKET_EXPORT
-from slaspark.streaming.tickets import run_current_ticket_stream, run_history_stream, run_quarantine_stream
+from slaspark.plans.report import report_from_tables
+from slaspark.streaming.changes import ChangeTable
+from slaspark.streaming.tickets import run_breach_alert_stream, run_current_ticket_stream, run_history_stream, run_quarantine_stream, run_report_stream
 
 UTC = dt.timezone.utc
 
@@ -100,3 +102,42 @@ def test_quarantine_stream_judges_every_version_once(spark, scratch_dir):
     }
     again = run_quarantine_stream(spark, source, table, ckpt, max_files_per_trigger=1)
     assert again.count() == got.count()
+
+
+def test_report_stream_equals_the_batch_report(spark, data_root, scratch_dir):
+    tables_dir, source = str(data_root / "odd"), f"{scratch_dir}/in"
+    export = spark.read.parquet(f"{tables_dir}/ticket_export.parquet")
+    want = report_from_tables(spark, tables_dir)
+    # Newer versions arrive first, and the first half arrives twice.
+    middle = export.selectExpr("percentile(unix_micros(exported_at), 0.5)").first()[0]
+    newer, older = (export.where(f"unix_micros(exported_at) {sign} {middle}") for sign in (">", "<="))
+    run = lambda: run_report_stream(spark, source, tables_dir, f"{scratch_dir}/report", f"{scratch_dir}/ckpt", max_files_per_trigger=1)
+    for i, rows in enumerate((newer, older, newer)):
+        rows.coalesce(1).write.parquet(f"{source}/part={i}")
+        got = run()
+    assert got.columns == want.columns and _collect(got) == _collect(want) and want.count() > 0
+
+    # The tickets are reopened: their rows are withdrawn.
+    reopened = export.where("estado in ('Resuelto', 'Cerrado')").selectExpr(*[f"'Abierto' as {c}" if c == "estado" else "exported_at + interval 900 days as exported_at" if c == "exported_at" else c for c in export.columns])
+    reopened.coalesce(1).write.parquet(f"{source}/part=3")
+    assert run().count() == 0
+
+
+def test_breach_alerts_equal_a_count_of_the_report(spark, data_root, scratch_dir):
+    tables_dir, source = str(data_root / "sf0.001"), f"{scratch_dir}/in"
+    spark.read.parquet(f"{tables_dir}/ticket_export.parquet").repartition(2, "exported_at").write.parquet(source)
+    weeks = {}
+    for r in report_from_tables(spark, tables_dir).collect():
+        key = (r["assistant_id"], r["resolved_date"] - dt.timedelta(days=r["resolved_date"].weekday()))
+        breaches, tickets = weeks.get(key, (0, 0))
+        weeks[key] = (breaches + (r["compliance"] == 0), tickets + 1)
+    got = run_breach_alert_stream(spark, source, tables_dir, f"{scratch_dir}/alerts", threshold=2, max_files_per_trigger=1)
+    assert {(r[0], r[1]): tuple(r)[2:] for r in got.collect()} == {key: counts for key, counts in weeks.items() if counts[0] >= 2}
+
+
+def test_compacting_changes_no_rows(spark, scratch_dir):
+    table = ChangeTable(spark, f"{scratch_dir}/t", lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), compact_every=2)
+    for batch, rows in enumerate([[(1, 5), (2, 1)], [(1, 3)], [(2, 4)], [(3, 1)], [(1, 9)]]):
+        for _ in range(2):  # a replay
+            table.append(spark.createDataFrame(rows, "k long, v long"), batch)
+    assert _collect(table.read()) == [(1, 9), (2, 4), (3, 1)] and _collect(table.read(before=2)) == [(1, 5), (2, 1)]
