@@ -94,16 +94,3 @@ def null_safe_anti_join(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     right = other.select(F.col(key).alias("__anti_key")).distinct()
     cond: Column = df[key].eqNullSafe(right["__anti_key"])
     return df.join(right, cond, "left_anti")
-
-
-def split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``df`` whose ``key`` is absent from ``keys``, and those whose key is present.
-
-    Two nulls count as equal.  The distinct key set is broadcast when a bounded
-    count proves it small, so the rows outside it pass through a map-only join
-    and only the matched rows are shuffled by later steps; a larger key set
-    falls back to a shuffle join.
-    """
-    right = checked_broadcast(keys.select(F.col(key).alias("__split_key")).distinct())
-    cond: Column = df[key].eqNullSafe(right["__split_key"])
-    return df.join(right, cond, "left_anti"), df.join(right, cond, "left_semi")

@@ -1,8 +1,8 @@
 """Ticket versions over time: point-in-time state, validity intervals, transitions, archive.
 
 Every export row is a version of a ticket identified by ``(nro_caso,
-exported_at)``; rows that share both are copies.  The functions here keep or
-merge versions so that the result depends only on the set of versions seen,
+exported_at)``; rows that share both are copies.  The functions here keep
+versions so that the result depends only on the set of versions seen,
 never on the order or repetition of the batches that delivered them.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slaspark.functions.dates import parse_day_first, utc_month_start
-from slaspark.operators.joins import split_by_keys
 from slaspark.plans.tickets import RAW_COLUMNS, current_tickets, typed_tickets
 from slaspark.schemas import EXPORT_RENAMES, TICKET_COLUMNS
 from slaspark.sources import storage
@@ -64,22 +63,6 @@ def ticket_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_history(read_table(spark, tables_dir, "ticket_export"))
 
 
-def merge_history(history: DataFrame | None, batch_export: DataFrame) -> DataFrame:
-    """Merge a batch of export rows into a history table.
-
-    Only tickets present in the batch are re-windowed; the others are copied
-    unchanged.  A version already in the history is not added twice, so
-    replaying a batch changes nothing.
-    """
-    incoming = distinct_versions(batch_export)
-    if history is None:
-        return with_validity(incoming).select(*HISTORY_COLUMNS)
-    untouched, touched = split_by_keys(history, incoming, "case_id")
-    touched = touched.select(*TICKET_COLUMNS[:-1], F.col("valid_from").alias("exported_at"))
-    merged = touched.unionByName(incoming).dropDuplicates(["case_id", "exported_at"])
-    return untouched.unionByName(with_validity(merged).select(*HISTORY_COLUMNS))
-
-
 def state_transitions(history: DataFrame) -> DataFrame:
     """Counts of (previous state, state) pairs over consecutive versions of each ticket."""
     prev = Window.partitionBy("case_id").orderBy("valid_from")

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaspark.plans.calendar import load_calendar
-from slaspark.plans.report import REPORT_COLUMNS, build_report
+from slaspark.plans.report import REPORT_COLUMNS, build_report, sla_case_report
 from slaspark.plans.tickets import latest_export_rows, split_valid
+from slaspark.sources.csv import read_unquoted_csv, write_landing_snapshot
+from slaspark.sources.storage import dataset_dir
 from slaspark.sources.tables import Tables
 
 REPORT_KEY = ("case_id", "assistant_id")
@@ -68,3 +70,15 @@ def report_snapshot_diff(
     old = report_as_of(spark, tables_dir, old_ts)
     new = report_as_of(spark, tables_dir, new_ts)
     return diff_rows(old, new, REPORT_KEY, REPORT_COLUMNS)
+
+
+def report_landing(spark: SparkSession, tables_dir: str, landing_dir: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Land the SLA report as CSV in a folder named by the run's time, for downstream loaders; return what was landed.
+
+    Earlier snapshots are kept, and a second one for the same time is an error.  The
+    landing folder defaults to one under the shared folder.  Empty texts come back null.
+    """
+    report = sla_case_report(spark, tables_dir)
+    landing_dir = landing_dir or dataset_dir(spark, tables_dir, "landing")
+    path = write_landing_snapshot(report, landing_dir, "sla_report_", run_ts or dt.datetime.now(dt.timezone.utc))
+    return read_unquoted_csv(spark, path, report.schema)

@@ -143,6 +143,12 @@ def write_unquoted_csv(
     )
 
 
+def read_unquoted_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read what ``write_unquoted_csv`` wrote with columns of ``schema``; empty fields are null."""
+    reader = spark.read.schema(schema).option("header", "true").option("encoding", encoding).option("quote", "").option("escape", "")
+    return reader.option("mode", "FAILFAST").option("maxCharsPerColumn", "-1").option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+
+
 def write_landing_snapshot(df: DataFrame, landing_root: str, prefix: str, run_ts) -> str:
     """Write ``df`` as a new timestamped snapshot under ``landing_root``; earlier ones are kept.
 

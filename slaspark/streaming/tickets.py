@@ -62,6 +62,11 @@ def run_current_ticket_stream(
     return typed_tickets(latest).select(*TICKET_COLUMNS)
 
 
+def version_table(spark: SparkSession, table_dir: str) -> ChangeTable:
+    """Every distinct version of every ticket, whatever the order and repetition of batches."""
+    return ChangeTable(spark, table_dir, lambda versions: versions.dropDuplicates(["case_id", "exported_at"]))
+
+
 def run_history_stream(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -71,7 +76,7 @@ def run_history_stream(
     read; a version already present is not added again, so replayed or repeated files
     change nothing and the final table does not depend on arrival order.
     """
-    table = ChangeTable(spark, table_dir, lambda versions: versions.dropDuplicates(["case_id", "exported_at"]))
+    table = version_table(spark, table_dir)
     merge = lambda batch, batch_id: table.append(distinct_versions(batch), batch_id)
     _run(export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge), checkpoint_dir)
     versions = table.read()

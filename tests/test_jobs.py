@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from slaspark.functions.business_days import BusinessCalendar
 from slaspark.plans.approx import heavy_hitters
 from slaspark.plans.deadlines import add_due_dates
-from slaspark.plans.history import merge_history, state_as_of, state_transitions, version_history
+from slaspark.plans.history import distinct_versions, state_as_of, state_transitions, version_history, with_validity
 from slaspark.plans.snapshots import diff_rows
+from slaspark.streaming.tickets import version_table
 from slaspark.schemas import TICKET_EXPORT
 
 UTC = dt.timezone.utc
@@ -82,7 +83,7 @@ def test_version_history_matches_brute_force(spark):
     assert current == {r[0] for r in rows} and history.where("is_current").count() == len(current)
 
 
-def test_merge_history_ignores_batch_order_and_replays(spark):
+def test_merged_history_ignores_batch_order_and_replays(spark, scratch_dir):
     rows = _export_rows(seed=9)
     rnd = random.Random(2)
     batches = [[], [], []]
@@ -90,10 +91,10 @@ def test_merge_history_ignores_batch_order_and_replays(spark):
         batches[rnd.randrange(3)].append(r)
     expected = _versions_brute(rows)
     for order in ([0, 1, 2], [2, 0, 1], [1, 1, 2, 0, 2]):
-        history = None
-        for b in order:
-            history = merge_history(history, spark.createDataFrame(batches[b], TICKET_EXPORT))
-        assert _history_map(history) == expected
+        table = version_table(spark, f"{scratch_dir}/{len(order)}-{order[0]}")
+        for i, b in enumerate(order):
+            table.append(distinct_versions(spark.createDataFrame(batches[b], TICKET_EXPORT)), i)
+        assert _history_map(with_validity(table.read())) == expected
 
 
 def test_state_as_of_and_transitions(spark):

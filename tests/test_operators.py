@@ -150,15 +150,3 @@ def test_category_shares_match_brute_force(spark):
             assert long[(g, lvl)] == (totals[g], m, round(m / totals[g], 3))
     wide = {r["g"]: r for r in category_shares_wide(counts, "g", "c", {level: f"u_{level}" for level in levels}).collect()}
     assert wide["r2"]["u_B"] == round(2 / 3, 3) and wide["r2"]["u_A"] == 0.0
-
-
-def test_split_by_keys_partitions_rows_with_null_safe_keys(spark):
-    from slaspark.operators.joins import split_by_keys
-
-    rows = [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e"), (3, "e")]
-    df = spark.createDataFrame(rows, "k long, v string")
-    keys = spark.createDataFrame([(1,), (None,), (9,), (1,)], "k long")
-    outside, inside = split_by_keys(df, keys, "k")
-    wanted = {1, None}
-    assert sorted((tuple(r) for r in inside.collect()), key=str) == sorted((r for r in rows if r[0] in wanted), key=str)
-    assert sorted((tuple(r) for r in outside.collect()), key=str) == sorted((r for r in rows if r[0] not in wanted), key=str)
