@@ -20,10 +20,15 @@ PACKAGE_DIR = "slaspark"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for work tables: ``spark.checkpoint.dir``, else the warehouse."""
+    """The shared folder for work tables: ``spark.checkpoint.dir``, else the warehouse.
+
+    On a cluster a warehouse on a local disk is refused: each machine would keep its own part.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{root} may not be shared between machines: set spark.checkpoint.dir to a folder that is")
     return root.rstrip("/")
 
 
