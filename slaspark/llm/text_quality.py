@@ -4,7 +4,8 @@ Ordinary prose of a language has a typical mixture of letters, spaces, marks and
 and its commonest words make up a typical share.  Both histograms are learned for each
 language from the whole corpus.  A text is kept if it lies near those of some language,
 by Jensen-Shannon distance.  Short texts have rough histograms, so guards on the length
-leave them out of the comparison.
+leave them out of the comparison.  So are texts of languages with too few texts to learn
+from: prose of a rare language may lie far from that of all others.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +28,8 @@ MIN_WORDS, MIN_WORDS_FOR_COMMON = 50, 200
 MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.42
 #: Common words of a language, and the share of its words above which counts are gathered.
 COMMON_WORDS, COUNTED_SHARE = 50, 1 / 5000
-#: Languages with a smaller share of the corpus are no reference; at most 1 / share are.
-LANGUAGE_SHARE = 0.005
+#: Texts that make a stable reference; from fewer, more than about 2 % of good texts lie too far off.
+MIN_TEXTS = 50
 
 #: Character classes of UTF-8 bytes; -1 continues a character.
 CLASSES = ("space", "lower", "upper", "digit", "mark", "symbol", "other")
@@ -86,8 +88,8 @@ def distance(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(rows.sum(axis=1) > 0, np.sqrt(np.clip((part(p) + part(q)) / 2, 0, 1)), 1.0)
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each language: the mean character histogram, and hashes and shares of its common words.
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each language with ``MIN_TEXTS`` texts: the mean character histogram, and hashes and shares of its common words.
 
     Words below ``COUNTED_SHARE`` of a batch are not sent on, so a word's count is short
     by at most that share.
@@ -115,15 +117,14 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     sums = stored(sums, "text-quality")
     ranked = sums.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "key")))
     rows = ranked.where(~F.col("is_word") | (F.col("rank") <= COMMON_WORDS))
-    texts = sums.where(~F.col("is_word") & (F.col("key") == len(CLASSES))).select("lang", F.col("n").alias("texts"))
-    total = texts.agg(F.sum("texts")).first()[0] or 0
-    rows = rows.join(F.broadcast(texts.where(F.col("texts") >= LANGUAGE_SHARE * total).where("texts > 0")), "lang").collect()
-    out = []
+    known = sums.where(~F.col("is_word") & (F.col("key") == len(CLASSES)) & (F.col("n") >= MIN_TEXTS)).select("lang")
+    rows = rows.join(F.broadcast(known), "lang").collect()
+    out = {}
     for name in sorted({row["lang"] for row in rows}):
         kinds = {row["key"]: row["n"] for row in rows if row["lang"] == name and not row["is_word"]}
         words = sorted((row["key"] % (1 << 64), row["n"]) for row in rows if row["lang"] == name and row["is_word"])
         shares = np.array([n for _, n in words]) / max(1, kinds[len(CLASSES) + 1])
-        out.append((np.array([kinds[i] for i in range(len(CLASSES))]), np.array([k for k, _ in words], np.uint64), np.append(shares, max(0, 1 - shares.sum()))))
+        out[name] = (np.array([kinds[i] for i in range(len(CLASSES))]), np.array([k for k, _ in words], np.uint64), np.append(shares, max(0, 1 - shares.sum())))
     return out
 
 
@@ -134,7 +135,8 @@ def judge_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lan
     ``n_repeat_words``, ``base_failed``, ``kept``, ``character_distance`` and
     ``word_distance`` (from the nearest language).  A text fails the base rules with under
     50 words, or if over half of its words lie in repeated runs of three.  Null and empty
-    texts have no words and fail.  With no language known, the base rules decide alone.
+    texts have no words and fail.  The base rules decide alone on texts without a language,
+    or of one with too few texts for a reference.
     Rows are judged one by one; other columns are ignored.
     """
     references = language_references(docs, text, lang)
@@ -151,7 +153,7 @@ def judge_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lan
                 chars = _sums(~WHITE_SPACE[words.data] & (_CLASS[words.data] >= 0), words.offsets)
                 repeats = repeated_words(words)
                 near, by_class, by_word = np.full(len(n), np.inf), np.zeros(len(n)), np.zeros(len(n))
-                for reference, keys, shares in references:
+                for reference, keys, shares in references.values():
                     at = np.searchsorted(keys, hashes)
                     at[at == len(keys)] = 0
                     at = np.where(keys[at] == hashes, at, len(keys)) if len(keys) else at
@@ -161,11 +163,12 @@ def judge_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lan
                     by_class, by_word = np.where(worst < near, a, by_class), np.where(worst < near, b, by_word)
                     near = np.minimum(near, worst)
                 failed = (n < 50) | (100 * repeats > 50 * n)
-                kept = ~failed & ((near <= 1) | (n < MIN_WORDS) | (not references))
+                known = pc.is_in(part.column("lang"), pa.array(list(references), pa.string())).to_numpy(zero_copy_only=False)
+                kept = ~failed & ((near <= 1) | (n < MIN_WORDS) | ~known)
                 values = (n, chars, _sums(_SYMBOL[words.data], words.offsets), repeated_lines(words), repeats, failed, kept, by_class, by_word)
                 yield pa.RecordBatch.from_arrays([part.column(doc_id), *map(pa.array, values)], names=schema.names)
 
-    return docs.select(F.col(doc_id), F.col(text).alias("text")).mapInArrow(judge, schema)
+    return docs.select(F.col(doc_id), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).mapInArrow(judge, schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

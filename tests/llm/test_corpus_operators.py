@@ -137,6 +137,18 @@ def test_quality_keeps_prose_and_drops_symbols(spark):
     assert got == {i: i != 99 for i in got}
 
 
+def test_quality_keeps_clean_texts_of_rare_languages(spark):
+    """Made-up prose: much English, some Russian with a reference of its own, and one Greek text without."""
+    rng = random.Random(2)
+    prose = lambda words: " ".join(rng.choice(words.split()) + rng.choice(["", "", ",", "."]) for _ in range(80))
+    russian = lambda: prose("река камень свет под мостом шла и на")
+    rows = [(i, prose("the of and river stone light a walked under"), "en") for i in range(11_000)]
+    rows += [(20_000 + i, russian(), "ru") for i in range(52)] + [(30_000, prose("ποταμός πέτρα φως κάτω και το"), "el"), (30_001, russian(), None)]
+    rows += [(40_000, " ".join(f"{w}{'#$%&' * 3}" for w in russian().split()), "ru")]
+    got = text_quality.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [r["doc_id"] for r in got.where("not kept").collect()] == [40_000]
+
+
 def test_distance_is_zero_for_equal_and_one_for_disjoint_histograms():
     assert text_quality.distance(np.array([[2, 2, 0], [0, 0, 5], [0, 0, 0]]), np.array([1.0, 1.0, 0.0])).tolist() == [0, 1, 1]
 
