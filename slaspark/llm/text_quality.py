@@ -26,8 +26,8 @@ SYMBOLS = "#*$%&|<>"
 #: Words that a text needs for a verdict on its characters, and on its common words.
 MIN_WORDS, MIN_WORDS_FOR_COMMON = 50, 200
 MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.42
-#: Common words of a language, and the share of its words above which counts are gathered.
-COMMON_WORDS, COUNTED_SHARE = 50, 1 / 5000
+#: Common words of a language.
+COMMON_WORDS = 50
 #: Texts that make a stable reference; from fewer, more than about 2 % of good texts lie too far off.
 MIN_TEXTS = 50
 
@@ -91,8 +91,7 @@ def distance(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each language with ``MIN_TEXTS`` texts: the mean character histogram, and hashes and shares of its common words.
 
-    Words below ``COUNTED_SHARE`` of a batch are not sent on, so a word's count is short
-    by at most that share.
+    All words are counted, so the references do not depend on how the rows are partitioned.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,18 +105,17 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
                 for i, name in enumerate(names.dictionary.to_pylist()):
                     mine = (own == i) & (found.counts >= MIN_WORDS)
                     keys, n = np.unique(hashes[mine[doc]], return_counts=True)
-                    common = n >= max(2, COUNTED_SHARE * n.sum())
-                    key = np.concatenate([np.arange(len(CLASSES) + 2), keys[common].view(np.int64)])
-                    value = np.concatenate([shares[mine].sum(axis=0), [mine.sum(), n.sum()], n[common]]).astype(np.float64)
+                    key = np.concatenate([np.arange(len(CLASSES) + 2), keys.view(np.int64)])
+                    value = np.concatenate([shares[mine].sum(axis=0), [mine.sum(), n.sum()], n]).astype(np.float64)
                     is_word = np.arange(len(key)) >= len(CLASSES) + 2
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(key), pa.string()), pa.array(is_word), pa.array(key), pa.array(value)], names=["lang", "is_word", "key", "n"])
 
     source = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     sums = source.mapInArrow(count, "lang string, is_word boolean, key long, n double").groupBy("lang", "is_word", "key").agg(F.sum("n").alias("n"))
-    sums = stored(sums, "text-quality")
     ranked = sums.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "key")))
-    rows = ranked.where(~F.col("is_word") | (F.col("rank") <= COMMON_WORDS))
-    known = sums.where(~F.col("is_word") & (F.col("key") == len(CLASSES)) & (F.col("n") >= MIN_TEXTS)).select("lang")
+    # The few rows that are no words all rank as high; a plain limit lets every task rank its own rows first.
+    rows = stored(ranked.where(F.col("rank") <= COMMON_WORDS), "text-quality")
+    known = rows.where(~F.col("is_word") & (F.col("key") == len(CLASSES)) & (F.col("n") >= MIN_TEXTS)).select("lang")
     rows = rows.join(F.broadcast(known), "lang").collect()
     out = {}
     for name in sorted({row["lang"] for row in rows}):

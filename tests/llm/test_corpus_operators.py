@@ -149,6 +149,16 @@ def test_quality_keeps_clean_texts_of_rare_languages(spark):
     assert [r["doc_id"] for r in got.where("not kept").collect()] == [40_000]
 
 
+def test_language_references_do_not_depend_on_partitions(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(60)) for _ in range(64)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    (_, keys, shares), (_, same_keys, same_shares) = (text_quality.language_references(docs.repartition(n))["en"] for n in (1, 64))
+    common = Counter(w for t in texts for w in t.split()).most_common(text_quality.COMMON_WORDS)
+    assert keys.tolist() == same_keys.tolist() and shares.tolist() == same_shares.tolist()
+    assert sorted(shares[:-1]) == pytest.approx(sorted(n / (60 * 64) for _, n in common))
+
+
 def test_distance_is_zero_for_equal_and_one_for_disjoint_histograms():
     assert text_quality.distance(np.array([[2, 2, 0], [0, 0, 5], [0, 0, 0]]), np.array([1.0, 1.0, 0.0])).tolist() == [0, 1, 1]
 
