@@ -41,16 +41,18 @@ SITE_RULES = (
 #: Pages that hold no prose of their own: accounts, shops' carts, searches, calendars, feeds, trackers, gambling.
 PATTERN_RULES = (
     PatternRule("block", r"(?i)/wp-(login|admin)\b", ("wp",)),
-    PatternRule("block", r"(?i)/(user|account)s?/(login|signup|register)\b", ("login",)),
+    PatternRule("block", r"(?i)/(user|account)s?/login\b", ("login",)),
+    PatternRule("block", r"(?i)/(user|account)s?/signup\b", ("signup",)),
     PatternRule("block", r"(?i)/(user|account)s?/register\b", ("register",)),
     PatternRule("block", r"(?i)/cart/(add|checkout)\b", ("cart",)),
     PatternRule("block", r"(?i)/search/?\?(.*&)?(q|query|s)=", ("search",)),
     PatternRule("block", r"(?i)/calendar/\d{4}/\d{1,2}\b", ("calendar",)),
     PatternRule("block", r"(?i)/feed/(rss|atom)?/?$", ("feed",)),
-    PatternRule("block", r"(?i)[?&]utm_source=.*[?&]?replytocom=\d+", ("utm", "replytocom")),
-    PatternRule("block", r"(?i)://([^/]*[.-])?(casino|poker)[.-]", ("casino",)),
+    PatternRule("block", r"(?i)[?&]utm_source=.*[?&]?replytocom=\d+", ("utm", "source")),
+    PatternRule("block", r"(?i)://([^/]*[.-])?casino[.-]", ("casino",)),
     PatternRule("block", r"(?i)://([^/]*[.-])?poker[.-]", ("poker",)),
-    PatternRule("block", r"(?i)://(ads?|track(er|ing)?)\.[^/]+/(click|pixel)\b", ("click",)),
+    PatternRule("block", r"(?i)://(ads?|track(er|ing)?)\.[^/]+/click\b", ("click",)),
+    PatternRule("block", r"(?i)://(ads?|track(er|ing)?)\.[^/]+/pixel\b", ("pixel",)),
 )
 
 

@@ -253,6 +253,18 @@ def test_url_verdicts(spark):
     assert as_set(url_rules.judge_urls(pages), "url", "host", "path", "rule", "verdict") == Counter(cases)
 
 
+def test_url_patterns_are_found_by_their_words(spark):
+    """Every way to match a pattern, in made-up addresses, against running all patterns on all of them."""
+    paths = ["wp-login.php", "wp-admin/", "user/login", "accounts/signup", "users/register?x", "account/Signup", "cart/add", "cart/checkout", "search?q=a", "search/?a=b&s=c", "calendar/2024/5", "feed/", "feed/rss", "feed/atom/"]
+    paths += ["?utm_source=a&replytocom=5", "?utm_source=areplytocom=5", "user/loginx", "pixel", "signup", "feeds", "click"]
+    hosts = ["a.org", "casino.org", "my-poker.org", "ad.a.org", "ads.a.org", "tracker.site", "TRACK.site", "casinos.org"]
+    urls = [f"http://{host}/{path}" for host in hosts for path in paths]
+    found = url_rules.matched_patterns(spark.createDataFrame([(u,) for u in urls], "url string"), "url", url_rules.PATTERN_RULES)
+    assert {r["url"] for r in found.collect()} == {u for u in urls if any(re.search(rule.pattern, u) for rule in url_rules.PATTERN_RULES)}
+    for rule in url_rules.PATTERN_RULES:  # the words that a rule is filed under are in all its matches
+        assert all(set(rule.words) <= set(re.split("[^a-z0-9]+", u.lower())) for u in urls if re.search(rule.pattern, u))
+
+
 def test_empty_tables(spark, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
