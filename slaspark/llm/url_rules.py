@@ -38,7 +38,23 @@ SITE_RULES = (
     SiteRule("block", "example.com", "/de/"),
     SiteRule("allow", "org", "/fr/"),
 )
-#: Pages that hold no prose of their own: accounts, shops' carts, searches, calendars, feeds, trackers, gambling.
+#: Words that mark a host for betting, pharmacy, adult, spam or advertising pages.
+HOST_WORDS = (
+    *("bet", "bets", "betting", "bingo", "blackjack", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots", "sportsbook"),
+    *("cialis", "pharmacy", "pharmacies", "pill", "pills", "viagra"),
+    *("adult", "adults", "escort", "escorts", "hentai", "nude", "nudes", "porn", "porno", "sex", "sexy", "webcams", "xxx"),
+    *("spam", "spammer", "spammers"),
+    *("ads", "adserver", "adservers", "adserving", "adtrack", "banners", "popads", "popunder"),
+)
+
+
+def host_rule(word: str) -> PatternRule:
+    """Blocks hosts with the word between dots or hyphens, but for schools and offices, ``anti-spam``, ``adult-education`` and the like."""
+    spared = r"(?!-(education|learning|literacy|care)\b)(?![^/?#]*\.(edu|gov|ac)\b)"
+    return PatternRule("block", rf"(?i)^[^/?#]*://([^/?#]*[.-])?(?<!anti-){word}{spared}(?=[.:/?#-]|$)", (word,))
+
+
+#: Pages that hold no prose of their own: accounts, shops' carts, searches, calendars, feeds, trackers, and all of some hosts.
 PATTERN_RULES = (
     PatternRule("block", r"(?i)/wp-(login|admin)\b", ("wp",)),
     PatternRule("block", r"(?i)/(user|account)s?/login\b", ("login",)),
@@ -49,10 +65,9 @@ PATTERN_RULES = (
     PatternRule("block", r"(?i)/calendar/\d{4}/\d{1,2}\b", ("calendar",)),
     PatternRule("block", r"(?i)/feed/(rss|atom)?/?$", ("feed",)),
     PatternRule("block", r"(?i)[?&]utm_source=.*[?&]?replytocom=\d+", ("utm", "source")),
-    PatternRule("block", r"(?i)://([^/]*[.-])?casino[.-]", ("casino",)),
-    PatternRule("block", r"(?i)://([^/]*[.-])?poker[.-]", ("poker",)),
     PatternRule("block", r"(?i)://(ads?|track(er|ing)?)\.[^/]+/click\b", ("click",)),
     PatternRule("block", r"(?i)://(ads?|track(er|ing)?)\.[^/]+/pixel\b", ("pixel",)),
+    *map(host_rule, HOST_WORDS),
 )
 
 

@@ -258,6 +258,7 @@ def test_url_patterns_are_found_by_their_words(spark):
     paths = ["wp-login.php", "wp-admin/", "user/login", "accounts/signup", "users/register?x", "account/Signup", "cart/add", "cart/checkout", "search?q=a", "search/?a=b&s=c", "calendar/2024/5", "feed/", "feed/rss", "feed/atom/"]
     paths += ["?utm_source=a&replytocom=5", "?utm_source=areplytocom=5", "user/loginx", "pixel", "signup", "feeds", "click"]
     hosts = ["a.org", "casino.org", "my-poker.org", "ad.a.org", "ads.a.org", "tracker.site", "TRACK.site", "casinos.org"]
+    hosts += [f"www.{word}-a.org" for word in url_rules.HOST_WORDS]
     urls = [f"http://{host}/{path}" for host in hosts for path in paths]
     found = url_rules.matched_patterns(spark.createDataFrame([(u,) for u in urls], "url string"), "url", url_rules.PATTERN_RULES)
     assert {r["url"] for r in found.collect()} == {u for u in urls if any(re.search(rule.pattern, u) for rule in url_rules.PATTERN_RULES)}
@@ -265,6 +266,14 @@ def test_url_patterns_are_found_by_their_words(spark):
         assert all(set(rule.words) <= set(re.split("[^a-z0-9]+", u.lower())) for u in urls if re.search(rule.pattern, u))
 
 
+def test_url_hosts_are_judged_by_their_words(spark):
+    """Made-up hosts."""
+    blocked = ["best-bets.org", "www.poker.org:80", "online-pharmacy.org", "Pills.shop.org", "adult-chat.org", "a.xxx", "spam-nest.org", "x.ads.org", "casino"]
+    allowed = ["alphabet.org", "essex.org", "anti-spam.org", "adult-education.org", "pharmacy.college.edu", "roads.org", "a.org/casino.html", "a.org?from=my-casino.org"]
+    pages = spark.createDataFrame([(f"http://{h}",) for h in blocked + allowed], "url string")
+    assert {r["url"][7:] for r in url_rules.judge_urls(pages).where("verdict = 'block'").collect()} == set(blocked)
+
+
 def test_empty_tables(spark, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
