@@ -1,11 +1,12 @@
 """Packing of documents into fixed windows that hold a set mixture of sources.
 
-Every source is a queue of tokens.  Each window takes from every queue its quantum,
-the target share of the window; what rounding leaves of a quantum is carried to the
-next window, as in deficit round-robin.  When a queue runs dry, the others share its
-part.  The tokens a queue has served before any window follow from the targets
-alone, so each document's place is known without replaying the windows before it,
-and partitions are packed on their own.
+Every source is a queue of tokens, and each token falls due at a time that follows from
+its place in the queue and the source's target share.  Windows take the tokens as they
+fall due.  So every source keeps its share, however many there are; what is less than a
+token of a window is carried to later ones, as in deficit round-robin.  When a queue runs
+dry, the others share its part.  The tokens served before any window follow from the
+targets alone, so each document's place is known without replaying the windows before
+it, and partitions are packed on their own.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import re
 import string
 import struct
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -31,84 +31,73 @@ from slaspark.sources.storage import new_run_dir
 
 WINDOW = 2048
 END_ID = 1
-#: Sources beyond the largest ones share the last queue; keeps every quantum at one token or more.
-MAX_QUEUES = 32
-#: Target shares are multiples of one part in this many.
-PARTS = 1 << 16
+#: A source with less than one token a window is served in runs of a window's size over this, not in single tokens.
+RUNS = 32
+#: Windows that are worked out at once, and how many numbers about them a task remembers.
+BLOCK_WINDOWS, MEMORY_NUMBERS = 32, 8_000_000
 #: Words whose ids a worker remembers, in about 200 MB.
 MEMORY_WORDS = 1_000_000
 
 
-@dataclass
-class Phase:
-    """Consecutive windows that take the same quanta from the same queues."""
+class Mixture:
+    """The order in which the tokens of all queues are served."""
 
-    first: int  #: its first window
-    windows: int
-    base: np.ndarray  #: tokens each queue has served before
-    quanta: np.ndarray  #: tokens of each queue per window, times ``parts``
-    parts: int
-    size: int  #: tokens per window
+    def __init__(self, totals: np.ndarray, targets: np.ndarray, window: int = WINDOW):
+        self.totals, self.window = totals.astype(np.int64), window
+        shares = np.maximum(targets, 1e-12)
+        shares = shares / shares.sum()
+        self.run = np.where(shares * window >= 1, 1, max(1, window // RUNS))
+        self.rate = shares / self.run
+        # Queues start at different times, spread evenly, or small ones would all be served at once.
+        self.lead = np.arange(1, len(shares) + 1) * (5**0.5 - 1) / 2 % 1
+        self.end = float(((self.totals / self.run + 2) / self.rate).max(initial=1))
+        self.blocks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def due(self, times: np.ndarray) -> np.ndarray:
+        """For each time the tokens of each queue that are due by then."""
+        return np.minimum(self.totals, self.run * np.floor(times[:, None] * self.rate + self.lead)).astype(np.int64)
 
     def served(self, k: np.ndarray) -> np.ndarray:
-        """Tokens taken from each queue by the phase's first k windows; the largest queue evens out the rounding."""
-        out = -(-k[:, None] * self.quanta // self.parts)
-        largest = int(np.argmax(self.quanta))
-        out[:, largest] = 0
-        out[:, largest] = k * self.size - out.sum(axis=1)
-        return out
-
-
-def plan_phases(totals: np.ndarray, targets: np.ndarray, window: int = WINDOW) -> list[Phase]:
-    """Phases that serve all tokens: there are at most about two for each queue."""
-    left, served = totals.astype(np.int64).copy(), np.zeros(len(totals), dtype=np.int64)
-    phases: list[Phase] = []
-    at = 0
-    while left.sum():
-        weights = np.where(left > 0, np.maximum(targets, 1e-12), 0)
-        shares = np.where(left > 0, np.maximum(1, np.floor(weights / weights.sum() * PARTS)), 0).astype(np.int64)
-        shares[np.argmax(shares)] += PARTS - shares.sum()
-        live = left > 0
-        windows = min(int(n) * PARTS // (int(q) * window) for n, q in zip(left[live], shares[live]))
-        if windows:
-            phase = Phase(at, windows, served.copy(), shares * window, PARTS, window)
-        else:  # a queue has less than its quantum left: it gives that, the others fill the window
-            take, room = np.zeros_like(left), min(window, int(left.sum()))
-            while room:
-                live = left > take
-                more = np.minimum(left - take, np.where(live, np.maximum(1, room * shares // max(1, shares[live].sum())), 0))
-                more = np.minimum(more, np.maximum(0, room - (np.cumsum(more) - more)))
-                take, room = take + more, room - int(more.sum())
-            windows, phase = 1, Phase(at, 1, served.copy(), take, 1, int(take.sum()))
-        taken = phase.served(np.array([windows]))[0]
-        phases.append(phase)
-        left, served, at = left - taken, served + taken, at + windows
-    return phases
-
-
-def place(phases: list[Phase], queue: int, start: int, length: int) -> Iterator[tuple[int, int, int]]:
-    """Where ``length`` tokens from position ``start`` of a queue go: (window, offset in it, tokens)."""
-    bases = [int(p.base[queue]) for p in phases]
-    at = int(np.searchsorted(bases, start, side="right")) - 1
-    end = start + length
-    while start < end:
-        phase = phases[at]
-        quantum = int(phase.quanta[queue])
-        stop = min(end, bases[at + 1] if at + 1 < len(phases) else end)
-        if quantum and start < stop:
-            slack = 2 + len(phase.quanta) * phase.parts // quantum
-            low = max(0, (start - bases[at]) * phase.parts // quantum - slack)
-            high = min(phase.windows, (stop - bases[at]) * phase.parts // quantum + slack + 1)
-            served = phase.served(np.arange(low, high + 1))
-            mine = served[:, queue] + bases[at]
-            ahead = np.diff(served[:, :queue], axis=0).sum(axis=1)
+        """For each k the tokens of each queue in the first k windows."""
+        wanted = np.minimum(k * self.window, self.totals.sum())
+        # Positive floats are ordered as their bits are, so halving ends at two neighbouring times.
+        low, high = np.zeros(len(k), np.int64), np.full(len(k), self.end).view(np.int64)
+        while (high - low > 1).any():
+            middle = low + (high - low) // 2
+            enough = self.due(middle.view(np.float64)).sum(axis=1) >= wanted
+            low, high = np.where(enough, low, middle), np.where(enough, middle, high)
+        before = self.due(low.view(np.float64))
+        tied = self.due(high.view(np.float64)) - before
+        room = (wanted - before.sum(axis=1))[:, None] - (np.cumsum(tied, axis=1) - tied)
+        return before + np.clip(room, 0, tied)
+
+    def block(self, at: int) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens served before each window of a block and after it, and where each queue begins in each window."""
+        if at not in self.blocks:
+            if len(self.blocks) * BLOCK_WINDOWS * len(self.totals) > MEMORY_NUMBERS:
+                self.blocks.clear()
+            served = self.served(at * BLOCK_WINDOWS + np.arange(BLOCK_WINDOWS + 1))
+            quanta = np.diff(served, axis=0)
+            self.blocks[at] = served, np.cumsum(quanta, axis=1) - quanta
+        return self.blocks[at]
+
+    def place(self, queue: int, start: int, length: int) -> Iterator[tuple[int, int, int]]:
+        """Where ``length`` tokens from position ``start`` of a queue go: (window, offset in it, tokens)."""
+        end = start + length
+        while start < end:
+            # All that is due just before the token comes ahead of it.
+            time = (start // self.run[queue] + 1 - self.lead[queue]) / self.rate[queue] * (1 - 1e-12)
+            at = int(self.due(np.array([time])).sum()) // self.window // BLOCK_WINDOWS
+            while self.block(at)[0][-1, queue] <= start:
+                at += 1
+            served, begins = self.block(at)
+            mine = served[:, queue]
             k = int(np.searchsorted(mine, start, side="right")) - 1
-            while start < stop:
-                n = min(stop, int(mine[k + 1])) - start
+            while start < end and k < BLOCK_WINDOWS:
+                n = min(end, int(mine[k + 1])) - start
                 if n:
-                    yield phase.first + low + k, int(ahead[k]) + start - int(mine[k]), n
+                    yield at * BLOCK_WINDOWS + k, int(begins[k, queue]) + start - int(mine[k]), n
                 start, k = start + n, k + 1
-        at += 1
 
 
 class WordTokenizer(dict):
@@ -190,21 +179,19 @@ def pack_documents(
     tokens = spark.read.schema(stored).parquet(path)
 
     sizes = tokens.groupBy("source", "chunk").agg(F.sum("n").alias("n"))
-    largest = sizes.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_QUEUES - 1).collect()
-    names = [row["source"] for row in largest]
-    queue = F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(i)) for i, name in enumerate(names)], F.lit(len(names)))
-    rest = (sizes.agg(F.sum("n")).first()[0] or 0) - sum(row["n"] for row in largest)
-    totals = np.array([*(row["n"] for row in largest), rest], dtype=np.int64)
+    sources = sizes.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").collect()
+    names, totals = [row["source"] for row in sources], np.array([row["n"] for row in sources], dtype=np.int64)
     shares = totals / max(1, totals.sum())
     wanted = {i: targets[name] for i, name in enumerate(names) if name in (targets or {})}
     others = [i for i in range(len(shares)) if i not in wanted]
     shares[others] *= max(0, 1 - sum(wanted.values())) / max(1e-12, shares[others].sum())
     shares[list(wanted)] = list(wanted.values())
-    phases = plan_phases(totals, shares, window)
+    mixture = Mixture(totals, shares, window)
 
-    ahead = Window.partitionBy("queue").orderBy("chunk", "source").rowsBetween(Window.unboundedPreceding, -1)
-    begins = sizes.withColumn("queue", queue).withColumn("begin", F.coalesce(F.sum("n").over(ahead), F.lit(0)))
-    begins = checked_broadcast(begins.select(F.col("source").alias("s"), F.col("chunk").alias("c"), "queue", "begin"))
+    ahead = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    queues = F.broadcast(spark.createDataFrame([(name, i) for i, name in enumerate(names)], "s string, queue int"))
+    begins = sizes.withColumn("begin", F.coalesce(F.sum("n").over(ahead), F.lit(0))).join(queues, F.col("source").eqNullSafe(F.col("s")))
+    begins = checked_broadcast(begins.select("s", F.col("chunk").alias("c"), "queue", "begin"))
     placed = tokens.join(begins, F.col("source").eqNullSafe(F.col("s")) & (F.col("chunk") == F.col("c")))
     pieces = T.StructType([id_field, *T.StructType.fromDDL("source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")])
 
@@ -214,7 +201,7 @@ def pack_documents(
             row, out = [], []
             for i, (number, begin, n, ids) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("queue", "begin", "n", "ids")))):
                 start = 0
-                for sequence, offset, length in place(phases, number, begin, n):
+                for sequence, offset, length in mixture.place(number, begin, n):
                     row.append(i)
                     out.append((start, length, ids[4 * start : 4 * (start + length)], n, sequence, offset))
                     start += length

@@ -242,6 +242,32 @@ def test_packing_holds_every_token_once(docs, rows):
     assert abs(sum(p["length"] for p in windows[0] if p["source"] == "s1") - 128) <= 2
 
 
+def test_packing_gives_every_source_its_share(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, "a b c d e f g h i " * 20, f"s{i % 50}") for i in range(500)] + [(500 + i, "a b c " * 100, "small") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    windows = defaultdict(Counter)
+    for p in packing.pack_documents(docs, path, targets={"small": 0.1}, window=500).collect():
+        windows[p["sequence_id"]][p["source"]] += p["length"]
+    for i in range(10):
+        assert abs(windows[i]["small"] - 50) <= 2 and all(abs(windows[i][f"s{j}"] - 9) <= 2 for j in range(50))
+
+
+def test_packing_carries_small_quanta_to_later_windows():
+    totals = np.array([50_000, *[30] * 1000, 7])
+    mixture = packing.Mixture(totals, totals / totals.sum(), window=200)
+    served = mixture.served(np.arange(402))
+    assert (np.diff(served, axis=0) >= 0).all() and served[-1].tolist() == totals.tolist()
+    assert served.sum(axis=1).tolist() == [min(200 * k, totals.sum()) for k in range(402)]
+    assert np.abs(np.diff(served[:-3, 0]) - 200 * 50_000 / totals.sum()).max() <= 20  # the many small ones take turns
+    taken = sorted((window, offset, n) for queue, total in enumerate(totals) for start in range(0, int(total), 1000) for window, offset, n in mixture.place(queue, start, min(1000, int(total) - start)))
+    at = 0
+    for window, offset, n in taken:  # no gap and no overlap
+        assert 200 * window + offset == at and offset + n <= 200
+        at += n
+    assert at == totals.sum()
+
+
 def test_url_verdicts(spark):
     cases = [
         ("https://a.example.net/en/x?q", "a.example.net", "/en/x", "example.net/en/", "allow"), ("http://NET/", "net", "/", "net/", "block"),
