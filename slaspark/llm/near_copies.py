@@ -10,7 +10,8 @@
    for one task is cut into blocks, and every pair of blocks is a task.
 
 Candidates come from banding, which misses a pair at the threshold with a probability
-of (1 - 0.85**6)**24, about 1 in 85,000, unless other documents connect it.
+of at most 1 in 85,000, unless other documents connect it.  The lower the similarity
+asked for, the fewer samples make a band.
 """
 
 from __future__ import annotations
@@ -27,12 +28,26 @@ from slaspark.llm.words import Words, find_words, mix, rolling_hashes, slices
 from slaspark.operators.components import connected_components
 from slaspark.sources.storage import stored
 
-BANDS, ROWS = 24, 6
-SAMPLES = BANDS * ROWS
+#: The chance that a pair at the threshold shares no band.
+MISSED = 1 / 85_000
+#: Samples in a band at most, and samples of a text unless bands of one sample need more.
+MAX_ROWS, MAX_SAMPLES = 6, 150
 SKETCH_BITS = 512
 #: Shingles of a cluster, or of a pair of blocks, that one task compares.
 TASK_SHINGLES = 1_000_000
-_FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def choose_bands(similarity: float) -> tuple[int, int]:
+    """How many bands of how many samples find pairs of this similarity but for ``MISSED`` of them."""
+    for rows in range(MAX_ROWS, 0, -1):
+        bands = int(np.ceil(np.log(MISSED) / np.log1p(-np.clip(similarity, 0.01, 0.999) ** rows)))
+        if bands * rows <= MAX_SAMPLES:
+            break
+    return bands, rows
+
+
+def sample_factors(samples: int) -> np.ndarray:
+    return mix(np.arange(1, samples + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -45,21 +60,22 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles[cuts[i] : cuts[i + 1]]) if n >= size else whole[i : i + 1][: int(n)]
 
 
-def minhash_samples(shingles: np.ndarray) -> np.ndarray:
-    least = np.full(SAMPLES, np.iinfo(np.uint64).max, dtype=np.uint64)
+def minhash_samples(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 512):
-        np.minimum(least, (shingles[at : at + 512, None] * _FACTORS).min(axis=0), out=least)
+        np.minimum(least, (shingles[at : at + 512, None] * factors).min(axis=0), out=least)
     return least
 
 
-def odd_sketch(samples: np.ndarray) -> bytes:
-    bits = mix(samples + _FACTORS) >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
+def odd_sketch(samples: np.ndarray, factors: np.ndarray) -> bytes:
+    bits = mix(samples + factors) >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
     return np.packbits(np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
 
 
 def sketch_limit(similarity: float) -> int:
     """Differing bits that sketches of sets at least this similar exceed less than once in 10**8."""
-    differing = SAMPLES * (1 - similarity) + 6 * np.sqrt(SAMPLES * similarity * (1 - similarity))
+    samples = int(np.prod(choose_bands(similarity)))
+    differing = samples * (1 - similarity) + 6 * np.sqrt(samples * similarity * (1 - similarity))
     expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differing))
     return int(expected + 2 * np.sqrt(expected)) + 1
 
@@ -111,6 +127,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     Rows with a null id are kept and linked with nothing; rows that share an id form one
     group.  Other columns are ignored.
     """
+    n_bands, rows = choose_bands(percent / 100)
+    factors = sample_factors(n_bands * rows)
     id_type = docs.schema[doc_id].dataType
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     signature = T.StructType([T.StructField("doc_id", id_type), *T.StructType.fromDDL("n_shingles long, same binary, bands array<long>, sketch binary")])
@@ -120,13 +138,13 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
             for part in slices(batch, size=1 << 21):
                 sizes, same, bands, sketches = [], [], [], []
                 for found in shingle_sets(find_words(part.column("text"), lower=True), shingle):
-                    samples = minhash_samples(found)
+                    samples = minhash_samples(found, factors)
                     sizes.append(len(found))
                     same.append(np.array([len(found), found.sum(dtype=np.uint64), mix(found).sum(dtype=np.uint64)], np.uint64).tobytes())
-                    bands.append(rolling_hashes(samples, np.arange(0, SAMPLES, ROWS), np.arange(ROWS, SAMPLES + 1, ROWS)))
-                    sketches.append(odd_sketch(samples))
-                keys = (np.concatenate(bands) + np.tile(np.arange(BANDS, dtype=np.uint64), len(sizes))).view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32()), pa.array(keys))
+                    bands.append(rolling_hashes(samples, np.arange(0, len(factors), rows), np.arange(rows, len(factors) + 1, rows)))
+                    sketches.append(odd_sketch(samples, factors))
+                keys = (np.concatenate(bands) + np.tile(np.arange(n_bands, dtype=np.uint64), len(sizes))).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * n_bands, pa.int32()), pa.array(keys))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), lists, pa.array(sketches, pa.binary())], names=signature.names)
 
     signed = stored(source.mapInArrow(sign, signature), "near-copies")

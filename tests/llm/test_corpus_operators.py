@@ -88,6 +88,23 @@ def test_near_copies_equal_brute_force(docs, rows):
     assert as_set(got, "doc_id", "n_shingles", "component_id", "kept") == Counter((r[0], len(x), group[r[0]], group[r[0]] == r[0]) for r, x in zip(rows, sets))
 
 
+def test_bands_miss_as_few_pairs_at_any_similarity():
+    for percent in (5, 30, 50, 70, 80, 85, 95, 100):
+        bands, rows = near_copies.choose_bands(percent / 100)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1 / 85_000
+    assert near_copies.choose_bands(0.85) == (24, 6)
+
+
+def test_near_copies_of_low_similarity_are_found(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(200):  # pairs that share 60 of 140 words
+        shared, own, other = ([f"{kind}{i}x{rng.random()}" for _ in range(n)] for kind, n in (("s", 60), ("a", 40), ("b", 40)))
+        rows += [(2 * i, " ".join(shared + own)), (2 * i + 1, " ".join(shared + other))]
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1, percent=40)
+    assert got.where("kept").count() == 200
+
+
 def test_a_cluster_cut_into_blocks_gives_the_same_groups(docs, monkeypatch):
     want = as_set(near_copies.near_copies(docs), "doc_id", "component_id")
     monkeypatch.setattr(near_copies, "TASK_SHINGLES", 150)
