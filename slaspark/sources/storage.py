@@ -15,6 +15,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PACKAGE_DIR = "slaspark"
 
@@ -45,14 +46,12 @@ def dataset_dir(spark: SparkSession, source: str, name: str) -> str:
     return f"{shared_root(spark)}/{PACKAGE_DIR}/{name}/{tag}"
 
 
-def input_identity(spark: SparkSession, df: DataFrame) -> str:
-    """Names, sizes and times of the files behind ``df``; changes when the input does."""
-    parts = []
-    for name in sorted(df.inputFiles()):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(name))
-        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+def input_identity(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files under ``path``; changes when the input does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    # The files' contents are not read, as the column is not selected.
+    each = F.xxhash64("path", "length", "modificationTime")
+    return "{}-{}".format(*files.agg(F.count(F.lit(1)), F.bit_xor(each)).first())
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -8,11 +8,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from slaspark.operators.components import bipartite_components
 from slaspark.operators.joins import dimension_join, frequent_keys, null_safe_anti_join
 from slaspark.operators.latest import latest_per_key
-from slaspark.operators.sampling import exact_sample, mark_exact_sample, sample_size
+from slaspark.operators.sampling import exact_sample, mark_samples, sample_size, with_places
 from slaspark.operators.shares import category_shares_long, category_shares_wide, pair_counts
 
 
@@ -93,11 +94,28 @@ def test_exact_sample_is_seeded(spark):
     assert a == b and len(a) == 600 and a != c
 
 
-def test_mark_exact_sample_keeps_every_row(spark):
-    df = spark.createDataFrame([(i, i % 3) for i in range(500)], "id long, g int")
-    marked = mark_exact_sample(df, 0.5, 1, ["id"], ["g"]).collect()
-    assert len(marked) == 500
-    assert Counter(r["g"] for r in marked if r["sampled"]) == {g: sample_size(0.5, n) for g, n in Counter(i % 3 for i in range(500)).items()}
+@pytest.mark.parametrize("strata", [[], ["g"]])
+def test_samples_of_one_ranking_are_exact_and_disjoint(spark, scratch_dir, strata):
+    # Copies of rows and equal keys with other values have to be told apart, too.
+    rows = [(i // 3, None if i % 5 == 0 else "big" if i % 4 else "small", i % 2) for i in range(700)] + [(1, "one", 1)]
+    df = spark.createDataFrame(rows, "id long, g string, v int")
+    fractions, found = [0.1, 0.0, 0.25, 1.0, 0.5], []
+    for part, parts in enumerate((1, 7)):
+        with_places(df.repartition(parts), 3, ["id"]).write.parquet(f"{scratch_dir}/{part}")
+        ranked = spark.read.parquet(f"{scratch_dir}/{part}")
+        marked = mark_samples(ranked, fractions, strata, among=F.col("id") > 20)
+        found.append(Counter((r["id"], r["g"], r["v"], r["sample"]) for r in marked.collect()))
+    assert found[0] == found[1]
+    assert Counter(rows) == sum((Counter({key[:3]: n}) for key, n in found[0].items()), Counter())
+    assert all(sample is None for i, _, _, sample in found[0] if i <= 20)
+    left = Counter(g if strata else "all" for i, g, _ in rows if i > 20)
+    for number, fraction in enumerate(fractions):
+        got = Counter()
+        for (_, g, _, sample), n in found[0].items():
+            got[g if strata else "all"] += n * (sample == number)
+        sizes = {g: sample_size(fraction, n) for g, n in left.items()}
+        assert +got == +Counter(sizes)
+        left.subtract(sizes)
 
 
 def _join_brute(large, small, how):
