@@ -23,7 +23,7 @@ from slaspark.operators.shares import category_shares_long, category_shares_wide
 from slaspark.plans.calendar import CALENDAR_SQL_CTES, load_calendar
 from slaspark.plans.tickets import TICKETS_SQL_CTES, ingested_tickets
 from slaspark.settings import DEFAULT_REPORT, ReportSettings
-from slaspark.sources.storage import stored
+from slaspark.sources.storage import dataset_dir, publish, stored
 from slaspark.sources.tables import Tables, read_table
 
 SCOPED_COLUMNS = (
@@ -233,15 +233,16 @@ def sla_case_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def case_sla_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SLA flags of every scoped ticket with a resolved date; the rest go to a quarantine table."""
-    from slaspark.sources import storage
+    """SLA flags of every scoped ticket with a resolved date.
 
+    The scoped tickets are published once, split by ``quarantined``: those without a
+    resolved date are set aside there, and the others are read back and flagged.
+    """
     scoped = scope_cases(ingested_tickets(read_table(spark, tables_dir, "ticket_export")))
-    unresolved = scoped.where(F.col("resolved_date").isNull())
-    storage.publish(unresolved, f"{storage.dataset_dir(spark, tables_dir, 'sla')}/unresolved_quarantine")
-    resolved = scoped.where(F.col("resolved_date").isNotNull())
-    flagged = add_sla(resolved, load_calendar(spark, tables_dir))
-    return flagged.select("case_id", "urgency", "sla_days", "business_days", "compliance")
+    split = scoped.withColumn("quarantined", F.col("resolved_date").isNull())
+    published = publish(split, f"{dataset_dir(spark, tables_dir, 'sla')}/scoped", ["quarantined"])
+    resolved = spark.read.schema(split.schema).parquet(published).where("not quarantined")
+    return add_sla(resolved, load_calendar(spark, tables_dir)).select("case_id", "urgency", "sla_days", "business_days", "compliance")
 
 
 def robot_urgency_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

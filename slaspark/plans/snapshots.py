@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from slaspark.plans.calendar import load_calendar
 from slaspark.plans.report import REPORT_COLUMNS, build_report, sla_case_report
 from slaspark.plans.tickets import latest_export_rows, split_valid
-from slaspark.sources.csv import read_unquoted_csv, write_landing_snapshot
+from slaspark.sources.csv import read_replaced_csv, read_unquoted_csv, replace_unquoted_csv, write_landing_snapshot
 from slaspark.sources.storage import dataset_dir
 from slaspark.sources.tables import Tables
 
@@ -82,3 +82,15 @@ def report_landing(spark: SparkSession, tables_dir: str, landing_dir: str | None
     landing_dir = landing_dir or dataset_dir(spark, tables_dir, "landing")
     path = write_landing_snapshot(report, landing_dir, "sla_report_", run_ts or dt.datetime.now(dt.timezone.utc))
     return read_unquoted_csv(spark, path, report.schema)
+
+
+def report_csv_export(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Export the SLA report as CSV in place of the last export; return what readers of the folder now get.
+
+    Readers see the last export until the new one is complete.  The folder defaults to one
+    under the shared folder.  Empty texts come back null.
+    """
+    report = sla_case_report(spark, tables_dir)
+    export_dir = export_dir or dataset_dir(spark, tables_dir, "report-export")
+    replace_unquoted_csv(report, export_dir)
+    return read_replaced_csv(spark, export_dir, report.schema)

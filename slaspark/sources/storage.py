@@ -94,14 +94,18 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def new_version(table_dir: str) -> str:
+    """A folder for the next version of a table; the names sort by age and never collide."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_dir.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table in ``table_dir`` and return its path.
 
-    Versions are named by UTC time and a random suffix, so they sort by age and
-    never collide.  Readers take the newest committed version (``latest_version``).
+    Readers take the newest committed version (``latest_version``).
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{table_dir.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    version = new_version(table_dir)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,4 +1,4 @@
-"""Unquoted CSV files with wide rows, repeated headers and columns in any order."""
+"""CSV files as they are delivered: columns in any order, wide rows, repeated headers, quoted line breaks."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from slaspark.sources.csv import MissingHeaderError, read_unquoted_by_header
+from slaspark.schemas import TABLES
+from slaspark.sources.csv import MissingHeaderError, header_layouts, read_bom_csv, read_unquoted_by_header
 
 
 def test_columns_are_found_by_header(spark, scratch_dir):
@@ -19,3 +20,23 @@ def test_columns_are_found_by_header(spark, scratch_dir):
     (folder / "c.csv").write_text("Texto\nx\n")
     with pytest.raises(MissingHeaderError):
         read_unquoted_by_header(spark, scratch_dir, {"Número": "n", "Texto": "t"})
+
+
+def test_files_are_grouped_by_column_order(spark, scratch_dir):
+    folder = Path(scratch_dir, "día 1%20", "day=2")
+    folder.mkdir(parents=True)
+    for i in range(12):
+        (folder / f"{i}.csv").write_text("a,b\n1,x\n" if i % 3 else "b,c,a\ny,,2\n")
+    (folder / "empty.csv").write_text("")
+    found = {positions: len(files) for positions, files in header_layouts(spark, scratch_dir, ["a", "b"], "UTF-8")}
+    assert found == {(1, 2): 8, (3, 1): 4}
+    got = read_unquoted_by_header(spark, scratch_dir, {"a": "n", "b": "t"})
+    assert sorted(map(tuple, got.collect())) == [("1", "x")] * 8 + [("2", "y")] * 4
+
+
+def test_quoted_text_may_hold_line_breaks(spark, scratch_dir):
+    text = '\ufeffassistant_state,assistant_id,assistant_nickname,assistant_bia,assistant_type,assistant_advantage\r\n'
+    text += 'Activo,1,"two\nlines, ""quoted""",,RPA,SI\r\nInactivo,2,"\u00a0x",NO,RDA,\r\n'
+    Path(scratch_dir, "robots.csv").write_bytes(text.encode())
+    got = read_bom_csv(spark, scratch_dir, TABLES["robots"]).collect()
+    assert sorted(map(tuple, got)) == [(1, 'two\nlines, "quoted"', None, "Activo", "RPA", "SI"), (2, "\u00a0x", "NO", "Inactivo", "RDA", None)]
