@@ -229,7 +229,7 @@ def enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sla_case_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SLA report: enriched resolved tickets with their robot's share of each service level, and compliance."""
-    return urgency_share_report(report_from_tables(spark, tables_dir), list(DEFAULT_REPORT.sla_map))
+    return full_report(report_from_tables(spark, tables_dir))
 
 
 def case_sla_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,6 +266,11 @@ def urgency_share_report(report: DataFrame, levels: list[str] | None = None) ->
     return joined.select(*ENRICHED_COLUMNS, *share_cols, "sla_days", "business_days", "compliance")
 
 
+def full_report(report: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The report with its robots' shares of the service levels, which are the same columns whatever the tickets."""
+    return urgency_share_report(report, list(settings.sla_map))
+
+
 def dynamic_urgency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report with one share column per urgency level observed among its rows."""
     return urgency_share_report(report_from_tables(spark, tables_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaspark.plans.calendar import load_calendar
-from slaspark.plans.report import REPORT_COLUMNS, build_report, sla_case_report
+from slaspark.plans.report import build_report, full_report, sla_case_report
 from slaspark.plans.tickets import latest_export_rows, split_valid
 from slaspark.sources.csv import read_replaced_csv, read_unquoted_csv, replace_unquoted_csv, write_landing_snapshot
 from slaspark.sources.storage import dataset_dir
@@ -57,7 +57,7 @@ def report_as_of(spark: SparkSession, tables_dir: str, as_of_ts: dt.datetime) ->
     tables = Tables(spark, tables_dir)
     export = tables.ticket_export.where(F.col("exported_at") <= F.lit(as_of_ts))
     valid, _ = split_valid(latest_export_rows(export))
-    return build_report(valid, tables, load_calendar(spark, tables_dir))
+    return full_report(build_report(valid, tables, load_calendar(spark, tables_dir)))
 
 
 def report_snapshot_diff(
@@ -66,10 +66,13 @@ def report_snapshot_diff(
     old_ts: dt.datetime = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc),
     new_ts: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
-    """Rows added, removed or changed between the reports as of two export instants."""
+    """Rows added, removed or changed between the reports as of two export instants.
+
+    A row also changes when its robot's mix of urgencies does.
+    """
     old = report_as_of(spark, tables_dir, old_ts)
     new = report_as_of(spark, tables_dir, new_ts)
-    return diff_rows(old, new, REPORT_KEY, REPORT_COLUMNS)
+    return diff_rows(old, new, REPORT_KEY, new.columns)
 
 
 def report_landing(spark: SparkSession, tables_dir: str, landing_dir: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:

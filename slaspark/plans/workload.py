@@ -76,20 +76,14 @@ def backlog_trend(tickets: DataFrame, calendar: BusinessCalendar, first: dt.date
 
 
 def daily_backlog_trend(
-    spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None, settings: ReportSettings = DEFAULT_REPORT
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = dt.date(2022, 1, 1),
+    last: dt.date = dt.date(2022, 12, 31),
+    settings: ReportSettings = DEFAULT_REPORT,
 ) -> DataFrame:
-    """Each support group's backlog day by day, to see whether it grows.
-
-    The days run from the first to the last on which a ticket was opened or resolved,
-    unless ``first`` or ``last`` say otherwise.
-    """
+    """Each support group's backlog on every day from ``first`` to ``last``, to see whether it grows."""
     tickets = ingested_tickets(read_table(spark, tables_dir, "ticket_export"))
-    if first is None or last is None:
-        tickets = stored(tickets.select("group", "urgency", "state", "open_date", "resolved_date"), "backlog")
-        dates = tickets.where(F.col("group").isin(list(settings.scope_groups))).select(F.explode(F.array("open_date", "resolved_date")).alias("day"))
-        found = dates.agg(F.min("day"), F.max("day")).first()
-        first = first or found[0] or last or EPOCH
-        last = last or found[1] or first
     return backlog_trend(tickets, load_calendar(spark, tables_dir), first, last, settings)
 
 

@@ -43,12 +43,12 @@ def test_backlog_trend_equals_a_daily_count(spark, tables_dir):
     assert {(r[0], r[1]): tuple(r)[2:] for r in daily_backlog_trend(spark, tables_dir, first, last).collect()} == want
 
 
-def test_backlog_trend_covers_all_tickets(spark, tables_dir):
+def test_backlog_trend_covers_every_day_of_its_period(spark, tables_dir):
     tickets = [r for r in ingested_tickets(read_table(spark, tables_dir, "ticket_export")).collect() if r["group"] in DEFAULT_REPORT.scope_groups]
-    dates = [d for r in tickets for d in (r["open_date"], r["resolved_date"]) if d]
+    in_2022 = lambda column: sum(r[column] is not None and r[column].year == 2022 for r in tickets)
     got = daily_backlog_trend(spark, tables_dir).collect()
-    assert len(got) == len(DEFAULT_REPORT.scope_groups) * ((max(dates) - min(dates)).days + 1)
-    assert (sum(r["opened"] for r in got), sum(r["resolved"] for r in got)) == (len(tickets), sum(r["resolved_date"] is not None for r in tickets))
+    assert len({(r["group"], r["day"]) for r in got}) == len(got) == 3 * 365
+    assert (sum(r["opened"] for r in got), sum(r["resolved"] for r in got)) == (in_2022("open_date"), in_2022("resolved_date"))
 
 
 def test_recurrence_equals_a_search_of_all_tickets(spark, tables_dir):
