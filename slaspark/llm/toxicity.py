@@ -1,11 +1,12 @@
 """Toxicity of texts by their nearest labelled examples.
 
-A text is a TF-IDF vector over telling terms: whole words and word beginnings that occur
-in toxic examples far more often than chance allows.  All its other words together are
-one more term, so that a lone hit in a long text weighs little.  The nearest examples by
-cosine are found exactly in an inverted index whose postings lie in blocks; a block whose
-largest weights cannot reach the nearest examples found so far is passed over.  The
-examples vote, the nearer the more, and are returned as evidence.
+A text is a TF-IDF vector over all words of the examples.  A word's weight grows with the
+evidence that it marks toxic examples, so that a few insults count for more than the
+topic of a long text.  The nearest examples by cosine are found exactly in an inverted
+index whose postings lie in blocks of alike examples; a block whose largest weights cannot
+reach the nearest examples found so far is passed over.  The examples vote, the nearer the
+more, and are returned as evidence.  A first vote without some of the examples tells, on
+those, how likely a text with such a vote is toxic, which is its score.
 """
 
 from __future__ import annotations
@@ -13,208 +14,252 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slaspark.llm.words import NOT_ALPHANUMERIC, find_words, mix, rolling_hashes, slices
+from slaspark.llm.words import NOT_ALPHANUMERIC, find_words, slices
 from slaspark.sources.storage import stored
 
 #: The model learns from at most this many labelled rows, those with the least hashes of their ids.
-MAX_EXAMPLES = 20_000
-#: Terms of the model; those that tell most stay.
-MAX_TERMS = 1000
-#: Least log-likelihood ratio of a term; chance exceeds it about once in 10**8 terms.
-MIN_EVIDENCE = 32.0
-#: Bytes of the word beginnings that are terms.
-BEGINNINGS = (4, 5, 6, 7, 8)
+MAX_EXAMPLES = 10_000
+#: One in this many examples calibrates the votes of the others.
+ASIDE = 5
+#: How firmly the calibration holds on to the votes themselves where examples are few.
+PULL = 1.0
+#: Log-likelihood ratio at which a word's weight is twice its inverse document frequency.
+TELLING = 8.0
 #: Nearest examples that vote, and how many are returned.
 NEAREST, SHOWN = 15, 3
-#: Examples per block of the index.
-BLOCK_ROWS = 512
-#: Bytes of text whose terms are taken at once.
+#: Examples per block of the index, and postings from which a word of a block is added on its own.
+BLOCK_ROWS, MANY = 1024, 64
+#: Bytes of text whose words are taken at once.
 TEXT_BYTES = 2 << 20
 #: Weight of the share of toxic examples in every vote.
 PRIOR = 0.5
-_WHOLE = np.uint64(0x5EED)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and text of every term, by kind, and the words of each text."""
+    """The distinct words of each text: hash, text and how often."""
     words = find_words(texts, lower=True, separators=NOT_ALPHANUMERIC)
-    keys, docs = [mix(words.hashes() ^ _WHOLE)], [words.doc]
-    for n in BEGINNINGS:
-        long = words.ends - words.starts >= n
-        keys.append(rolling_hashes(words.data, words.starts[long], words.starts[long] + n))
-        docs.append(words.doc[long])
-    return np.concatenate(keys), np.concatenate(docs), words.counts
+    keys, which = np.unique(words.hashes(), return_inverse=True)
+    pairs, n = np.unique(words.doc * len(keys) + which, return_counts=True)
+    return keys[pairs % max(1, len(keys))], pairs // max(1, len(keys)), n
 
 
-def telling_terms(examples: DataFrame, text: str, label: str) -> dict[int, float]:
-    """The terms that mark toxic examples, with their inverse document frequencies."""
+def count_terms(examples: DataFrame) -> pa.Table:
+    """In how many toxic examples and in how many of all each word occurs; bounded, as the examples are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column=text, size=TEXT_BYTES):
-                keys, docs, counts = _terms(part.column(text))
-                toxic = part.column(label).to_numpy(zero_copy_only=False).astype(bool)
+            for part in slices(batch, column="__text", size=TEXT_BYTES):
+                keys, docs, _ = _terms(part.column("__text"))
+                toxic = part.column("__toxic").to_numpy(zero_copy_only=False)[docs]
                 keys, which = np.unique(keys, return_inverse=True)
-                pairs = np.unique(which * len(counts) + docs)
-                n = np.bincount(pairs // len(counts), minlength=len(keys))
-                hits = np.bincount(pairs // len(counts), weights=toxic[pairs % len(counts)], minlength=len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[hits > 0].view(np.int64)), pa.array(hits[hits > 0]), pa.array((n - hits)[hits > 0])], names=["term", "toxic", "clean"])
-                rest = hits == 0
-                yield pa.RecordBatch.from_arrays([pa.array(keys[rest].view(np.int64)), pa.array(hits[rest]), pa.array(n[rest])], names=["term", "toxic", "clean"])
-
-    total, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col(label).cast("int")), F.lit(0))).first()
-    if not toxic or toxic == total:
-        return {}
-    found = examples.select(text, label).mapInArrow(count, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    n, share = F.col("toxic") + F.col("clean"), toxic / total
-    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    found = found.where(F.col("toxic") > share * n).withColumn("evidence", 2 * (part(F.col("toxic"), n * share) + part(F.col("clean"), n * (1 - share))))
-    rows = found.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
-    return {row["term"] % (1 << 64): float(np.log((1 + total) / (1 + row["toxic"] + row["clean"])) + 1) for row in rows}
+                hits = np.bincount(which, weights=toxic, minlength=len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(hits), pa.array(np.bincount(which, minlength=len(keys)))], names=["term", "toxic", "n"])
+
+    counted = examples.select("__text", "__toxic").mapInArrow(count, "term long, toxic long, n long")
+    return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).toArrow()
+
+
+def term_weights(toxic: np.ndarray, n: np.ndarray, all_toxic: int, total: int) -> np.ndarray:
+    """Inverse document frequencies, raised for words that toxic examples have more often than chance allows."""
+    share = all_toxic / max(1, total)
+    clean, expected = n - toxic, n * share
+    with np.errstate(divide="ignore", invalid="ignore"):
+        part = lambda seen, chance: np.where(seen > 0, seen * np.log(seen / chance), 0.0)
+        evidence = np.where(toxic > expected, 2 * (part(toxic, expected) + part(clean, n - expected)), 0.0)
+    return (np.log((1 + total) / (1 + n)) + 1) * (1 + evidence / TELLING)
 
 
 class Vectors:
-    """TF-IDF vectors of unit length over the telling terms and, as the last one, all other words."""
-
-    def __init__(self, terms: dict[int, float]):
-        self.keys = np.array(sorted(terms), dtype=np.uint64)
-        self.idf = np.array([terms[int(k)] for k in self.keys] + [1.0])
-
-    def of(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Term numbers and weights of each text; a text without words is one of other words."""
-        keys, docs, counts = _terms(texts)
-        size = len(self.keys) + 1
-        at = np.searchsorted(self.keys, keys)
-        at[at == len(self.keys)] = 0
-        hit = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), dtype=bool)
-        pairs, n = np.unique(docs[hit] * size + at[hit], return_counts=True)
-        pairs = np.concatenate([pairs, np.arange(len(counts)) * size + size - 1])
-        n = np.concatenate([n, np.maximum(1, counts)])
-        order = np.argsort(pairs)
-        pairs, n = pairs[order], n[order]
-        weights = (1 + np.log(n)) * self.idf[pairs % size]
-        cuts = np.searchsorted(pairs, np.arange(len(counts) + 1) * size)
-        out = []
-        for a, b in zip(cuts, cuts[1:]):
-            out.append((pairs[a:b] % size, weights[a:b] / np.sqrt((weights[a:b] ** 2).sum())))
-        return out
+    """TF-IDF vectors of unit length over the words of the examples; other words are left out."""
+
+    def __init__(self, keys: np.ndarray, weights: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.weights = keys[order], weights[order]
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each text's terms begin and end, and all term numbers and weights."""
+        keys, docs, n = _terms(texts)
+        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        known = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        at, docs, n = at[known], docs[known], n[known]
+        weights = (1 + np.log(n)) * self.weights[at]
+        lengths = np.sqrt(np.bincount(docs, weights=weights**2, minlength=len(texts)))
+        return np.searchsorted(docs, np.arange(len(texts) + 1)), at, weights / lengths[docs]
 
 
 class NearestExamples:
     """An inverted index of labelled vectors with the largest weight of each term in each block."""
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, ids: list, n_terms: int):
-        # Equal vectors become one entry with their labels' counts.  Entries are ordered by
-        # their heaviest terms, which keeps the blocks alike and their bounds tight.
-        groups: dict[tuple, list[int]] = {}
-        for i, (terms, weights) in enumerate(vectors):
-            heavy = np.argsort(-weights, kind="stable")
-            groups.setdefault((tuple(terms[heavy].tolist()), tuple(weights[heavy].tolist())), []).append(i)
-        entries = [groups[key] for key in sorted(groups)]
-        self.rows = np.array([len(e) for e in entries])
-        self.toxic = np.array([toxic[e].sum() for e in entries])
-        self.ids = [ids[e[0]] for e in entries]
-        self.prior = toxic.mean() if len(toxic) else 0.0
-        self.blocks = -(-len(entries) // BLOCK_ROWS)
-        entry = np.concatenate([np.full(len(vectors[e[0]][0]), i) for i, e in enumerate(entries)] or [np.zeros(0, int)])
-        term = np.concatenate([vectors[e[0]][0] for e in entries] or [np.zeros(0, int)])
-        weight = np.concatenate([vectors[e[0]][1] for e in entries] or [np.zeros(0)])
-        order = np.lexsort([entry, term])
-        self.entry, self.weight = entry[order], weight[order]
-        cell = term[order] * self.blocks + self.entry // BLOCK_ROWS
-        self.begins = np.searchsorted(cell, np.arange(n_terms * self.blocks + 1))
-        self.largest = np.zeros(n_terms * self.blocks)
-        np.maximum.at(self.largest, cell, self.weight)
-        self.largest = self.largest.reshape(n_terms, self.blocks)
+    def __init__(self, edges: np.ndarray, terms: np.ndarray, weights: np.ndarray, toxic: np.ndarray, ids: list, n_terms: int):
+        row = np.repeat(np.arange(len(toxic)), np.diff(edges))
+        # Examples are ordered by the most common of their words.  That puts those of one
+        # language into the same blocks, which keeps the blocks' largest weights telling.
+        common = np.bincount(terms, minlength=n_terms)[terms] * (n_terms + 1) + terms
+        first = np.zeros(len(toxic), np.int64)
+        np.maximum.at(first, row, common)
+        order = np.argsort(first, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.toxic, self.ids = toxic[order].astype(np.float64), [ids[i] for i in order]
+        self.prior = float(toxic.mean()) if len(toxic) else 0.0
+        self.blocks = -(-len(toxic) // BLOCK_ROWS)
+        entry = place[row]
+        cell = terms * self.blocks + entry // BLOCK_ROWS
+        by_cell = np.argsort(cell, kind="stable")
+        self.entry, self.weight = (entry % BLOCK_ROWS)[by_cell].astype(np.int32), weights[by_cell]
+        self.begins = np.searchsorted(cell[by_cell], np.arange(n_terms * self.blocks + 1)).astype(np.int32)
+        largest = np.zeros(n_terms * self.blocks)
+        np.maximum.at(largest, cell, weights)
+        self.largest = largest.reshape(n_terms, self.blocks)
+
+    def cosines(self, block: int, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The cosines with all examples of a block."""
+        size = min(BLOCK_ROWS, len(self.toxic) - block * BLOCK_ROWS)
+        begin, end = (self.begins[terms * self.blocks + block + i] for i in (0, 1))
+        n = end - begin
+        few = (n > 0) & (n < MANY)
+        at = np.repeat(begin[few] - (np.cumsum(n[few]) - n[few]), n[few]) + np.arange(n[few].sum())
+        out = np.bincount(self.entry[at], weights=np.repeat(weights[few], n[few]) * self.weight[at], minlength=size).astype(np.float64)
+        for i in np.flatnonzero(n >= MANY):
+            out[self.entry[begin[i] : end[i]]] += weights[i] * self.weight[begin[i] : end[i]]
+        return out
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest entries that together stand for ``k`` examples or more, all ties included, and their cosines."""
+        """The ``k`` nearest examples, all ties with the last included, and their cosines."""
         bounds = weights @ self.largest[terms]
         found, cosines, least = np.zeros(0, int), np.zeros(0), -1.0
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] < least - 1e-9:
                 break
-            first = block * BLOCK_ROWS
-            scores = np.zeros(min(BLOCK_ROWS, len(self.rows) - first))
-            for term, weight in zip(terms, weights):
-                a, b = self.begins[term * self.blocks + block : term * self.blocks + block + 2]
-                scores[self.entry[a:b] - first] += weight * self.weight[a:b]
-            found, cosines = np.concatenate([found, first + np.arange(len(scores))]), np.concatenate([cosines, scores])
-            order = np.argsort(-cosines, kind="stable")
-            enough = np.searchsorted(np.cumsum(self.rows[found[order]]), k)
-            if enough < len(order):
-                least = cosines[order[enough]]
-                order = order[cosines[order] >= least - 1e-9]
-            found, cosines = found[order], cosines[order]
-        return found, cosines
+            scores = self.cosines(block, terms, weights)
+            near = np.flatnonzero(scores >= least - 1e-9)
+            found, cosines = np.concatenate([found, block * BLOCK_ROWS + near]), np.concatenate([cosines, scores[near]])
+            if len(found) > k:
+                least = np.partition(cosines, len(cosines) - k)[len(cosines) - k]
+                found, cosines = found[cosines >= least - 1e-9], cosines[cosines >= least - 1e-9]
+        order = np.argsort(-cosines, kind="stable")
+        return found[order], cosines[order]
 
     def vote(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[dict]]:
-        """The share of toxic examples among the nearest, each weighted by its nearness, and the first of them."""
+        """The share of toxic examples among the nearest, each weighted by its nearness, and the first of them.
+
+        Without a word in common with any example the share is that of all examples.
+        """
+        if not len(terms):
+            return self.prior, []
         found, cosines = self.search(terms, weights)
         near = 1 / (0.05 + np.clip(1 - cosines, 0, 1))
-        score = ((near * self.toxic[found]).sum() + PRIOR * self.prior) / ((near * self.rows[found]).sum() + PRIOR)
-        shown = [{"id": self.ids[i], "cosine": float(c), "toxic": bool(2 * self.toxic[i] > self.rows[i])} for i, c in zip(found[:SHOWN], cosines)]
-        return float(score), shown
+        share = ((near * self.toxic[found]).sum() + PRIOR * self.prior) / (near.sum() + PRIOR)
+        return float(share), [{"id": self.ids[i], "cosine": float(c), "toxic": bool(self.toxic[i])} for i, c in zip(found[:SHOWN], cosines)]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """The input rows with ``score`` (0 to 1) and ``evidence``, the nearest examples.
+def fit_calibration(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve that turns a vote's log-odds into those of being toxic.
 
-    ``labels`` holds ``doc_id`` and ``label`` (1: toxic); ``learn``, a condition on
-    ``doc_id``, says which of them may be learned from.  Of those, up to ``max_examples``
-    are used.  An id labelled twice counts as toxic if one label says so, and one text
-    of a repeated id is learned from; null ids and labels are left out.  A null or empty text is compared with examples that have no
-    telling term.  Without examples every score is 0.  Input columns named ``score`` or
-    ``evidence`` are replaced.
+    As in Platt's method, the targets stay short of 0 and 1, so that few examples cannot make it certain.
     """
+    positive, negative = toxic.sum(), (1 - toxic).sum()
+    if not positive or not negative:
+        return 1.0, 0.0
+    x = np.stack([log_odds(votes), np.ones(len(votes))])
+    target = np.where(toxic > 0, (positive + 1) / (positive + 2), 1 / (negative + 2))
+    fit = np.array([1.0, 0.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(fit @ x, -30, 30)))
+        gradient = x @ (p - target) + PULL * (fit - [1.0, 0.0])
+        step = np.clip(np.linalg.solve((x * (p * (1 - p))) @ x.T + PULL * np.eye(2), gradient), -1, 1)
+        fit = fit - step
+        if np.abs(step).max() < 1e-9:
+            break
+    return max(float(fit[0]), 0.0), float(fit[1])
+
+
+def log_odds(share: np.ndarray | float) -> np.ndarray | float:
+    share = np.clip(share, 1e-4, 1 - 1e-4)
+    return np.log(share / (1 - share))
+
+
+def kept_aside(doc_id: str) -> Column:
+    """Whether an example calibrates the votes."""
+    return F.pmod(F.xxhash64(F.lit("aside"), F.col(doc_id)), F.lit(ASIDE)) == 0
+
+
+def labelled_examples(docs: DataFrame, labels: DataFrame, learn: Column | None, doc_id: str, text: str, label: str, max_examples: int) -> DataFrame:
+    """Distinct texts with a label: ``__id``, ``__text``, ``__toxic`` and whether they calibrate (``__aside``)."""
     known = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull() & (F.lit(True) if learn is None else learn))
     known = known.groupBy(doc_id).agg(F.max(F.col(label).cast("int")).alias("__toxic")).orderBy(F.xxhash64(doc_id), doc_id).limit(max_examples)
     examples = docs.select(F.col(doc_id), F.coalesce(text, F.lit("")).alias("__text")).join(F.broadcast(known), doc_id)
     examples = examples.groupBy(F.col(doc_id).alias("__id"), "__toxic").agg(F.min("__text").alias("__text"))
     # Copies are one example, or the words of a text copied often would seem to tell.
     examples = examples.groupBy("__text").agg(F.max("__toxic").alias("__toxic"), F.min("__id").alias("__id"))
-    examples = stored(examples.select("__id", "__text", "__toxic"), "toxicity")
-    vectors = Vectors(telling_terms(examples, "__text", "__toxic"))
+    return stored(examples.withColumn("__aside", kept_aside("__id")), "toxicity")
+
+
+def index_examples(examples: DataFrame) -> tuple[Vectors, NearestExamples]:
+    """Weigh the words of the examples and index their vectors."""
+    counts = count_terms(examples)
+    total, all_toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("__toxic"), F.lit(0))).first()
+    term, toxic, n = (counts[c].to_numpy() for c in ("term", "toxic", "n"))
+    vectors = Vectors(term.astype(np.int64).view(np.uint64), term_weights(toxic, n, all_toxic, total))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, column="__text", size=TEXT_BYTES):
-                found = vectors.of(part.column("__text"))
-                terms, weights = pa.array([t for t, _ in found], pa.list_(pa.int64())), pa.array([w for _, w in found], pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([part.column("__id"), part.column("__toxic"), terms, weights], names=["id", "toxic", "terms", "weights"])
+                edges, terms, weights = vectors.of(part.column("__text"))
+                lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values)) for values in (terms, weights)]
+                yield pa.RecordBatch.from_arrays([part.column("__id"), part.column("__toxic"), *lists], names=["id", "toxic", "terms", "weights"])
+
+    schema = T.StructType([T.StructField("id", examples.schema["__id"].dataType), *T.StructType.fromDDL("toxic int, terms array<long>, weights array<double>")])
+    rows = examples.select("__id", "__toxic", "__text").mapInArrow(weigh, schema).orderBy("id").toArrow().combine_chunks()
+    flat = lambda column: np.concatenate([np.zeros(0), *(chunk.flatten().to_numpy() for chunk in rows[column].chunks)])
+    sizes = np.concatenate([np.zeros(0, int), *(np.diff(chunk.offsets.to_numpy()) for chunk in rows["terms"].chunks)])
+    edges = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return vectors, NearestExamples(edges, flat("terms").astype(np.int64), flat("weights"), rows["toxic"].to_numpy().astype(np.int64), rows["id"].to_pylist(), len(vectors.keys))
+
+
+def votes(model: tuple[Vectors, NearestExamples], texts: pa.Array) -> Iterator[tuple[float, list[dict]]]:
+    vectors, index = model
+    edges, terms, weights = vectors.of(texts)
+    return (index.vote(terms[a:b], weights[a:b]) for a, b in zip(edges, edges[1:]))
 
-    id_type = docs.schema[doc_id].dataType
-    schema = T.StructType([T.StructField("id", id_type), *T.StructType.fromDDL("toxic int, terms array<long>, weights array<double>")])
-    rows = examples.mapInArrow(weigh, schema).orderBy("id").toArrow()
-    weighed = [(np.array(t, dtype=np.int64), np.array(w)) for t, w in zip(rows["terms"].to_pylist(), rows["weights"].to_pylist())]
-    index = NearestExamples(weighed, rows["toxic"].to_numpy().astype(np.int64), rows["id"].to_pylist(), len(vectors.idf))
-    model = docs.sparkSession.sparkContext.broadcast((vectors, index))
 
+def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """The input rows with ``score`` (0 to 1) and ``evidence``, the nearest examples.
+
+    ``labels`` holds ``doc_id`` and ``label`` (1: toxic); ``learn``, a condition on
+    ``doc_id``, says which of them may be learned from.  Of those, up to ``max_examples``
+    are used.  An id labelled twice counts as toxic if one label says so, and one text of a
+    repeated id is learned from; null ids and labels are left out.  A null or empty text, or
+    one without any word of the examples, is as likely toxic as a text with an average vote,
+    and has no evidence.  Without examples every score is 0.  Input columns named ``score``
+    or ``evidence`` are replaced.
+    """
+    examples = labelled_examples(docs, labels, learn, doc_id, text, label, max_examples)
+    share = lambda model: F.pandas_udf(lambda texts: pd.Series([v for v, _ in votes(model.value, pa.array(texts))], dtype="float64"), "double")
+    context = docs.sparkSession.sparkContext
+    tried = examples.where("__aside").select(share(context.broadcast(index_examples(examples.where("not __aside"))))("__text").alias("share"), "__toxic").toPandas()
+    slope, offset = fit_calibration(tried["share"].to_numpy(), tried["__toxic"].to_numpy())
+    model = context.broadcast(index_examples(examples))
+
+    id_type = docs.schema[doc_id].dataType
     rest = [f for f in docs.schema if f.name not in ("score", "evidence")]
     evidence = T.ArrayType(T.StructType([T.StructField("id", id_type), T.StructField("cosine", T.DoubleType()), T.StructField("toxic", T.BooleanType())]))
     out = T.StructType([*rest, T.StructField("score", T.DoubleType()), T.StructField("evidence", evidence)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, index = model.value
-        plain = None
+        learned = len(model.value[1].toxic) > 0
         for batch in batches:
             for part in slices(batch, column=text, size=TEXT_BYTES):
-                votes = []
-                for terms, weights in vectors.of(part.column(text)):
-                    if not len(index.rows):
-                        votes.append((0.0, []))
-                    elif len(terms) > 1:
-                        votes.append(index.vote(terms, weights))
-                    else:
-                        plain = plain or index.vote(terms, weights)
-                        votes.append(plain)
-                shown = pa.array([e for _, e in votes], pa.list_(pa.struct([("id", part.column(doc_id).type), ("cosine", pa.float64()), ("toxic", pa.bool_())])))
-                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in rest), pa.array([s for s, _ in votes], pa.float64()), shown], names=out.names)
+                shares, shown = zip(*votes(model.value, part.column(text)))
+                scores = 1 / (1 + np.exp(-(slope * log_odds(np.array(shares)) + offset))) if learned else np.zeros(len(shares))
+                of_id = pa.list_(pa.struct([("id", part.column(doc_id).type), ("cosine", pa.float64()), ("toxic", pa.bool_())]))
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in rest), pa.array(scores), pa.array(shown, of_id)], names=out.names)
 
     return docs.select(*[f.name for f in rest]).mapInArrow(score, out)
 

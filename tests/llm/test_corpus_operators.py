@@ -196,17 +196,57 @@ def test_toxicity_learns_marked_words(spark):
 
 def test_nearest_examples_equal_a_full_comparison(monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(toxicity, "MANY", 3)
     rng = np.random.default_rng(5)
     dense = rng.random((300, 12)) * (rng.random((300, 12)) < 0.3)
     dense[:, 11] += 0.1
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    vectors = [(np.flatnonzero(row), row[np.flatnonzero(row)]) for row in dense]
-    index = toxicity.NearestExamples(vectors[:250], np.zeros(250, int), list(range(250)), 12)
-    for i in range(250, 300):
-        found, cosines = index.search(*vectors[i], k=10)
-        want = np.sort(dense[:250] @ dense[i])[::-1][:10]
-        assert index.rows[found].sum() >= 10
-        assert np.allclose(np.repeat(cosines, index.rows[found])[:10], want)
+    rows, terms = np.nonzero(dense[:250])
+    edges = np.searchsorted(rows, np.arange(251))
+    index = toxicity.NearestExamples(edges, terms, dense[rows, terms], np.zeros(250, int), list(range(250)), 12)
+    for query in dense[250:]:
+        found, cosines = index.search(np.flatnonzero(query), query[np.flatnonzero(query)], k=10)
+        every = dense[:250] @ query
+        assert len(found) >= 10 and np.allclose(cosines[:10], np.sort(every)[::-1][:10])
+        assert np.allclose(every[[index.ids[i] for i in found]], cosines)
+
+
+def test_toxicity_scores_follow_a_plain_comparison_of_all_words(spark):
+    """Made-up texts; every word of the examples has its weight, however rare."""
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choice(["Blork!", "snarg"]) if i % 4 == 0 and rng.random() < 0.1 else f"W{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(3, 60))) for i in range(160)}
+    labels = {i: int(i % 4 == 0) for i in texts if i % 5}
+    words = {i: Counter(re.findall(r"[a-z0-9]+", text.lower())) for i, text in texts.items()}
+    n, hits = (Counter(w for i in labels if labels[i] >= least for w in words[i]) for least in (0, 1))
+    share = sum(labels.values()) / len(labels)
+
+    def weight(word):
+        seen, clean, chance = hits[word], n[word] - hits[word], n[word] * share
+        ratio = lambda a, b: a * math.log(a / b) if a else 0.0
+        evidence = 2 * (ratio(seen, chance) + ratio(clean, n[word] - chance)) if seen > chance else 0.0
+        return (math.log((1 + len(labels)) / (1 + n[word])) + 1) * (1 + evidence / toxicity.TELLING)
+
+    def vector(i):
+        out = {w: (1 + math.log(k)) * weight(w) for w, k in words[i].items() if n[w]}
+        length = math.sqrt(sum(x * x for x in out.values()))
+        return {w: x / length for w, x in out.items()}
+
+    vectors = {i: vector(i) for i in texts}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = toxicity.score_toxicity(docs, spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")).collect()
+    shares = []
+    for row in got:
+        cosines = {i: sum(x * vectors[i].get(w, 0) for w, x in vectors[row["doc_id"]].items()) for i in labels}
+        assert np.allclose([e["cosine"] for e in row["evidence"]], sorted(cosines.values(), reverse=True)[: len(row["evidence"])])
+        least = sorted(cosines.values(), reverse=True)[toxicity.NEAREST - 1]
+        near = {i: 1 / (1.05 - c) for i, c in cosines.items() if c >= least - 1e-9}
+        vote = (sum(v * labels[i] for i, v in near.items()) + toxicity.PRIOR * share) / (sum(near.values()) + toxicity.PRIOR)
+        shares.append((vote, row["score"]))
+    # Calibration changes the votes' scale, but not their order.
+    votes, scores = np.array(sorted(shares)).T
+    assert (np.diff(scores) >= -1e-9).all() and scores[0] < 0.2 and scores[-1] > 0.8
+    fit = np.polyfit(toxicity.log_odds(votes), np.log(scores / (1 - scores)), 1)
+    assert np.allclose(np.polyval(fit, toxicity.log_odds(votes)), np.log(scores / (1 - scores)), atol=1e-6)
 
 
 def test_byte_pairs_round_trip_and_safe_cuts(docs, rows, monkeypatch):
