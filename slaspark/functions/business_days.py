@@ -83,6 +83,29 @@ class BusinessCalendar:
         """``B(x)``: business days before day number ``x`` from a fixed origin."""
         return weekdays_before(x) - self.holidays_before(x)
 
+    def business_day(self, index: Column) -> Column:
+        """The day number of the business day whose ``business_index`` is ``index``.
+
+        It is the weekday that comes after as many more weekdays as there are holidays
+        before it.  Those are the holidays whose own index is not greater; they are looked
+        up by blocks of indexes, as in ``holidays_before``.
+        """
+        bits = ((i, bit) for i, bitmap in enumerate(self.bitmaps) for bit in range(BLOCK_DAYS) if bitmap >> bit & 1)
+        monday_based = [(self.first_block + i) * BLOCK_DAYS + bit + 3 for i, bit in bits]
+        indexes = [5 * (day // 7) + min(day % 7, 5) - earlier for earlier, day in enumerate(monday_based)]
+        weekdays = index.cast("long")
+        if indexes:
+            first = indexes[0] // BLOCK_DAYS
+            # An empty block at either end stands for all indexes outside the span.
+            blocks: list[list[int]] = [[] for _ in range(first, indexes[-1] // BLOCK_DAYS + 3)]
+            for i in indexes:
+                blocks[i // BLOCK_DAYS - first + 1].append(i)
+            block = F.least(F.greatest(floor_div(weekdays, BLOCK_DAYS) - F.lit(first - 1), F.lit(0)), F.lit(len(blocks) - 1)).cast("int")
+            in_block = F.split(F.get(F.split(F.lit("|".join(",".join(map(str, held)) for held in blocks)), "[|]", -1), block), ",")
+            near = F.filter(in_block, lambda i: (i != "") & (i.cast("long") <= index))
+            weekdays = weekdays + F.get(_long_array(list(accumulate(map(len, blocks), initial=0))), block) + F.size(near)
+        return floor_div(weekdays, 5) * F.lit(7) + F.pmod(weekdays, F.lit(5)) - F.lit(3)
+
     def with_business_days(self, df: DataFrame, start: str, end: str, out: str = "business_days") -> DataFrame:
         """Add the signed business days from ``start`` to ``end`` (both date columns).
 

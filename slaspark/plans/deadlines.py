@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from slaspark.functions.business_days import BusinessCalendar
 from slaspark.functions.text import robot_nickname
-from slaspark.operators.joins import checked_broadcast
 from slaspark.plans.calendar import load_calendar
 from slaspark.plans.report import recoded_urgency, scope_cases, sla_days_for
 from slaspark.plans.tickets import ingested_tickets
@@ -22,25 +21,10 @@ EPOCH = dt.date(1970, 1, 1)
 def add_due_dates(df: DataFrame, calendar: BusinessCalendar, open_col: str, days_col: str, out: str = "due_date") -> DataFrame:
     """Add the ``(days + 1)``-th business day on or after ``open_col``.
 
-    A ticket resolved on or before that day has used at most ``days`` business
-    days.  Business days are strictly increasing in the business-day index, so
-    the due day is found by an equi-join of the target index against a lookup
-    of the business days spanning the tickets' opening dates, one row per day.
+    A ticket resolved on or before that day has used at most ``days`` business days.
     """
-    spark = df.sparkSession
-    bounds = df.agg(F.min(open_col).alias("lo"), F.max(open_col).alias("hi"), F.max(days_col).alias("d")).first()
-    if bounds["lo"] is None:
-        return df.withColumn(out, F.lit(None).cast("date"))
-    # Enough weeks to hold days + 1 business days even if every holiday falls inside.
-    margin = 7 * ((int(bounds["d"] or 0) + 1 + calendar.holidays) // 5 + 2)
-    lo = (bounds["lo"] - EPOCH).days
-    hi = (bounds["hi"] - EPOCH).days + margin
-    day = F.col("id").cast("int")
-    target = calendar.business_index(day)
-    days = spark.range(lo, hi + 1).where(calendar.business_index(day + 1) > target)
-    business = days.select(target.alias("__target"), F.date_from_unix_date(day).alias(out))
-    keyed = df.withColumn("__target", calendar.business_index(F.unix_date(F.col(open_col))) + F.col(days_col))
-    return keyed.join(checked_broadcast(business), "__target", "left").drop("__target")
+    due = calendar.business_day(calendar.business_index(F.unix_date(F.col(open_col))) + F.col(days_col))
+    return df.withColumn(out, F.date_from_unix_date(due.cast("int")))
 
 
 def sla_due_dates(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:

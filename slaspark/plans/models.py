@@ -62,16 +62,16 @@ def opening_features(report: DataFrame) -> DataFrame:
 
 
 def _feature_stages() -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
-    return [*indexers, encoder, assembler]
+    return [indexer, encoder, assembler]
 
 
 def _split(report: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
-    feats = opening_features(report)
+    feats = storage.stored(opening_features(report), "opening-features")
     return feats.where(F.col("open_date") < F.lit(cutoff)), feats.where(F.col("open_date") >= F.lit(cutoff))
 
 
@@ -184,7 +184,7 @@ def symptom_category_classifier(spark: SparkSession, tables_dir: str) -> DataFra
     the model.
     """
     scoped = scope_cases(ingested_tickets(read_table(spark, tables_dir, "ticket_export")))
-    rows = scoped.select("case_id", "symptom_category", F.coalesce("summary", F.lit("")).alias("summary_text"))
+    rows = storage.stored(scoped.select("case_id", "symptom_category", F.coalesce("summary", F.lit("")).alias("summary_text")), "summaries")
     labelled = rows.where(F.col("symptom_category").isNotNull())
     train, test = labelled.where(~held_out()), labelled.where(held_out())
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from slaspark.functions.dates import week_start
 from slaspark.plans.report import REPORT_SQL_CTES, _map_lookup, profile_from_tables, report_from_tables, sla_days_for
+from slaspark.sources.storage import stored
 from slaspark.sources.tables import Tables
 
 # Allowed business days under the proposed policy of the what-if comparison.
@@ -104,13 +105,14 @@ def symptom_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_robots(report: DataFrame, k: int = 10) -> DataFrame:
     """Robots whose competition rank by ticket count is at most ``k`` (ties kept).
 
-    The k-th largest count comes from a bounded top-k; the ranks are computed
+    The counts are stored once.  The k-th largest comes from a bounded top-k; the ranks are computed
     on the distinct counts at or above it (at most k values), so no step
     gathers all robots into one task.
     """
     counts = report.groupBy("assistant_id").agg(
         F.max("assistant_nickname").alias("assistant_nickname"), F.count(F.lit(1)).alias("tickets")
     )
+    counts = stored(counts, "robot-counts")
     top = counts.select("tickets").orderBy(F.desc("tickets")).limit(k).collect()
     if not top:
         return counts.select("assistant_id", "assistant_nickname", "tickets", F.lit(None).cast("long").alias("rank")).limit(0)

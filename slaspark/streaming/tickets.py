@@ -88,27 +88,25 @@ def run_history_stream(
 def run_quarantine_stream(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Append every distinct export row with unusable dates to a quarantine, with a reason."""
+    """Append export rows with unusable dates to a quarantine, with a reason.
+
+    A batch never reads the earlier ones; rows that were delivered again are dropped on reading.
+    """
     table = BatchVersionedTable(spark, table_dir)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        if table.committed_attempt(batch_id) is not None:
-            return
         bad = (
             batch.dropDuplicates(["nro_caso", "exported_at"])
             .withColumn("reason", date_problem())
             .where(F.col("reason").isNotNull())
             .select(F.col("nro_caso").alias("case_id"), "exported_at", "fecha_apertura", "fecha_resuelto", "reason")
         )
-        earlier = table.read_all(before=batch_id)
-        if earlier is not None:
-            bad = bad.join(earlier.select("case_id", "exported_at"), ["case_id", "exported_at"], "left_anti")
         table.write(bad, batch_id)
 
     _run(export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(route), checkpoint_dir)
     rows = table.read_all()
     schema = "case_id bigint, exported_at timestamp, fecha_apertura string, fecha_resuelto string, reason string"
-    return rows if rows is not None else spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.dropDuplicates(["case_id", "exported_at"])
 
 
 def run_export_volume_stream(
@@ -116,31 +114,25 @@ def run_export_volume_stream(
 ) -> DataFrame:
     """Hourly counts of exported rows, distinct tickets and resolved versions.
 
-    A streaming aggregation keeps, in Spark's checkpointed state store, the
-    running counts per hour and ticket; each micro-batch emits the keys it
-    changed and they replace the earlier ones.  No watermark is set, so a row is
+    Each micro-batch appends its own counts per hour and ticket under its number, and
+    reading adds them up.  So no state is kept, a replayed batch counts once, and a row is
     counted in its hour however late its file arrives.
     """
-    key = ["window_start", "window_end", "nro_caso"]
-    # Running counts only grow, so the greatest is the latest.
-    latest = lambda counts: counts.groupBy(*key).agg(F.max("rows").alias("rows"), F.max("resolved_versions").alias("resolved_versions"))
-    table = ChangeTable(spark, table_dir, latest)
-    stream = export_stream(spark, source_dir, max_files_per_trigger)
-    per_ticket = stream.groupBy(F.window("exported_at", "1 hour").alias("w"), "nro_caso").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("estado").isin(list(RESOLVED_STATES))).alias("resolved_versions"),
-    )
-    per_ticket = per_ticket.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "nro_caso", "rows", "resolved_versions")
-    _run(per_ticket.writeStream.outputMode("update").foreachBatch(table.append), checkpoint_dir)
-    stored = table.read()
-    schema = "window_start timestamp, window_end timestamp, rows bigint, tickets bigint, resolved_versions bigint"
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.groupBy("window_start", "window_end").agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("tickets"),
-        F.sum("resolved_versions").cast("long").alias("resolved_versions"),
-    )
+    table = BatchVersionedTable(spark, table_dir)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        per_ticket = batch.groupBy(F.window("exported_at", "1 hour").alias("w"), "nro_caso").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("estado").isin(list(RESOLVED_STATES))).alias("resolved_versions"),
+        )
+        table.write(per_ticket.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "nro_caso", "rows", "resolved_versions"), batch_id)
+
+    _run(export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(count), checkpoint_dir)
+    counts = table.read_all()
+    if counts is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, rows bigint, tickets bigint, resolved_versions bigint")
+    totals = {"rows": F.sum("rows"), "tickets": F.count_distinct("nro_caso"), "resolved_versions": F.sum("resolved_versions")}
+    return counts.groupBy("window_start", "window_end").agg(*[total.alias(name) for name, total in totals.items()])
 
 
 def report_changes(batch: DataFrame, tables: Tables, calendar: BusinessCalendar, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
