@@ -100,11 +100,19 @@ def filed_patterns(pages: DataFrame, url: str, rules: tuple[PatternRule, ...]) -
     return ranked.agg(F.min_by("word", F.struct(F.coalesce("n", F.lit(0)), "word")).alias("word"))
 
 
-def matched_patterns(pages: DataFrame, url: str, rules: tuple[PatternRule, ...]) -> DataFrame:
-    """The distinct addresses that match a pattern rule, with the ``decision`` of the first such rule."""
-    words = pages.select(F.col(url).alias("url"), F.explode(_words(url)).alias("word"))
-    candidates = words.join(F.broadcast(filed_patterns(pages, url, rules)), "word")
-    return candidates.where("url rlike pattern").groupBy("url").agg(F.min_by("decision", "number").alias("decision"))
+def pattern_verdict(pages: DataFrame, url: str, rules: tuple[PatternRule, ...]) -> Column:
+    """The ``decision`` of the first pattern rule that matches an address, or null.
+
+    The filed rules become a constant, in which each address looks up its words.
+    """
+    filed: dict[str, list[Column]] = {}
+    for rule in filed_patterns(pages, url, rules).collect():  # a row for each rule
+        filed.setdefault(rule["word"], []).append(F.struct(*[F.lit(rule[name]).alias(name) for name in ("number", "decision", "pattern")]))
+    if not filed:
+        return F.lit(None).cast("string")
+    index = F.create_map(*[column for word, held in filed.items() for column in (F.lit(word), F.array(*held))])
+    candidates = F.flatten(F.filter(F.transform(_words(url), lambda word: F.try_element_at(index, word)), F.isnotnull))
+    return F.array_min(F.filter(candidates, lambda rule: F.rlike(F.col(url), rule["pattern"])))["decision"]
 
 
 def site_rule(rules: tuple[SiteRule, ...], host: Column, path: Column) -> Column:
@@ -128,8 +136,7 @@ def judge_urls(
     the four added ones are replaced.
     """
     rest = [F.col(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    matched = matched_patterns(pages, url, patterns).select(F.col("url").alias("__url"), F.col("decision").alias("__decision"))
-    judged = pages.select(*rest, url_host(url).alias("host"), url_path(url).alias("path")).join(matched, F.col(url) == F.col("__url"), "left")
+    judged = pages.select(*rest, url_host(url).alias("host"), url_path(url).alias("path"), pattern_verdict(pages, url, patterns).alias("__decision"))
     judged = judged.withColumn("__site", site_rule(sites, F.col("host"), F.col("path")))
     return judged.select(*rest, "host", "path", F.col("__site.rule").alias("rule"), F.coalesce("__site.verdict", "__decision", F.lit("allow")).alias("verdict"))
 
