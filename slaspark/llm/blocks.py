@@ -11,33 +11,56 @@ sent once per block, and no task holds more than one block or one key range.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slaspark.sources.storage import stored
+
 #: Bytes of text per block; a task's memory is about 30 times this.
 BLOCK_BYTES = 8 << 20
 BLOCK = "__block"
 
 
+def block_limits(docs: DataFrame, doc_id: str, text: str, block_bytes: int) -> list:
+    """The least id of every block but the first, so that a block begins after every ``block_bytes`` of text.
+
+    Texts are added up in the order of their ids: within each of several ranges of ids, and
+    over the ranges before it.
+    """
+    sized = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size"))
+    sized = stored(sized.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "text-sizes")
+    parts = sized.groupBy("part").agg(F.sum("size").alias("total"))
+    parts = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
+    earlier = F.sum("size").over(Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, -1))
+    begins = sized.withColumn("earlier", F.coalesce(earlier, F.lit(0))).join(F.broadcast(parts), "part")  # a row for each range
+    blocks = begins.groupBy(F.floor((F.col("before") + F.col("earlier")) / block_bytes).alias("block")).agg(F.min("id").alias("first"))
+    return sorted({row["first"] for row in blocks.where("block > 0 and first is not null").collect()})
+
+
 def with_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Deal documents into blocks of rising ids; returns them with ``__block``, and the number of blocks.
 
-    The cuts are quantiles of the ids, so ids may be clustered.  Null ids come first.
+    A block holds ``block_bytes`` of text and at most one more id.  Ids may be numbers or
+    text; null ids come first.
     """
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n = max(1, math.ceil(size / block_bytes))
-    cuts = np.array(docs.approxQuantile(doc_id, [i / n for i in range(1, n)], 0.1 / n) if n > 1 else [], dtype=np.float64)
+    limits = block_limits(docs, doc_id, text, block_bytes)
+    if not limits:
+        return docs.withColumn(BLOCK, F.lit(0)), 1
+
+    def block_of(ids: pa.Array) -> pa.Array:
+        values = ids.fill_null(limits[0]).to_numpy(zero_copy_only=False)
+        blocks = np.searchsorted(np.array(limits, dtype=values.dtype), values, side="right")
+        return pa.array(np.where(ids.is_null().to_numpy(zero_copy_only=False), 0, blocks).astype(np.int32))
+
+    return docs.withColumn(BLOCK, F.arrow_udf(block_of, "int")(doc_id)), len(limits) + 1
 
-    @F.pandas_udf("int")
-    def block_of(ids):
-        return ids.map(lambda _: 0) if not len(cuts) else ids.__class__(np.searchsorted(cuts, ids, side="right").astype(np.int32))
 
-    ids: Column = F.coalesce(F.col(doc_id).cast("double"), F.lit(float("-inf")))
-    return docs.withColumn(BLOCK, block_of(ids) if n > 1 else F.lit(0)), n
+def in_order(table: pa.Table, *columns: str) -> pa.Table:
+    """The rows sorted by the columns, nulls first."""
+    return table.take(pc.sort_indices(table, sort_keys=[(c, "ascending") for c in columns], null_placement="at_start"))
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slaspark.llm.blocks import BLOCK, BLOCK_BYTES, by_range, key_ranges, pack, unpack, with_blocks
+from slaspark.llm.blocks import BLOCK, BLOCK_BYTES, by_range, in_order, key_ranges, pack, unpack, with_blocks
 from slaspark.llm.words import Words, find_words
 
 WINDOW = 20
@@ -29,19 +30,20 @@ def remove_repeated_passages(
     """Remove every word that lies in a window of ``window`` words which starts earlier too.
 
     Earlier means a smaller id, or an earlier word of the same document.  Windows are
-    judged on the texts as given.  Returns the input columns, with the kept words
-    joined by single spaces as ``text``, plus ``n_words``, ``n_removed`` and
-    ``removed``, the intervals (first word, words) taken out.  Input columns of
-    those three names are replaced.  A null or empty text gives an empty text;
-    texts shorter than a window stay whole.  Rows that share an id are taken in
-    the order of their texts, null ids first.
+    judged on the texts as given.  Returns the input columns, with ``text`` less those
+    words and the white space after each, plus ``n_words``, ``n_removed`` and
+    ``removed``, the intervals (first word, words) taken out.  Everything else in a text
+    stays as it is, line breaks and indentation included.  Input columns of those three
+    names are replaced.  Null and empty texts stay so, as do texts shorter than a window.
+    Ids may be numbers or text.  Rows that share an id are taken in the order of their
+    texts, null ids first.
     """
     added = T.StructType.fromDDL("n_words long, n_removed long, removed array<struct<first:long,words:long>>")
     dealt, n_ranges = with_blocks(docs.drop(*added.names), doc_id, text, block_bytes)
     out_schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in docs.schema if f.name not in added.names), *added])
 
     def windows(table: pa.Table) -> tuple[pa.Table, Words, np.ndarray, np.ndarray]:
-        table = table.sort_by([(doc_id, "ascending"), (text, "ascending")])
+        table = in_order(table, doc_id, text)
         words = find_words(table[text])
         return table, words, *words.windows(words.hashes(), window)
 
@@ -70,7 +72,7 @@ def remove_repeated_passages(
         np.add.at(cover, begin[repeat], 1)
         np.add.at(cover, begin[repeat] + window, -1)
         gone = np.cumsum(cover[:-1]) > 0
-        out = table.set_column(table.column_names.index(text), text, join_words(words, ~gone))
+        out = table.set_column(table.column_names.index(text), text, without_words(table[text], words, gone))
         total = np.concatenate([[0], np.cumsum(gone)])
         out = out.append_column("n_words", pa.array(words.counts))
         out = out.append_column("n_removed", pa.array(np.diff(total[words.first])))
@@ -81,22 +83,18 @@ def remove_repeated_passages(
     return dealt.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(remove, out_schema)
 
 
-def join_words(words: Words, keep: np.ndarray) -> pa.Array:
-    """The kept words of each text, joined by single spaces."""
-    doc = words.doc[keep]
-    starts, ends = words.starts[keep], words.ends[keep]
-    last = np.ones(len(doc), dtype=bool)
-    last[:-1] = doc[1:] != doc[:-1]
-    # Each kept word but a text's last takes the byte behind it along, which becomes the space.
-    lengths = ends - starts + ~last
-    edge = np.zeros(len(words.data) + 2, dtype=np.int8)
-    edge[starts] += 1
-    edge[ends + ~last] -= 1
-    data = words.data.copy()
-    data[ends[~last]] = 32
-    data = data[np.cumsum(edge[: len(data)], dtype=np.int8).astype(bool)]
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(doc, weights=lengths, minlength=len(words.counts)))]).astype(np.int64)
-    return pa.Array.from_buffers(pa.large_string(), len(words.counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.string())
+def without_words(texts: pa.ChunkedArray, words: Words, gone: np.ndarray) -> pa.ChunkedArray:
+    """The texts without some of their words and the white space that follows each of those."""
+    upto, doc = words.ends.copy(), words.doc
+    followed = np.flatnonzero(doc[1:] == doc[:-1])
+    upto[followed] = words.starts[followed + 1]
+    edge = np.zeros(len(words.data) + 1, dtype=np.int8)
+    edge[words.starts[gone]] += 1
+    edge[upto[gone]] -= 1
+    kept = np.cumsum(edge[:-1], dtype=np.int8) == 0
+    offsets = np.concatenate([[0], np.cumsum(kept)])[words.offsets]
+    data = pa.Array.from_buffers(pa.large_string(), len(words.counts), [None, pa.py_buffer(offsets), pa.py_buffer(words.data[kept])])
+    return pc.if_else(texts.is_valid(), data.cast(pa.string()), None)
 
 
 def _intervals(words: Words, gone: np.ndarray) -> pa.Array:
@@ -113,4 +111,5 @@ def _intervals(words: Words, gone: np.ndarray) -> pa.Array:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing the corpus's repeated passages leaves of each document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"), "removed")

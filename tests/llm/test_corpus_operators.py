@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slaspark.llm import byte_pairs, exact_copies, language_model, near_copies, packing, passages, text_quality, toxicity, url_rules
+from slaspark.llm.blocks import BLOCK, with_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, score string, kept string, n_words string, ids string, component_id string"
@@ -53,22 +54,40 @@ def as_set(df, *columns):
     return Counter(tuple(row) for row in df.select(*columns).collect())
 
 
-def test_passages_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("as_text", [False, True])
+def test_passages_equal_brute_force(docs, rows, as_text):
+    if as_text:
+        docs, rows = docs.withColumn("doc_id", F.col("doc_id").cast("string")), [(None if r[0] is None else str(r[0]), *r[1:]) for r in rows]
     seen, want = set(), Counter()
-    for doc_id, text in sorted(((r[0], r[1]) for r in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
-        words = WORD.findall(text or "")
-        gone = set()
+    for doc_id, text in sorted(((r[0], r[1]) for r in rows), key=lambda r: (r[0] is not None, r[0] or rows[0][0], r[1] is not None, r[1] or "")):
+        found = list(re.finditer(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*", text or ""))
+        words, gone = [m[1] for m in found], set()
         for i in range(len(words) - 9):
             window = tuple(words[i : i + 10])
             if window in seen:
                 gone.update(range(i, i + 10))
             seen.add(window)
-        want[doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)] += 1
+        left = text
+        for i in sorted(gone, reverse=True):
+            # The white space after a text's last word stays.
+            left = left[: found[i].start()] + left[found[i].end() if i + 1 < len(found) else found[i].end(1) :]
+        want[doc_id, len(words), len(gone), left] += 1
     for block_bytes in (1 << 23, 3000):  # one block, and many
         got = passages.remove_repeated_passages(docs, window=10, block_bytes=block_bytes)
         assert as_set(got, "doc_id", "n_words", "n_removed", "text") == want
 
 
+def test_blocks_hold_their_bytes_and_one_more_id(spark):
+    sizes = [5000] + [10] * 3000 + [20_000] + [700] * 100 + [0] * 50
+    for kind in ("long", "string"):
+        docs = spark.createDataFrame([(None if i % 500 == 7 else i, "x" * n) for i, n in enumerate(sizes)], "id long, text string")
+        dealt, n = with_blocks(docs.withColumn("id", F.col("id").cast(kind)).repartition(5), "id", "text", 8000)
+        blocks = dealt.groupBy(BLOCK).agg(F.sum(F.length("text")).alias("bytes"), F.max(F.length("text")).alias("longest"), F.min("id"), F.max("id"), F.count_if(F.isnull("id")))
+        blocks = sorted(map(tuple, blocks.collect()))
+        assert [b[0] for b in blocks] == list(range(n)) and all(size < 8000 + longest for _, size, longest, *_ in blocks)
+        assert all(a[4] < b[3] for a, b in zip(blocks, blocks[1:])) and blocks[0][5] == sum(b[5] for b in blocks) > 0
+
+
 def test_near_copies_equal_brute_force(docs, rows):
     rows = [r for r in rows if r[0] is not None]
     sets = []
@@ -343,12 +362,22 @@ def test_url_patterns_are_found_by_their_words(spark):
     hosts = ["a.org", "casino.org", "my-poker.org", "ad.a.org", "ads.a.org", "tracker.site", "TRACK.site", "casinos.org"]
     hosts += [f"www.{word}-a.org" for word in url_rules.HOST_WORDS]
     urls = [f"http://{host}/{path}" for host in hosts for path in paths]
-    found = url_rules.matched_patterns(spark.createDataFrame([(u,) for u in urls], "url string"), "url", url_rules.PATTERN_RULES)
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = pages.where(url_rules.pattern_verdict(pages, "url", url_rules.PATTERN_RULES).isNotNull())
     assert {r["url"] for r in found.collect()} == {u for u in urls if any(re.search(rule.pattern, u) for rule in url_rules.PATTERN_RULES)}
     for rule in url_rules.PATTERN_RULES:  # the words that a rule is filed under are in all its matches
         assert all(set(rule.words) <= set(re.split("[^a-z0-9]+", u.lower())) for u in urls if re.search(rule.pattern, u))
 
 
+def test_the_first_matching_pattern_decides_and_nothing_is_joined(spark, capsys):
+    rules = tuple(url_rules.PatternRule(*r) for r in (("allow", "a.*b", ("a", "b")), ("block", "a", ("a",)), ("allow", "c", ("c",)), ("block", "[", ("never",))))
+    pages = spark.createDataFrame([("a/b",), ("b/a",), ("c/a/b",), ("c",), ("d",), (None,), ("a/b",)], "url string")
+    judged = pages.select("url", url_rules.pattern_verdict(pages, "url", rules).alias("verdict"))
+    assert as_set(judged, "url", "verdict") == {("a/b", "allow"): 2, ("b/a", "block"): 1, ("c/a/b", "allow"): 1, ("c", "allow"): 1, ("d", None): 1, (None, None): 1}
+    url_rules.judge_urls(pages).explain()
+    assert not re.search("Join|Exchange|Python", capsys.readouterr().out)
+
+
 def test_url_hosts_are_judged_by_their_words(spark):
     """Made-up hosts."""
     blocked = ["best-bets.org", "www.poker.org:80", "online-pharmacy.org", "Pills.shop.org", "adult-chat.org", "a.xxx", "spam-nest.org", "x.ads.org", "casino"]
