@@ -100,6 +100,16 @@ def new_version(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def rename_parts(spark: SparkSession, path: str, ending: str) -> None:
+    """Give the files that a job has just written to ``path`` the ending that their readers look for."""
+    fs, folder = _fs_path(spark, path)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("part-"):
+            fs.rename(status.getPath(), new_path(folder, name.split(".")[0] + ending))
+
+
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table in ``table_dir`` and return its path.
 
