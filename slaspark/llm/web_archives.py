@@ -6,6 +6,10 @@ more than ARC has, so record ids, dates, types and payload digests are made from
 Ids depend on the content alone, so a repeated conversion gives the same ones.  Of
 captures with equal payloads one is written whole and the others refer to it.
 
+Old crawlers were careless: HTTP heads may end their lines without a carriage return, and
+lengths or header lines may be wrong.  What cannot be read is set aside with a reason, and
+reading goes on at the next header line.
+
 Archives may be gzip-compressed.  One task reads a whole file, so files should stay far
 below 2 GB, as crawlers write them.
 """
@@ -16,6 +20,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slaspark.operators.joins import checked_broadcast
-from slaspark.sources.storage import new_run_dir, stored
+from slaspark.sources.storage import new_run_dir, rename_parts, stored
 
 #: HTTP header with the number a crawler gave to a capture.
 NUMBER_HEADER = "X-Capture-Number"
@@ -37,10 +42,16 @@ ARC_FIELDS = {
 #: Bytes of payload that leave a reading task at once, and originals small enough to broadcast.
 BATCH_BYTES, MAX_BROADCAST_ORIGINALS = 8 << 20, 200_000
 
-CAPTURES = "record_id string, number long, url string, ip string, date string, content_type string, headers binary, payload binary, payload_bytes long, payload_digest string"
+#: Longer records are compressed in several parts.
+MEMBER_BYTES = (1 << 24) - 1
+
+CAPTURES = "problem string, record_id string, number long, url string, ip string, date string, content_type string, headers binary, payload binary, payload_bytes long, payload_digest string"
 RECORDS = "record_id string, record_type string, number long, url string, date string, refers_to string, payload binary, payload_bytes long, payload_digest string"
 
 
+_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -49,33 +60,45 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     """An HTTP response's head, with its blank line, and its payload.  Other blocks are all payload."""
     if not block.startswith(b"HTTP/"):
         return b"", block
-    head, gap, payload = block.partition(b"\r\n\r\n")
-    return head + gap, payload
+    end = _BLANK_LINE.search(block)
+    return (block[: end.end()], block[end.end() :]) if end else (block, b"")
 
 
 def _number(head: bytes) -> int | None:
-    for line in head.split(b"\r\n")[1:]:
+    """The capture's number, if its HTTP head has one that is a number."""
+    for line in head.splitlines()[1:]:
         name, _, value = line.partition(b":")
         if name.strip().lower() == NUMBER_HEADER.lower().encode():
-            return int(value)
+            return int(value) if value.strip().isdigit() and len(value.strip()) < 19 else None
     return None
 
 
 def parse_arc(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields and block of each record.  A record cut off at the end is kept as far as it goes."""
-    fields = ARC_FIELDS["1"].split()
+    """The header fields and block of each record.
+
+    A record cut off at the end is kept as far as it goes.  Where a header line is due but
+    none is found, the only field is ``problem`` and the block is all that was passed over.
+    """
+    fields, lost = ARC_FIELDS["1"].split(), []
     while line := file.readline():
-        if not line.strip():
-            continue
         text = line.decode("utf-8", "replace").rstrip("\r\n")
-        if text.startswith("filedesc://"):
-            block = file.read(int(text.rsplit(" ", 1)[1])).decode("utf-8", "replace").split("\n")
-            fields = (block[1] if len(block) > 1 and block[1].strip() else ARC_FIELDS[block[0][:1]]).split()
-            continue
+        about = text.startswith("filedesc://") and text.rsplit(" ", 1)[-1].isdigit()
         values = text.rsplit(" ", len(fields) - 1)  # an old crawler's address may hold spaces
-        if len(values) < len(fields) or not values[-1].isdigit():
-            raise ValueError(f"not an ARC header line: {text[:200]}")
-        yield dict(zip(fields, values)), file.read(int(values[-1]))
+        found = dict(zip(fields, values)) if len(values) == len(fields) else {}
+        captured = found.get("Archive-length", "").isdigit() and found.get("Archive-date", "").isdigit()
+        if lost and (about or captured):
+            yield {"problem": f"no header line: {lost[0][:200].decode('utf-8', 'replace').strip()}"}, b"".join(lost)
+            lost = []
+        if about:
+            block = file.read(int(text.rsplit(" ", 1)[1])).decode("utf-8", "replace").split("\n")
+            named = block[1].split() if len(block) > 1 else []
+            fields = named if "Archive-length" in named else ARC_FIELDS.get(block[0][:1], ARC_FIELDS["1"]).split()
+        elif captured:
+            yield found, file.read(int(found["Archive-length"]))
+        elif line.strip():
+            lost.append(line)
+    if lost:
+        yield {"problem": f"no header line: {lost[0][:200].decode('utf-8', 'replace').strip()}"}, b"".join(lost)
 
 
 def parse_warc(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -117,15 +140,19 @@ def _read_files(spark: SparkSession, path: str, ddl: str, read_file) -> DataFram
 
 
 def read_arcs(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The captures in a folder of ARC files; without ``payloads`` that column is null."""
+    """The captures in a folder of ARC files; without ``payloads`` that column is null.
+
+    A row with a ``problem`` stands for what could not be read, which is its payload.
+    """
 
     def captures(file: io.BufferedIOBase) -> Iterator[dict]:
         for fields, block in parse_arc(file):
             head, payload = split_http(block)
-            row = {"number": _number(head), "url": fields["URL"], "ip": fields["IP-address"], "date": fields["Archive-date"], "content_type": fields["Content-type"]}
+            names = {"url": "URL", "ip": "IP-address", "date": "Archive-date", "content_type": "Content-type"}
+            row = {"number": _number(head)} | {column: fields.get(name) for column, name in names.items()}
             digest = payload_digest(payload)
             name = uuid.uuid5(uuid.NAMESPACE_URL, "\n".join([*map(str, row.values()), digest]))
-            yield row | {"record_id": f"urn:uuid:{name}", "headers": head, "payload": payload if payloads else None, "payload_bytes": len(payload), "payload_digest": digest}
+            yield row | {"problem": fields.get("problem"), "record_id": f"urn:uuid:{name}", "headers": head, "payload": payload if payloads else None, "payload_bytes": len(payload), "payload_digest": digest}
 
     return _read_files(spark, path, CAPTURES, captures)
 
@@ -142,39 +169,62 @@ def _warc_record(kind: str, block: Column, *more: tuple[str, Column]) -> Column:
         ("Content-Type", F.when(F.length("headers") > 0, "application/http; msgtype=response").otherwise(F.col("content_type"))),
         ("Content-Length", F.length(block).cast("string")),
     ]
-    head = F.concat(F.lit("WARC/1.1\r\n"), *[F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) for name, value in fields], F.lit("\r\n"))
-    return F.concat(head.cast("binary"), block).cast("string").alias("value")
+    head = F.concat(F.lit("WARC/1.1\r\n"), *[F.concat(F.lit(f"{name}: "), F.coalesce(value, F.lit("-")), F.lit("\r\n")) for name, value in fields], F.lit("\r\n"))
+    return F.concat(head.cast("binary"), block, F.lit("\r\n\r\n").cast("binary")).alias("record")
+
+
+def _write_members(records: DataFrame, path: str) -> None:
+    """Write each record as a gzip member of its own, as WARC readers expect.
+
+    A member ends with the length of its content, whose highest byte is 0 below 16 MB.  That
+    byte is left to the text writer, which ends every value with its separator.
+    """
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for record in batch.column(0).to_pylist():
+                parts = [gzip.compress(record[at : at + MEMBER_BYTES], mtime=0)[:-1] for at in range(0, len(record), MEMBER_BYTES)]
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["member"])
+
+    records.mapInArrow(compress, "member binary").select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+    rename_parts(records.sparkSession, path, ".warc.gz")
 
 
 def convert_arcs(spark: SparkSession, path: str, min_bytes: int = 0) -> str:
     """Write the captures in a folder of ARC files as WARC files; returns their folder.
 
-    Of captures with equal payloads of at least ``min_bytes``, the one with the greatest
-    number is a ``response`` and the others are ``revisit`` records without payload.
-    Captures that also share the number are all responses; one without a number is a
-    response only if no equal one has a number.
+    Of captures with equal payloads of at least ``min_bytes`` one is a ``response`` and the
+    others are ``revisit`` records without payload.  The response is the one with the
+    greatest number, or without numbers the latest, ties decided by the record ids.
+    Captures that share that number, or are the same in all, are all responses.  What could
+    not be read is set aside; see ``unread_parts``.
     """
     heads = stored(read_arcs(spark, path, payloads=False), "web-archives")
-    groups = heads.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-    latest = groups.agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("number", "record_id", "url", "date")).alias("original")).where("n > 1")
+    captured = heads.where("problem is null")
+    groups = captured.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
+    latest = groups.agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("number", "date", "record_id", "url")).alias("original")).where("n > 1")
     latest = stored(latest.select("payload_digest", "original"), "web-archives")
-    numbers = checked_broadcast(latest.select("payload_digest", F.lit(True).alias("copied"), F.col("original.number").alias("kept")), MAX_BROADCAST_ORIGINALS)
+    is_original = F.coalesce(F.col("number") == F.col("original.number"), F.col("original.number").isNull() & (F.col("record_id") == F.col("original.record_id")))
 
-    whole = read_arcs(spark, path).join(numbers, "payload_digest", "left").where(F.col("copied").isNull() | F.col("number").eqNullSafe(F.col("kept")))
-    revisits = heads.join(latest, "payload_digest").where(~F.col("number").eqNullSafe(F.col("original.number")))
+    whole = read_arcs(spark, path).where("problem is null").join(checked_broadcast(latest, MAX_BROADCAST_ORIGINALS), "payload_digest", "left")
+    whole = whole.where(F.col("original").isNull() | is_original)
+    revisits = captured.join(latest, "payload_digest").where(~is_original)
     revisits = revisits.select(_warc_record(
         "revisit", F.col("headers"),
         ("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         ("WARC-Refers-To", F.concat(F.lit("<"), F.col("original.record_id"), F.lit(">"))),
         ("WARC-Refers-To-Target-URI", F.col("original.url")), ("WARC-Refers-To-Date", _warc_date("original.date")),
     ))
-    records = whole.select(_warc_record("response", F.concat("headers", "payload"))).unionByName(revisits)
     out = new_run_dir(spark, "web-archives") + "/warc"
-    # A record ends with two line breaks, which the text writer adds.
-    records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(out)
+    _write_members(whole.select(_warc_record("response", F.concat("headers", "payload"))).unionByName(revisits), out)
     return out
 
 
+def unread_parts(spark: SparkSession, path: str) -> DataFrame:
+    """What could not be read in a folder of ARC files: the ``problem`` and the bytes passed over."""
+    return read_arcs(spark, path).where("problem is not null").select("problem", F.concat("headers", "payload").alias("content"))
+
+
 def read_warcs(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The records in a folder of WARC files; length and digest are those of the full payload.
 
