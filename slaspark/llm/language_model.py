@@ -1,14 +1,19 @@
 """Scoring of texts with a word model learned from the corpus.
 
-The model is a weighted backoff automaton.  Each known word is a state; an arc
-leads from a state to the word that follows it in the training texts, and a
-failure arc leads back to the root, where every word has an arc of its own.
-Reading a text from left to right carries the state along and adds the
-log-probabilities of the arcs taken.
-
-The model grows with the corpus, so no task holds it whole: each block of
-documents asks for the counts of just the words and word pairs it contains and
-builds that part of the automaton.
+The model is a weighted backoff automaton.  Its states are the contexts seen in the
+training texts: two words, one word, or none (the root).  A state has an arc for each
+word that followed its context.  For all other words a failure arc leads, at a price, to
+the state of the context without its first word; the root has an arc for every word.
+Reading a text from left to right takes one arc a word, with the failures before it, and
+adds up their log-probabilities.
+
+The model grows with the corpus, so no task holds it whole: each block of documents asks
+for the counts of just the runs of one to three words that it contains, and builds that
+part of the automaton.  Which arc a word takes follows from the run of words that ends
+there, so all steps of a block's texts are looked up in the finished table at once.
+
+Longer runs are told apart by 48 bits.  Where two share them their counts are added up,
+which raises the probability of a rare run a little.
 """
 
 from __future__ import annotations
@@ -19,17 +24,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slaspark.llm.blocks import BLOCK, BLOCK_BYTES, by_range, key_ranges, pack, unpack, with_blocks
+from slaspark.llm.blocks import BLOCK, by_range, key_ranges, pack, unpack, with_blocks
 from slaspark.llm.words import find_words, mix
 
 #: Added to each count of the root's arcs.
 ROOT_ADDED = 0.1
-#: Share of a state's probability given to its own arcs, for states seen often.
-ARC_SHARE = 0.5
+#: Share of its probability that a state gives to its own arcs once it was seen often, by the words of its context.
+ARC_SHARES = (0.5, 0.8)
+#: Bytes of text per block; a task's memory is about 40 times this.
+MODEL_BLOCK_BYTES = 6 << 20
+_LONG_RUN = np.uint64((1 << 64) - (1 << 16))
 _TRAIN = "__train"
 
 
-def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def own_share(seen: np.ndarray, words: int) -> np.ndarray:
+    """The share of a state's own arcs; the failure arc has the rest, and all of it for a context never seen."""
+    return ARC_SHARES[words - 1] * seen / (seen + ARC_SHARES[words - 1])
+
+
+def arcs_of(n: np.ndarray, state: np.ndarray, seen: np.ndarray, words: int, shorter: np.ndarray) -> np.ndarray:
+    """The probability of each run's last word after the others.
+
+    ``n`` counts the runs, ``state`` is each one's context, ``seen`` counts the contexts, and
+    ``shorter`` is what the failure arc leads to.
+    """
+    own = own_share(seen, words)[state]
+    return own * n / np.maximum(seen[state], 1) + (1 - own) * shorter
+
+
+def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", block_bytes: int = MODEL_BLOCK_BYTES) -> DataFrame:
     """Log10-probability of every text under a model learned from the rows where ``train`` holds.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased; one end
@@ -45,65 +68,83 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
         schema = schema.add(name, kind)
 
     def read(table: pa.Table):
-        """Distinct words and word pairs, and for each token their positions there; pairs have none at a text's start."""
+        """The tokens of each text, the distinct runs of 1, 2 and 3, and the run of each length that ends at each token.
+
+        A run that would begin before its text has the number of runs, which is no run's.
+        """
         found = find_words(table[text], lower=True)
         words, word = np.unique(found.hashes(), return_inverse=True)
-        ends = found.first[1:] + np.arange(len(found.counts))
+        sizes = found.counts + 1
+        # The end of a text is a word of its own, numbered after all others.
         token = np.insert(word, found.first[1:], len(words))
-        follows = np.ones(len(token), dtype=bool)
-        follows[np.concatenate([[0], ends[:-1] + 1])] = False
-        known = np.append(words, np.uint64(0))
-        at = np.flatnonzero(follows)
-        pairs, pair = np.unique(mix(known[token[at - 1]] * np.uint64(3) + mix(known[token[at]])), return_inverse=True)
-        return found.counts + 1, words, token, pairs, at, pair
+        place = np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        hashes = mix(np.append(words, np.uint64(0))[token])
+        runs, ending, longer = [words], [token], np.append(words, np.uint64(0))[token]
+        for n in (1, 2):
+            longer = np.concatenate([longer[:1], mix(longer[:-1] * np.uint64(3) + hashes[1:])])
+            keys, which = np.unique(longer[place >= n] & _LONG_RUN, return_inverse=True)
+            at = np.full(len(token), len(keys))
+            at[place >= n] = which
+            runs.append(keys)
+            ending.append(at)
+        return sizes, runs, ending
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        sizes, words, token, pairs, at, pair = read(table)
+        sizes, runs, ending = read(table)
         learn = table[_TRAIN].to_numpy()
         row = np.repeat(learn, sizes)
-        word_n = np.bincount(token, weights=row, minlength=len(words) + 1)[:-1]
-        pair_n = np.bincount(pair, weights=row[at], minlength=len(pairs))
-        a, b = key_ranges(words, n_ranges), key_ranges(pairs, n_ranges)
-        cut = lambda values, cuts: pa.array([pack(values[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary())
         fixed = lambda value: pa.array([value] * n_ranges, pa.int64())
-        return pa.table({"range": pa.array(range(n_ranges), pa.int64()), "block": fixed(key[0].as_py()), "texts": fixed(int(learn.sum())), "words": cut(words, a), "word_n": cut(word_n, a), "pairs": cut(pairs, b), "pair_n": cut(pair_n, b)})
+        out = {"range": pa.array(range(n_ranges), pa.int64()), "block": fixed(key[0].as_py()), "texts": fixed(int(learn.sum()))}
+        for n, (keys, at) in enumerate(zip(runs, ending), 1):
+            cuts = key_ranges(keys, n_ranges)
+            counts = np.bincount(at, weights=row, minlength=len(keys) + 1)
+            for name, values in ((f"runs{n}", keys), (f"n{n}", counts)):
+                out[name] = pa.array([pack(values[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary())
+        return pa.table(out)
 
     def answer(table: pa.Table) -> pa.Table:
-        def totals(keys: str, counts: str) -> tuple[list[bytes], int, int]:
-            sent = [unpack(x.as_py()) for x in table[keys]]
+        out = {name: table[name] for name in ("range", "block")}
+        fixed = lambda value: pa.array([int(value)] * table.num_rows, pa.int64())
+        out["texts"] = fixed(np.sum(table["texts"].to_numpy()))
+        for n in (1, 2, 3):
+            sent = [unpack(x.as_py()) for x in table[f"runs{n}"]]
             _, which = np.unique(np.concatenate(sent), return_inverse=True)
-            n = np.bincount(which, weights=np.concatenate([unpack(x.as_py()) for x in table[counts]]))
+            total = np.bincount(which, weights=np.concatenate([unpack(x.as_py()) for x in table[f"n{n}"]]))
+            if n == 1:
+                out |= {"tokens": fixed(total.sum()), "distinct": fixed((total > 0).sum())}
             cuts = np.cumsum([0, *map(len, sent)])
-            return [pack(n[which[i:j]]) for i, j in zip(cuts, cuts[1:])], int(n.sum()), int((n > 0).sum())
-
-        word_n, tokens, distinct = totals("words", "word_n")
-        rows = table.num_rows
-        texts = int(np.sum(table["texts"].to_numpy()))
-        return pa.table({"range": table["range"], "block": table["block"], "texts": pa.array([texts] * rows), "tokens": pa.array([tokens] * rows), "distinct": pa.array([distinct] * rows), "word_n": pa.array(word_n, pa.binary()), "pair_n": pa.array(totals("pairs", "pair_n")[0], pa.binary())})
+            out[f"n{n}"] = pa.array([pack(total[which[i:j]]) for i, j in zip(cuts, cuts[1:])], pa.binary())
+        return pa.table(out)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         answers = by_range(answers)
-        sizes, words, token, pairs, at, pair = read(table)
+        sizes, runs, ending = read(table)
         texts = answers["texts"][0].as_py()
         total = sum(answers["tokens"].to_pylist()) + texts
         distinct = sum(answers["distinct"].to_pylist()) + (texts > 0)
-        word_n = np.append(np.concatenate([unpack(x.as_py()) for x in answers["word_n"]]), texts).astype(np.float64)
-        pair_n = np.concatenate([unpack(x.as_py()) for x in answers["pair_n"]]).astype(np.float64)
-        root = (word_n + ROOT_ADDED) / (total + ROOT_ADDED * (distinct + 1))
-        # A state's own arcs get a growing share of its probability; the failure arc gets the rest.
-        own = ARC_SHARE * word_n / (word_n + ARC_SHARE)
-        state = token[at - 1]
-        arcs = root[token]
-        arcs[at] = own[state] * pair_n[pair] / np.maximum(word_n[state], 1) + (1 - own[state]) * arcs[at]
+        # A place behind the runs stands for none; for words it is the end of a text.
+        seen = [np.append(np.concatenate([unpack(x.as_py()) for x in answers[f"n{n}"]]), last).astype(np.float64) for n, last in ((1, texts), (2, 0), (3, 0))]
+        arcs = (seen[0] + ROOT_ADDED) / (total + ROOT_ADDED * (distinct + 1))
+        base = arcs[ending[0]]
+        taken = base.copy()
+        for n in (1, 2):
+            # One token for each run, to tell its context and the run without its first word.
+            token = np.zeros(len(runs[n]), np.int64)
+            inside = np.flatnonzero(ending[n] < len(runs[n]))
+            token[ending[n][inside]] = inside
+            arcs = arcs_of(seen[n][:-1], ending[n - 1][token - 1], seen[n - 1], n, arcs[ending[n - 1][token]])
+            taken[inside] = arcs[ending[n][inside]]
+            arcs = np.append(arcs, 0.0)
         begin = np.cumsum(sizes) - sizes
         add = lambda values: pa.array(np.add.reduceat(values, begin))
         return pa.table({
-            doc_id: table[doc_id], "n_tokens": pa.array(sizes), "n_known": add((word_n[token] > 0).astype(np.int64)),
-            "train_tokens": pa.array(np.full(len(sizes), total)), "base_score": add(np.log10(root[token])), "score": add(np.log10(arcs)),
+            doc_id: table[doc_id], "n_tokens": pa.array(sizes), "n_known": add((seen[0][ending[0]] > 0).astype(np.int64)),
+            "train_tokens": pa.array(np.full(len(sizes), total)), "base_score": add(np.log10(base)), "score": add(np.log10(taken)),
         })
 
-    asked = dealt.groupBy(BLOCK).applyInArrow(ask, "range long, block long, texts long, words binary, word_n binary, pairs binary, pair_n binary")
-    answers = asked.groupBy("range").applyInArrow(answer, "range long, block long, texts long, tokens long, distinct long, word_n binary, pair_n binary")
+    sent = ", ".join(f"runs{n} binary, n{n} binary" for n in (1, 2, 3))
+    asked = dealt.groupBy(BLOCK).applyInArrow(ask, f"range long, block long, texts long, {sent}")
+    answers = asked.groupBy("range").applyInArrow(answer, "range long, block long, texts long, tokens long, distinct long, n1 binary, n2 binary, n3 binary")
     answers = answers.withColumn("block", F.col("block").cast("int"))
     return dealt.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 

@@ -279,18 +279,27 @@ def test_byte_pairs_round_trip_and_safe_cuts(docs, rows, monkeypatch):
     assert [i for part in byte_pairs.safe_parts(long, 20) for i in encoding.encode_ordinary(part)] == encoding.encode_ordinary(long)
 
 
-def test_language_model_base_scores_and_gain(docs, rows):
+def test_language_model_equals_a_plain_backoff(docs, rows):
     train = lambda i: i is not None and zlib.crc32(str(i).encode()) % 3 != 0
     tokens = [WORD.findall((r[1] or "").translate({i: i + 32 for i in range(65, 91)})) + [""] for r in rows]
-    n = Counter(t for r, ts in zip(rows, tokens) if train(r[0]) for t in ts)
-    total = sum(n.values())
-    base = lambda ts: sum(math.log10((n[t] + 0.1) / (total + 0.1 * (len(n) + 1))) for t in ts)
-    want = Counter((r[0], len(ts), sum(n[t] > 0 for t in ts), total, round(base(ts), 6)) for r, ts in zip(rows, tokens))
+    n = Counter(tuple(ts[i : i + size]) for r, ts in zip(rows, tokens) if train(r[0]) for size in (1, 2, 3) for i in range(len(ts) - size + 1))
+    total, distinct = sum(k for run, k in n.items() if len(run) == 1), sum(len(run) == 1 for run in n)
+
+    def probability(context, word):
+        if not context:
+            return (n[word,] + 0.1) / (total + 0.1 * (distinct + 1))
+        seen, share = n[context], language_model.ARC_SHARES[len(context) - 1]
+        failure = 1 - share * seen / (seen + share)
+        arc = (1 - failure) * n[*context, word] / seen if seen else 0.0
+        return arc + failure * probability(context[1:], word)
+
+    score = lambda ts, size: sum(math.log10(probability(tuple(ts[max(0, i - size) : i]), t)) for i, t in enumerate(ts))
+    want = Counter((r[0], len(ts), sum(n[t,] > 0 for t in ts), total, round(score(ts, 0), 6), round(score(ts, 2), 6)) for r, ts in zip(rows, tokens))
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 0
     for block_bytes in (1 << 23, 3000):
         got = language_model.score_texts(docs, learn, block_bytes=block_bytes)
-        assert as_set(got.withColumn("b", F.round("base_score", 6)), "doc_id", "n_tokens", "n_known", "train_tokens", "b") == want
-    assert got.where("score > 1e-9 or isnan(score)").count() == 0
+        got = got.withColumns({name: F.round(name, 6) for name in ("base_score", "score")})
+        assert as_set(got, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score") == want
 
 
 def test_packing_holds_every_token_once(docs, rows):
