@@ -12,8 +12,8 @@ for the counts of just the runs of one to three words that it contains, and buil
 part of the automaton.  Which arc a word takes follows from the run of words that ends
 there, so all steps of a block's texts are looked up in the finished table at once.
 
-Longer runs are told apart by 48 bits.  Where two share them their counts are added up,
-which raises the probability of a rare run a little.
+Words are told apart by 56 bits of their hashes and longer runs by 48.  Where two share
+them their counts are added up, which raises the probability of a rare run a little.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ ROOT_ADDED = 0.1
 ARC_SHARES = (0.5, 0.8)
 #: Bytes of text per block; a task's memory is about 40 times this.
 MODEL_BLOCK_BYTES = 6 << 20
-_LONG_RUN = np.uint64((1 << 64) - (1 << 16))
+_WORD, _LONG_RUN = np.uint64((1 << 64) - (1 << 8)), np.uint64((1 << 64) - (1 << 16))
 _TRAIN = "__train"
 
 
@@ -63,6 +63,8 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     """
     source = docs.select(F.col(doc_id), F.col(text), F.coalesce(train, F.lit(False)).alias(_TRAIN))
     dealt, n_ranges = with_blocks(source, doc_id, text, block_bytes)
+    # As many tasks as blocks, so that none has to sort much more than one block or range.
+    dealt = dealt.repartition(n_ranges, BLOCK)
     schema = T.StructType([T.StructField(doc_id, docs.schema[doc_id].dataType)])
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")):
         schema = schema.add(name, kind)
@@ -73,7 +75,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
         A run that would begin before its text has the number of runs, which is no run's.
         """
         found = find_words(table[text], lower=True)
-        words, word = np.unique(found.hashes(), return_inverse=True)
+        words, word = np.unique(found.hashes() & _WORD, return_inverse=True)
         sizes = found.counts + 1
         # The end of a text is a word of its own, numbered after all others.
         token = np.insert(word, found.first[1:], len(words))
@@ -144,8 +146,8 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
 
     sent = ", ".join(f"runs{n} binary, n{n} binary" for n in (1, 2, 3))
     asked = dealt.groupBy(BLOCK).applyInArrow(ask, f"range long, block long, texts long, {sent}")
-    answers = asked.groupBy("range").applyInArrow(answer, "range long, block long, texts long, tokens long, distinct long, n1 binary, n2 binary, n3 binary")
-    answers = answers.withColumn("block", F.col("block").cast("int"))
+    answers = asked.repartition(n_ranges, "range").groupBy("range").applyInArrow(answer, "range long, block long, texts long, tokens long, distinct long, n1 binary, n2 binary, n3 binary")
+    answers = answers.withColumn("block", F.col("block").cast("int")).repartition(n_ranges, "block")
     return dealt.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
