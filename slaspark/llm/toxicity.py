@@ -93,6 +93,13 @@ class Vectors:
         return np.searchsorted(docs, np.arange(len(texts) + 1)), at, weights / lengths[docs]
 
 
+def ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the half-open ranges, one range after the other, and the range of each."""
+    n = end - begin
+    which = np.repeat(np.arange(len(n)), n)
+    return np.arange(len(which)) + (begin - (np.cumsum(n) - n))[which], which
+
+
 class NearestExamples:
     """An inverted index of labelled vectors with the largest weight of each term in each block."""
 
@@ -112,32 +119,37 @@ class NearestExamples:
         entry = place[row]
         cell = terms * self.blocks + entry // BLOCK_ROWS
         by_cell = np.argsort(cell, kind="stable")
-        self.entry, self.weight = (entry % BLOCK_ROWS)[by_cell].astype(np.int32), weights[by_cell]
-        self.begins = np.searchsorted(cell[by_cell], np.arange(n_terms * self.blocks + 1)).astype(np.int32)
-        largest = np.zeros(n_terms * self.blocks)
-        np.maximum.at(largest, cell, weights)
-        self.largest = largest.reshape(n_terms, self.blocks)
-
-    def cosines(self, block: int, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The cosines with all examples of a block."""
+        cell = cell[by_cell]
+        self.entry, self.weight = (entry % BLOCK_ROWS)[by_cell].astype(np.int32), weights[by_cell].astype(np.float32)
+        # Most words occur in few blocks, so only cells with postings are kept.
+        begins = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.begins = np.append(begins, len(cell)).astype(np.int32)
+        self.block = (cell[begins] % max(1, self.blocks)).astype(np.int32)
+        self.largest = np.maximum.reduceat(self.weight, begins) if len(begins) else self.weight
+        self.cells = np.searchsorted(cell[begins], np.arange(n_terms + 1) * self.blocks).astype(np.int32)
+
+    def cosines(self, block: int, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The cosines with all examples of a block, from its cells for the text's words."""
         size = min(BLOCK_ROWS, len(self.toxic) - block * BLOCK_ROWS)
-        begin, end = (self.begins[terms * self.blocks + block + i] for i in (0, 1))
-        n = end - begin
-        few = (n > 0) & (n < MANY)
-        at = np.repeat(begin[few] - (np.cumsum(n[few]) - n[few]), n[few]) + np.arange(n[few].sum())
-        out = np.bincount(self.entry[at], weights=np.repeat(weights[few], n[few]) * self.weight[at], minlength=size).astype(np.float64)
-        for i in np.flatnonzero(n >= MANY):
+        begin, end = self.begins[cells], self.begins[cells + 1]
+        few = end - begin < MANY
+        at, which = ranges(begin[few], end[few])
+        out = np.bincount(self.entry[at], weights=weights[few][which] * self.weight[at], minlength=size).astype(np.float64)
+        for i in np.flatnonzero(~few):
             out[self.entry[begin[i] : end[i]]] += weights[i] * self.weight[begin[i] : end[i]]
         return out
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples, all ties with the last included, and their cosines."""
-        bounds = weights @ self.largest[terms]
+        cells, which = ranges(self.cells[terms], self.cells[terms + 1])
+        weights, blocks = weights[which], self.block[cells]
+        bounds = np.bincount(blocks, weights=weights * self.largest[cells], minlength=self.blocks)
         found, cosines, least = np.zeros(0, int), np.zeros(0), -1.0
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] < least - 1e-9:
                 break
-            scores = self.cosines(block, terms, weights)
+            own = blocks == block
+            scores = self.cosines(block, cells[own], weights[own])
             near = np.flatnonzero(scores >= least - 1e-9)
             found, cosines = np.concatenate([found, block * BLOCK_ROWS + near]), np.concatenate([cosines, scores[near]])
             if len(found) > k:
@@ -243,7 +255,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     examples = labelled_examples(docs, labels, learn, doc_id, text, label, max_examples)
     share = lambda model: F.pandas_udf(lambda texts: pd.Series([v for v, _ in votes(model.value, pa.array(texts))], dtype="float64"), "double")
     context = docs.sparkSession.sparkContext
-    tried = examples.where("__aside").select(share(context.broadcast(index_examples(examples.where("not __aside"))))("__text").alias("share"), "__toxic").toPandas()
+    trial = context.broadcast(index_examples(examples.where("not __aside")))
+    tried = examples.where("__aside").select(share(trial)("__text").alias("share"), "__toxic").toPandas()
+    trial.destroy()
     slope, offset = fit_calibration(tried["share"].to_numpy(), tried["__toxic"].to_numpy())
     model = context.broadcast(index_examples(examples))
 
