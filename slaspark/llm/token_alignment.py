@@ -13,6 +13,7 @@ distinct pairs only.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,6 +29,10 @@ from slaspark.sources.storage import stored
 
 #: Bytes of text that are tokenized at once.
 BATCH_BYTES = 1 << 20
+#: Memory for the ids of words that a worker has met, roughly in bytes.
+MEMORY_BYTES = 100_000_000
+#: Where texts are cut into words: before a single space between two other characters.
+_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 #: What follows an id in the text form of the groups: an id of the same tokenizer, of the other one, of the next group, or nothing.
 MARKS = (",", "|", ";", "")
 
@@ -58,6 +63,9 @@ class TokenizerPair:
         self.a_bytes = self._table(bytes(alphabet.get(c, 0) for c in token) for token in tokens)
         tokens = ((self.b.is_byte(i), self.b.id_to_piece(i)) for i in range(self.b.vocab_size()))
         self.b_bytes = self._table(bytes([int(piece[3:-1], 16)]) if byte else piece.replace("\u2581", " ").encode() for byte, piece in tokens)
+        if any("\u2581" in piece.lstrip("\u2581") for piece in map(self.b.id_to_piece, range(self.b.vocab_size()))):
+            raise ValueError(f"{pieces} has pieces that reach across spaces, which this alignment does not support")
+        self._forget()
         self.ids = max(len(self.a_bytes), len(self.b_bytes))
         self.written = pa.array([f"{i}{mark}" for mark in MARKS for i in range(self.ids)], pa.large_string())
 
@@ -65,14 +73,49 @@ class TokenizerPair:
     def _table(values: Iterator[bytes]) -> pa.Array:
         return pa.array(list(values), pa.large_binary()).view(pa.large_string())
 
-    def encode(self, texts: pa.Array) -> tuple[list, list]:
-        """Each text's ids by A and by B; none where the ids do not spell a space and the text."""
+    def _forget(self) -> None:
+        """Words that were met are numbered; their ids by A and by B lie one after the other."""
+        self.numbers: dict[str, int] = {}
+        self.known = [(np.zeros(0, np.int32), np.zeros(1, np.int64)) for _ in "ab"]
+        self.memory = 0
+
+    def _learn(self, new: list[str]) -> None:
+        by_a = [x.ids for x in self.a.encode_batch_fast(new, add_special_tokens=False)]
+        # B puts a space before what it reads, so the word's own is left out.
+        by_b = self.b.encode([word[1:] for word in new], num_threads=1)
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        for side, ids in enumerate((by_a, by_b)):
+            flat, edges = self.known[side]
+            more = np.fromiter(chain.from_iterable(ids), np.int32)
+            self.known[side] = np.concatenate([flat, more]), np.concatenate([edges, edges[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
+        self.memory += sum(150 + 10 * len(word) for word in new)
+
+    def encode_words(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """All ids and the number of each text's, by A and by B.
+
+        Neither tokenizer joins anything across a single space between two other characters,
+        and most words of a corpus are repeats, whose ids are looked up.
+        """
+        if self.memory > MEMORY_BYTES:
+            self._forget()
+        words = [_BEFORE_WORD.split(text) for text in texts]
+        self._learn(list(set(chain.from_iterable(words)) - self.numbers.keys()))
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        of_text = edges_of([len(x) for x in words])
+        out = []
+        for flat, edges in self.known:
+            begin, n = edges[number], edges[number + 1] - edges[number]
+            at = np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            out.append((flat[at].astype(np.int64), np.diff(edges_of(n)[of_text])))
+        return out
+
+    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """All ids and the number of each text's, by A and by B; none where they do not spell a space and the text."""
         strings = texts.fill_null("").to_pylist()
-        a = [x.ids for x in self.a.encode_batch_fast([" " + x for x in strings], add_special_tokens=False)]
-        b = self.b.encode(strings, num_threads=1)
-        spelled = zip(strings, joined(a, self.a_bytes), joined(b, self.b_bytes))
-        whole = [x != "" and by_a == by_b == b" " + x.encode() for x, by_a, by_b in spelled]
-        return [x if ok else [] for x, ok in zip(a, whole)], [x if ok else [] for x, ok in zip(b, whole)]
+        found = self.encode_words([" " + x for x in strings])
+        spelled = zip(strings, *(joined(*ids, table) for ids, table in zip(found, (self.a_bytes, self.b_bytes))))
+        whole = np.array([x != "" and by_a == by_b == b" " + x.encode() for x, by_a, by_b in spelled], bool)
+        return [(ids[np.repeat(whole, sizes)], sizes * whole) for ids, sizes in found]
 
 
 @lru_cache(maxsize=1)
@@ -80,26 +123,21 @@ def _tokenizers(byte_level: str, pieces: str) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
-def flat_ids(ids: list[list[int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(ids), np.int64)
-
-
 def edges_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int64)
 
 
-def joined(ids: list[list[int]], table: pa.Array) -> Iterator[bytes]:
-    """The bytes that each list of ids spells."""
-    data, offsets = text_bytes(table.take(pa.array(flat_ids(ids))))
-    edges = offsets[edges_of([len(x) for x in ids])]
+def joined(ids: np.ndarray, sizes: np.ndarray, table: pa.Array) -> Iterator[bytes]:
+    """The bytes that each text's ids spell."""
+    data, offsets = text_bytes(table.take(pa.array(ids)))
+    edges = offsets[edges_of(sizes)]
     return (data[i:j].tobytes() for i, j in zip(edges, edges[1:]))
 
 
 def align_batch(texts: pa.Array, pair: TokenizerPair) -> dict[str, pa.Array]:
     """The counts, groups and links of each text."""
-    a, b = pair.encode(texts)
-    n_a, n_b = np.array([len(x) for x in a], np.int64), np.array([len(x) for x in b], np.int64)
-    ids = np.concatenate([flat_ids(a), flat_ids(b)])
+    (a, n_a), (b, n_b) = pair.encode(texts)
+    ids = np.concatenate([a, b])
     sizes = [np.diff(text_bytes(t)[1])[x] for t, x in ((pair.a_bytes, ids[: n_a.sum()]), (pair.b_bytes, ids[n_a.sum() :]))]
     # Both tokenizers spell the same bytes, so the texts' intervals can follow one another.
     ends = np.concatenate([np.cumsum(x) for x in sizes])
