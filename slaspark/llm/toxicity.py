@@ -33,8 +33,10 @@ PULL = 1.0
 TELLING = 8.0
 #: Nearest examples that vote, and how many are returned.
 NEAREST, SHOWN = 15, 3
-#: Examples per block of the index, and postings from which a word of a block is added on its own.
-BLOCK_ROWS, MANY = 1024, 64
+#: Examples per block of the index, and postings from which a block also holds a word's weights in all its examples.
+BLOCK_ROWS, MANY = 1024, 160
+#: Cosines that differ by less are ties.
+TIE = 1e-6
 #: Bytes of text whose words are taken at once.
 TEXT_BYTES = 2 << 20
 #: Weight of the share of toxic examples in every vote.
@@ -127,17 +129,21 @@ class NearestExamples:
         self.block = (cell[begins] % max(1, self.blocks)).astype(np.int32)
         self.largest = np.maximum.reduceat(self.weight, begins) if len(begins) else self.weight
         self.cells = np.searchsorted(cell[begins], np.arange(n_terms + 1) * self.blocks).astype(np.int32)
+        common = np.flatnonzero(np.diff(self.begins) >= MANY)
+        self.full_row = np.full(len(begins), -1, np.int32)
+        self.full_row[common] = np.arange(len(common))
+        self.full = np.zeros((len(common), BLOCK_ROWS), np.float32)
+        at, which = ranges(self.begins[common], self.begins[common + 1])
+        self.full[which, self.entry[at]] = self.weight[at]
 
     def cosines(self, block: int, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The cosines with all examples of a block, from its cells for the text's words."""
         size = min(BLOCK_ROWS, len(self.toxic) - block * BLOCK_ROWS)
-        begin, end = self.begins[cells], self.begins[cells + 1]
-        few = end - begin < MANY
-        at, which = ranges(begin[few], end[few])
+        rows = self.full_row[cells]
+        few = rows < 0
+        at, which = ranges(self.begins[cells[few]], self.begins[cells[few] + 1])
         out = np.bincount(self.entry[at], weights=weights[few][which] * self.weight[at], minlength=size).astype(np.float64)
-        for i in np.flatnonzero(~few):
-            out[self.entry[begin[i] : end[i]]] += weights[i] * self.weight[begin[i] : end[i]]
-        return out
+        return out + (weights[~few].astype(np.float32) @ self.full[rows[~few]])[:size]
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples, all ties with the last included, and their cosines."""
@@ -146,15 +152,15 @@ class NearestExamples:
         bounds = np.bincount(blocks, weights=weights * self.largest[cells], minlength=self.blocks)
         found, cosines, least = np.zeros(0, int), np.zeros(0), -1.0
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] < least - 1e-9:
+            if bounds[block] < least - TIE:
                 break
             own = blocks == block
             scores = self.cosines(block, cells[own], weights[own])
-            near = np.flatnonzero(scores >= least - 1e-9)
+            near = np.flatnonzero(scores >= least - TIE)
             found, cosines = np.concatenate([found, block * BLOCK_ROWS + near]), np.concatenate([cosines, scores[near]])
             if len(found) > k:
                 least = np.partition(cosines, len(cosines) - k)[len(cosines) - k]
-                found, cosines = found[cosines >= least - 1e-9], cosines[cosines >= least - 1e-9]
+                found, cosines = found[cosines >= least - TIE], cosines[cosines >= least - TIE]
         order = np.argsort(-cosines, kind="stable")
         return found[order], cosines[order]
 
