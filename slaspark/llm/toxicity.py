@@ -34,7 +34,7 @@ TELLING = 8.0
 #: Nearest examples that vote, and how many are returned.
 NEAREST, SHOWN = 15, 3
 #: Examples per block of the index, and postings from which a block also holds a word's weights in all its examples.
-BLOCK_ROWS, MANY = 1024, 160
+BLOCK_ROWS, MANY = 2048, 200
 #: Cosines that differ by less are ties.
 TIE = 1e-6
 #: Bytes of text whose words are taken at once.
