@@ -168,3 +168,9 @@ def test_category_shares_match_brute_force(spark):
             assert long[(g, lvl)] == (totals[g], m, round(m / totals[g], 3))
     wide = {r["g"]: r for r in category_shares_wide(counts, "g", "c", {level: f"u_{level}" for level in levels}).collect()}
     assert wide["r2"]["u_B"] == round(2 / 3, 3) and wide["r2"]["u_A"] == 0.0
+
+
+def test_latest_per_key_sorts_only_behind_the_shuffle(spark):
+    df = spark.range(1000).selectExpr("id % 500 AS k", "id AS o", "'text' AS p")
+    behind, before = latest_per_key(df, "k", "o")._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "Sort" in behind and "Sort" not in before
