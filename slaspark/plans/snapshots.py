@@ -11,14 +11,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slaspark.operators.latest import latest_per_part
 from slaspark.plans.calendar import load_calendar
 from slaspark.plans.report import build_report, full_report, sla_case_report
 from slaspark.plans.tickets import latest_export_rows, split_valid
 from slaspark.sources.csv import read_replaced_csv, read_unquoted_csv, replace_unquoted_csv, write_landing_snapshot
-from slaspark.sources.storage import dataset_dir
+from slaspark.sources.storage import dataset_dir, stored
 from slaspark.sources.tables import Tables
 
 REPORT_KEY = ("case_id", "assistant_id")
@@ -55,11 +56,22 @@ def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Seque
 def report_as_of(spark: SparkSession, tables_dir: str, as_of_ts: dt.datetime) -> DataFrame:
     """The report built from the tickets as last exported at or before ``as_of_ts``."""
     tables = Tables(spark, tables_dir)
-    export = tables.ticket_export.where(F.col("exported_at") <= F.lit(as_of_ts))
-    valid, _ = split_valid(latest_export_rows(export))
+    valid, _ = split_valid(latest_export_rows(tables.ticket_export.where(F.col("exported_at") <= F.lit(as_of_ts))))
     return full_report(build_report(valid, tables, load_calendar(spark, tables_dir)))
 
 
+def tickets_at(export: DataFrame, old_ts: dt.datetime, new_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Each ticket's raw row as last exported by ``old_ts``, and by ``new_ts``, which is not earlier.
+
+    One pass finds each ticket's last row up to ``old_ts`` and its last one after that.  The
+    rows are stored and serve both instants.
+    """
+    rows = export.where(F.col("exported_at") <= F.lit(new_ts)).withColumn("later", F.col("exported_at") > F.lit(old_ts))
+    newest = F.max("later").over(Window.partitionBy("nro_caso"))
+    last = stored(latest_per_part(rows, "nro_caso", "later", "exported_at").withColumn("newest", F.col("later") == newest), "tickets-at")
+    return last.where("not later").drop("later", "newest"), last.where("newest").drop("later", "newest")
+
+
 def report_snapshot_diff(
     spark: SparkSession,
     tables_dir: str,
@@ -70,8 +82,10 @@ def report_snapshot_diff(
 
     A row also changes when its robot's mix of urgencies does.
     """
-    old = report_as_of(spark, tables_dir, old_ts)
-    new = report_as_of(spark, tables_dir, new_ts)
+    tables, calendar = Tables(spark, tables_dir), load_calendar(spark, tables_dir)
+    first, last = tickets_at(tables.ticket_export, min(old_ts, new_ts), max(old_ts, new_ts))
+    snapshots = (first, last) if old_ts <= new_ts else (last, first)
+    old, new = [full_report(build_report(split_valid(rows)[0], tables, calendar)) for rows in snapshots]
     return diff_rows(old, new, REPORT_KEY, new.columns)
 
 
