@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slaspark.functions.dates import parse_day_first, utc_month_start
+from slaspark.operators.latest import one_per_version
 from slaspark.plans.tickets import RAW_COLUMNS, current_tickets, typed_tickets
 from slaspark.schemas import EXPORT_RENAMES, TICKET_COLUMNS
 from slaspark.sources import storage
@@ -39,7 +40,7 @@ def ticket_state_as_of_export(
 
 def distinct_versions(export: DataFrame) -> DataFrame:
     """One typed row per ``(case_id, exported_at)``: copies collapse to one."""
-    raw = export.select(*RAW_COLUMNS).dropDuplicates(["nro_caso", "exported_at"])
+    raw = one_per_version(export.select(*RAW_COLUMNS), "nro_caso", "exported_at")
     return typed_tickets(raw)
 
 
@@ -77,7 +78,7 @@ def ticket_state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_rows(export: DataFrame) -> DataFrame:
     """Typed distinct export rows keeping the raw date text and the UTC export month."""
-    raw = export.select(*RAW_COLUMNS).dropDuplicates(["nro_caso", "exported_at"])
+    raw = one_per_version(export.select(*RAW_COLUMNS), "nro_caso", "exported_at")
     renamed = [F.col(src).alias(dst) for src, dst in EXPORT_RENAMES.items()]
     return raw.select(
         *renamed,
@@ -105,7 +106,7 @@ def append_to_archive(spark: SparkSession, export: DataFrame, archive_dir: str)
             "case_id", "exported_at"
         )
         rows = rows.join(existing, ["case_id", "exported_at"], "left_anti")
-    rows.write.mode("append").partitionBy("export_month").parquet(archive_dir)
+    rows.write.mode("append").option("compression", storage.CODEC).partitionBy("export_month").parquet(archive_dir)
 
 
 def ticket_export_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
