@@ -61,5 +61,5 @@ class BatchVersionedTable:
         """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
         if self.committed_attempt(batch_id) is not None:
             return False
-        df.write.mode("errorifexists").parquet(f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex[:12]}")
+        df.write.mode("errorifexists").option("compression", storage.CODEC).parquet(f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex[:12]}")
         return True

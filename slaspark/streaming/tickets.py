@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from slaspark.functions.business_days import BusinessCalendar
 from slaspark.functions.dates import week_start
+from slaspark.operators.latest import one_per_version
 from slaspark.plans.calendar import load_calendar
-from slaspark.plans.history import HISTORY_COLUMNS, distinct_versions, with_validity
+from slaspark.plans.history import HISTORY_COLUMNS, with_validity
 from slaspark.plans.report import REPORT_COLUMNS, build_report
 from slaspark.plans.tickets import RAW_COLUMNS, date_problem, latest_export_rows, split_valid, typed_tickets
 from slaspark.schemas import TICKET_COLUMNS, TICKET_EXPORT
@@ -51,10 +52,11 @@ def run_current_ticket_stream(
     """Keep the latest version of every ticket up to date; return the current-ticket table.
 
     A ticket's row is replaced only by a row with a later ``exported_at``, so an old
-    row arriving late changes nothing.
+    row arriving late changes nothing.  A batch's rows are added as they are; its repeats
+    and older versions give way when the table is read or compacted.
     """
     table = ChangeTable(spark, table_dir, latest_export_rows)
-    upsert = lambda batch, batch_id: table.append(latest_export_rows(batch), batch_id)
+    upsert = table.append
     _run(export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(upsert), checkpoint_dir)
     latest = table.read()
     if latest is None:
@@ -64,7 +66,7 @@ def run_current_ticket_stream(
 
 def version_table(spark: SparkSession, table_dir: str) -> ChangeTable:
     """Every distinct version of every ticket, whatever the order and repetition of batches."""
-    return ChangeTable(spark, table_dir, lambda versions: versions.dropDuplicates(["case_id", "exported_at"]))
+    return ChangeTable(spark, table_dir, lambda versions: one_per_version(versions, "case_id", "exported_at"))
 
 
 def run_history_stream(
@@ -73,15 +75,15 @@ def run_history_stream(
     """Merge each micro-batch of export rows into the ticket version history.
 
     A new version closes the interval of the version it follows when the history is
-    read; a version already present is not added again, so replayed or repeated files
+    read; a version that is present several times counts once, so replayed or repeated files
     change nothing and the final table does not depend on arrival order.
     """
     table = version_table(spark, table_dir)
-    merge = lambda batch, batch_id: table.append(distinct_versions(batch), batch_id)
+    merge = lambda batch, batch_id: table.append(typed_tickets(batch), batch_id)
     _run(export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge), checkpoint_dir)
     versions = table.read()
     if versions is None:
-        versions = distinct_versions(spark.createDataFrame([], TICKET_EXPORT))
+        versions = typed_tickets(spark.createDataFrame([], TICKET_EXPORT))
     return with_validity(versions).select(*HISTORY_COLUMNS)
 
 
