@@ -13,6 +13,8 @@ which fixes the grain and keeps the ticket-side join a single pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,8 +87,8 @@ def in_scope(settings: ReportSettings = DEFAULT_REPORT) -> Column:
     )
 
 
-def scope_cases(tickets: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
-    """Recode urgency, keep in-scope tickets and parse nickname and symptom category."""
+def scope_cases(tickets: DataFrame, settings: ReportSettings = DEFAULT_REPORT, also: Sequence[str] = ()) -> DataFrame:
+    """Recode urgency, keep in-scope tickets and parse nickname and symptom category; columns in ``also`` are kept too."""
     recoded = tickets.withColumn("urgency", recoded_urgency("urgency", settings))
     kept = recoded.where(in_scope(settings))
     return kept.select(
@@ -101,6 +103,7 @@ def scope_cases(tickets: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -
         "resolved_date",
         robot_nickname("summary", settings.separator).alias("assistant_nickname"),
         symptom_category("symptom", settings.separator).alias("symptom_category"),
+        *also,
     )
 
 
@@ -155,14 +158,14 @@ def profile_from_tables(tables: Tables, settings: ReportSettings = DEFAULT_REPOR
     )
 
 
-def enrich_cases(scoped: DataFrame, profile: DataFrame, profile_rows_bound: int | None = None) -> DataFrame:
+def enrich_cases(scoped: DataFrame, profile: DataFrame, profile_rows_bound: int | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Join each scoped ticket to every profile row with its nickname; unmatched tickets drop.
 
     ``profile_rows_bound``, when known, is an upper bound on the profile's rows
     that spares counting the profile before choosing the join.
     """
     joined = dimension_join(scoped, profile, "assistant_nickname", "inner", small_rows_bound=profile_rows_bound)
-    return joined.select(*ENRICHED_COLUMNS)
+    return joined.select(*ENRICHED_COLUMNS, *also)
 
 
 def add_sla(df: DataFrame, calendar: BusinessCalendar, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
@@ -181,13 +184,14 @@ def build_report(
     tables: Tables,
     calendar: BusinessCalendar,
     settings: ReportSettings = DEFAULT_REPORT,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Report rows for ``tickets`` (typed current tickets): one per ticket and matching robot."""
+    """Report rows for ``tickets`` (typed tickets): one per ticket and matching robot, with the tickets' columns in ``also``."""
     enriched = enrich_cases(
-        scope_cases(tickets, settings), profile_from_tables(tables, settings), profile_rows_bound(tables)
+        scope_cases(tickets, settings, also), profile_from_tables(tables, settings), profile_rows_bound(tables), also
     )
     resolved = enriched.where(F.col("resolved_date").isNotNull())
-    return add_sla(resolved, calendar, settings).select(*REPORT_COLUMNS)
+    return add_sla(resolved, calendar, settings).select(*REPORT_COLUMNS, *also)
 
 
 def report_from_tables(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:

@@ -12,12 +12,12 @@ scheduled again, they resume from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaspark.functions.business_days import BusinessCalendar
 from slaspark.functions.dates import week_start
-from slaspark.operators.latest import one_per_version
+from slaspark.operators.latest import latest_rows_per_key, one_per_version
 from slaspark.plans.calendar import load_calendar
 from slaspark.plans.history import HISTORY_COLUMNS, with_validity
 from slaspark.plans.report import REPORT_COLUMNS, build_report
@@ -138,19 +138,19 @@ def run_export_volume_stream(
 
 
 def report_changes(batch: DataFrame, tables: Tables, calendar: BusinessCalendar, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
-    """The report rows of the tickets in a batch, with the version they come from.
+    """The report rows of the ticket versions in a batch, with the version they come from.
 
-    A ticket outside the report has one row without a robot, which withdraws earlier rows.
+    Each ticket's latest version in the batch also has one row without a robot, which
+    withdraws the rows of earlier versions when it has none itself.
     """
-    latest = latest_export_rows(batch)
-    rows = build_report(split_valid(latest)[0], tables, calendar, settings)
-    return latest.select(F.col("nro_caso").alias("case_id"), "exported_at").join(rows, "case_id", "left")
+    rows = build_report(split_valid(batch)[0], tables, calendar, settings, also=["exported_at"])
+    versions = batch.groupBy(F.col("nro_caso").alias("case_id")).agg(F.max("exported_at").alias("exported_at"))
+    return rows.unionByName(versions, allowMissingColumns=True)
 
 
 def latest_report_rows(changes: DataFrame) -> DataFrame:
     """The rows of each ticket's latest version, once for each robot."""
-    newest_first = F.rank().over(Window.partitionBy("case_id").orderBy(F.desc("exported_at")))
-    return changes.withColumn("age", newest_first).where("age = 1").drop("age").dropDuplicates(["case_id", "assistant_id"])
+    return latest_rows_per_key(changes, "case_id", "exported_at").dropDuplicates(["case_id", "assistant_id"])
 
 
 def report_table(spark: SparkSession, table_dir: str) -> ChangeTable:
