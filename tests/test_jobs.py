@@ -185,3 +185,10 @@ def test_business_days_read_only_the_columns_they_need(spark, sf001):
     plan = case_business_days(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.splitlines() if "ReadSchema" in line and "nro_caso" in line)
     assert not any(column in scan.split("ReadSchema")[1] for column in ("resumen", "sintoma", "estado", "grupo", "urgencia", "asignatario"))
+
+
+def test_version_history_shuffles_the_export_once(spark):
+    texts = [f"'1/2/2022' AS {f.name}" for f in TICKET_EXPORT.fields[1:-1]]
+    export = spark.range(500).selectExpr("id AS nro_caso", *texts, "timestamp_seconds(id) AS exported_at")
+    plan = version_history(export)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
