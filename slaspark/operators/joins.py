@@ -28,13 +28,19 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 
 def frequent_keys(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> list:
-    """Keys whose estimated share of the non-null rows is at least ``min_share``.
+    """Keys whose estimated share of the non-null rows is at least ``min_share``."""
+    return rows_and_frequent_keys(df, key, min_share)[1]
+
+
+def rows_and_frequent_keys(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> tuple[int, list]:
+    """The number of rows, and the keys that ``frequent_keys`` finds.
 
     One pass with a bounded-memory frequent-items sketch; at most ``1 / min_share``
     keys can qualify, so the list brought to the driver is bounded.
     """
     capacity = int(2 / min_share) + 1
     row = df.agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count(F.col(key)).alias("n"),
         F.call_function("approx_top_k", F.col(key), F.lit(capacity), F.lit(max(10_000, 10 * capacity))).alias(
             "top"
@@ -42,8 +48,8 @@ def frequent_keys(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) ->
     ).first()
     n = row["n"] or 0
     if n == 0 or not row["top"]:
-        return []
-    return [t[0] for t in row["top"] if t[1] >= min_share * n]
+        return row["rows"], []
+    return row["rows"], [t[0] for t in row["top"] if t[1] >= min_share * n]
 
 
 def _salt_large(df: DataFrame, key: str, hot: list, salt: str, buckets: int) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slaspark.operators.joins import frequent_keys
+from slaspark.operators.joins import rows_and_frequent_keys
+from slaspark.operators.shuffles import dealt_by
 
 
 def _first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank: Column) -> DataFrame:
@@ -20,14 +21,15 @@ def _reduced(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank:
     Rows are shuffled as they come and sorted once, behind the shuffle: sorting each task's
     input before it would take memory for all of it, to drop few rows.  Only keys that hold
     a large share of the rows, found by a pass over the first key alone, are also reduced before
-    the shuffle, so each of them crosses it as at most one row per task.
+    the shuffle, so each of them crosses it as at most one row per task.  The number of tasks
+    behind the shuffle grows with the rows.
     """
     rank = F.row_number() if rank is None else rank
-    hot = frequent_keys(df, keys[0])
+    rows, hot = rows_and_frequent_keys(df, keys[0])
     if not hot:
-        return _first_rows(df.repartition(keys[0]), keys, order, rank)
+        return _first_rows(dealt_by(df, keys[0], rows), keys, order, rank)
     is_hot = F.coalesce(F.col(keys[0]).isin(hot), F.lit(False))
-    rest = _first_rows(df.where(~is_hot).repartition(keys[0]), keys, order, rank)
+    rest = _first_rows(dealt_by(df.where(~is_hot), keys[0], rows), keys, order, rank)
     return rest.unionByName(_first_rows(df.where(is_hot), keys, order, rank))
 
 

@@ -15,6 +15,7 @@ from slaspark.operators.joins import dimension_join, frequent_keys, null_safe_an
 from slaspark.operators.latest import latest_per_key
 from slaspark.operators.sampling import exact_sample, mark_samples, sample_size, with_places
 from slaspark.operators.shares import category_shares_long, category_shares_wide, pair_counts
+from slaspark.operators.shuffles import dealt_by
 
 
 def _latest_brute(rows):
@@ -174,3 +175,18 @@ def test_latest_per_key_sorts_only_behind_the_shuffle(spark):
     df = spark.range(1000).selectExpr("id % 500 AS k", "id AS o", "'text' AS p")
     behind, before = latest_per_key(df, "k", "o")._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
     assert "Sort" in behind and "Sort" not in before
+
+
+def test_tasks_behind_a_shuffle_grow_with_the_rows(spark):
+    df = spark.range(2000).selectExpr("id % 700 AS k", "id AS v")
+    dealt = dealt_by(df, "k", 2000, rows_per_task=100)
+    assert dealt.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_latest_per_key_deals_many_rows_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dealt_by, "__defaults__", (50,))
+    df = spark.range(1000).selectExpr("id % 500 AS k", "id AS o")
+    latest = latest_per_key(df, "k", "o")
+    assert latest.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, latest.collect())) == [(k, k + 500) for k in range(500)]
