@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from slaspark.functions.dates import is_blank, parse_day_first
 from slaspark.operators.latest import latest_per_key
+from slaspark.operators.shuffles import with_packed_texts
 from slaspark.schemas import EXPORT_RENAMES, TICKET_COLUMNS, TICKET_EXPORT
 from slaspark.sources import storage
 from slaspark.sources.tables import read_table
@@ -37,6 +38,11 @@ def latest_export_rows(export: DataFrame) -> DataFrame:
     return latest_per_key(export.select(*RAW_COLUMNS), "nro_caso", "exported_at")
 
 
+def latest_whole_rows(export: DataFrame) -> DataFrame:
+    """As ``latest_export_rows``, with smaller shuffles for callers that need every column."""
+    return with_packed_texts(export.select(*RAW_COLUMNS), lambda rows: latest_per_key(rows, "nro_caso", "exported_at"))
+
+
 def current_tickets(export: DataFrame) -> DataFrame:
     """One typed row per ticket: its latest exported version."""
     return typed_tickets(latest_export_rows(export))

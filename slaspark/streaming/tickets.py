@@ -21,7 +21,7 @@ from slaspark.operators.latest import latest_rows_per_key, one_per_version
 from slaspark.plans.calendar import load_calendar
 from slaspark.plans.history import HISTORY_COLUMNS, with_validity
 from slaspark.plans.report import REPORT_COLUMNS, build_report
-from slaspark.plans.tickets import RAW_COLUMNS, date_problem, latest_export_rows, split_valid, typed_tickets
+from slaspark.plans.tickets import RAW_COLUMNS, date_problem, latest_whole_rows, split_valid, typed_tickets
 from slaspark.schemas import TICKET_COLUMNS, TICKET_EXPORT
 from slaspark.settings import DEFAULT_REPORT, ReportSettings
 from slaspark.sources.tables import Tables
@@ -55,7 +55,7 @@ def run_current_ticket_stream(
     row arriving late changes nothing.  A batch's rows are added as they are; its repeats
     and older versions give way when the table is read or compacted.
     """
-    table = ChangeTable(spark, table_dir, latest_export_rows)
+    table = ChangeTable(spark, table_dir, latest_whole_rows)
     upsert = table.append
     _run(export_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(upsert), checkpoint_dir)
     latest = table.read()

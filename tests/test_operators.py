@@ -15,7 +15,7 @@ from slaspark.operators.joins import dimension_join, frequent_keys, null_safe_an
 from slaspark.operators.latest import latest_per_key
 from slaspark.operators.sampling import exact_sample, mark_samples, sample_size, with_places
 from slaspark.operators.shares import category_shares_long, category_shares_wide, pair_counts
-from slaspark.operators.shuffles import dealt_by
+from slaspark.operators.shuffles import dealt_by, with_packed_texts
 
 
 def _latest_brute(rows):
@@ -190,3 +190,14 @@ def test_latest_per_key_deals_many_rows_to_more_tasks(spark, monkeypatch):
     latest = latest_per_key(df, "k", "o")
     assert latest.rdd.getNumPartitions() == 20
     assert sorted(map(tuple, latest.collect())) == [(k, k + 500) for k in range(500)]
+
+
+def test_packed_texts_come_back_unchanged(spark):
+    # Made-up texts, with the signs that separate packed ones.
+    texts = [None, "", "a", "\x01", "\x02", "\x01s", "\x01e\x02", "ñ, \" \x02\x01 "]
+    rows = [(i, a, b, c) for i, (a, b, c) in enumerate((a, b, c) for a in texts for b in texts for c in texts)]
+    df = spark.createDataFrame(rows, "id long, a string, b string, c string")
+    seen = []
+    got = with_packed_texts(df, lambda packed: seen.append(packed.columns) or packed.repartition(3, "id"), apart=["b"])
+    assert got.columns == df.columns and sorted(map(tuple, got.collect())) == rows
+    assert seen == [["id", "b", "__texts"]]
