@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaspark.functions.dates import parse_utc_timestamp
-from slaspark.plans.tickets import current_tickets
+from slaspark.plans.tickets import latest_whole_rows, typed_tickets
 from slaspark.schemas import TABLES, TICKET_COLUMNS
 from slaspark.sources import storage
 from slaspark.sources.csv import NULL_TOKENS, read_bom_csv, read_unquoted_by_header
@@ -46,7 +46,7 @@ def read_export_csv(spark: SparkSession, path: str | Sequence[str], null_tokens:
 
 def ingest_export_csv(spark: SparkSession, path: str | Sequence[str], out_dir: str) -> DataFrame:
     """Read the delivered export files and publish the typed current-ticket table; return it."""
-    current = current_tickets(read_export_csv(spark, path)).select(*TICKET_COLUMNS)
+    current = typed_tickets(latest_whole_rows(read_export_csv(spark, path))).select(*TICKET_COLUMNS)
     return spark.read.parquet(storage.publish(current, f"{out_dir}/current_tickets"))
 
 

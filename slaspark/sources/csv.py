@@ -136,6 +136,7 @@ def write_unquoted_csv(
     encoding: str = "ISO-8859-1",
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
+    compression: str = "none",
 ) -> None:
     """Write unquoted CSV with a header; nulls become empty fields and nothing is trimmed.
 
@@ -148,6 +149,7 @@ def write_unquoted_csv(
     (
         writer.option("header", "true")
         .option("encoding", encoding)
+        .option("compression", compression)
         .option("quote", "")
         .option("escape", "")
         .option("nullValue", "")
