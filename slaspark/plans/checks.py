@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slaspark.functions.dates import is_blank, parse_day_first, utc_day
 from slaspark.functions.text import robot_nickname, symptom_category, without_question_marks
 from slaspark.operators.joins import dimension_join
+from slaspark.operators.shuffles import dealt_by
 from slaspark.plans.report import (
     REPORT_SQL_CTES,
     count_machines,
@@ -131,12 +132,15 @@ def shared_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticket_export_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of integrity problems in the raw export and in its current tickets."""
     export = read_table(spark, tables_dir, "ticket_export")
-    per_version = export.groupBy("nro_caso", "exported_at").agg(F.count(F.lit(1)).alias("n"))
-    raw = per_version.agg(
+    # All versions of a ticket lie together, so the counts per version and per ticket need one shuffle.
+    keys = dealt_by(export.select("nro_caso", "exported_at"), "nro_caso", export.count())
+    per_version = keys.groupBy("nro_caso", "exported_at").agg(F.count(F.lit(1)).alias("n"))
+    per_ticket = per_version.groupBy("nro_caso").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"))
+    raw = per_ticket.agg(
         F.sum("n").alias("rows_total"),
-        F.sum(F.col("n") - 1).alias("exact_repeat_rows"),
-        F.count(F.lit(1)).alias("versions"),
-        F.count_distinct("nro_caso").alias("tickets"),
+        F.sum(F.col("n") - F.col("versions")).alias("exact_repeat_rows"),
+        F.sum("versions").alias("versions"),
+        F.count("nro_caso").alias("tickets"),
     ).first()
     latest = latest_export_rows(export)
     typed = F.struct(
