@@ -21,7 +21,7 @@ from slaspark.plans.report import (
     mean_period_ftes,
     profile_rows_bound,
     recoded_urgency,
-    scope_cases,
+    scoped_tickets,
 )
 from slaspark.plans.tickets import DAY_FIRST_SQL, TICKETS_SQL_CTES, ingested_tickets, latest_export_rows
 from slaspark.settings import DEFAULT_REPORT, ReportSettings
@@ -239,7 +239,7 @@ def unmatched_nicknames(scoped: DataFrame, robots: DataFrame) -> DataFrame:
 def unmatched_summary_nicknames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nicknames named by scoped tickets that match no robot of the inventory."""
     t = Tables(spark, tables_dir)
-    return unmatched_nicknames(scope_cases(ingested_tickets(t.ticket_export)), t.robots)
+    return unmatched_nicknames(scoped_tickets(t.ticket_export), t.robots)
 
 
 def drop_reasons(tickets: DataFrame, tables: Tables, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:

@@ -34,8 +34,7 @@ from pyspark.sql import functions as F
 
 from slaspark.functions.dates import day_of_week
 from slaspark.operators.joins import checked_broadcast
-from slaspark.plans.report import report_from_tables, scope_cases
-from slaspark.plans.tickets import ingested_tickets
+from slaspark.plans.report import report_from_tables, scoped_tickets
 from slaspark.sources import storage
 from slaspark.sources.tables import read_table
 
@@ -183,7 +182,7 @@ def symptom_category_classifier(spark: SparkSession, tables_dir: str) -> DataFra
     Held-out accuracy, with the majority-label baseline, is published next to
     the model.
     """
-    scoped = scope_cases(ingested_tickets(read_table(spark, tables_dir, "ticket_export")))
+    scoped = scoped_tickets(read_table(spark, tables_dir, "ticket_export"))
     rows = storage.stored(scoped.select("case_id", "symptom_category", F.coalesce("summary", F.lit("")).alias("summary_text")), "summaries")
     labelled = rows.where(F.col("symptom_category").isNotNull())
     train, test = labelled.where(~held_out()), labelled.where(held_out())

@@ -107,6 +107,11 @@ def scope_cases(tickets: DataFrame, settings: ReportSettings = DEFAULT_REPORT, a
     )
 
 
+def scoped_tickets(export: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The in-scope tickets of an export, as ``scope_cases`` gives them."""
+    return scope_cases(ingested_tickets(export, in_scope(settings)), settings)
+
+
 def count_machines(roles: DataFrame, machines: DataFrame) -> DataFrame:
     """Distinct upper-cased hosts per robot over its roles' non-null machines."""
     hosts = machines.where(F.col("machine").isNotNull()).select("role_id", F.upper("machine").alias("host"))
@@ -204,7 +209,7 @@ def report_from_tables(spark: SparkSession, tables_dir: str, settings: ReportSet
 
 def scoped_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolved in-scope tickets with recoded urgency, nickname and symptom category."""
-    return scope_cases(ingested_tickets(read_table(spark, tables_dir, "ticket_export")))
+    return scoped_tickets(read_table(spark, tables_dir, "ticket_export"))
 
 
 def machines_per_robot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +232,7 @@ def enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoped tickets joined to the profile of the robot their summary names."""
     tables = Tables(spark, tables_dir)
     return enrich_cases(
-        scope_cases(ingested_tickets(tables.ticket_export)), profile_from_tables(tables), profile_rows_bound(tables)
+        scoped_tickets(tables.ticket_export), profile_from_tables(tables), profile_rows_bound(tables)
     )
 
 
@@ -242,7 +247,7 @@ def case_sla_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     The scoped tickets are published once, split by ``quarantined``: those without a
     resolved date are set aside there, and the others are read back and flagged.
     """
-    scoped = scope_cases(ingested_tickets(read_table(spark, tables_dir, "ticket_export")))
+    scoped = scoped_tickets(read_table(spark, tables_dir, "ticket_export"))
     split = scoped.withColumn("quarantined", F.col("resolved_date").isNull())
     published = publish(split, f"{dataset_dir(spark, tables_dir, 'sla')}/scoped", ["quarantined"])
     resolved = spark.read.schema(split.schema).parquet(published).where("not quarantined")

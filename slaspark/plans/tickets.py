@@ -43,6 +43,19 @@ def latest_whole_rows(export: DataFrame) -> DataFrame:
     return with_packed_texts(export.select(*RAW_COLUMNS), lambda rows: latest_per_key(rows, "nro_caso", "exported_at"))
 
 
+def latest_rows_among(export: DataFrame, condition: Column) -> DataFrame:
+    """The latest exported rows that fulfil ``condition``, which is on the columns of the typed tickets.
+
+    Tickets whose latest row does not fulfil it are left out.  A row that does not is only needed
+    to tell that an older one is out of date, so it is shuffled without its texts.
+    """
+    typed = {**{dst: F.col(src) for src, dst in EXPORT_RENAMES.items()}, "open_date": parse_day_first("fecha_apertura"), "resolved_date": parse_day_first("fecha_resuelto")}
+    judged = export.select(*RAW_COLUMNS, *[column.alias(name) for name, column in typed.items()]).withColumn("__kept", F.coalesce(condition, F.lit(False)))
+    always = ("nro_caso", "exported_at")
+    rows = judged.select("__kept", *[c if c in always else F.when(F.col("__kept"), F.col(c)).alias(c) for c in RAW_COLUMNS])
+    return latest_per_key(rows, "nro_caso", "exported_at").where("__kept").select(*RAW_COLUMNS)
+
+
 def current_tickets(export: DataFrame) -> DataFrame:
     """One typed row per ticket: its latest exported version."""
     return typed_tickets(latest_export_rows(export))
@@ -67,9 +80,12 @@ def split_valid(latest_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def ingested_tickets(export: DataFrame) -> DataFrame:
-    """Current tickets whose latest version has usable dates, as a lazy plan."""
-    return split_valid(latest_export_rows(export))[0]
+def ingested_tickets(export: DataFrame, among: Column | None = None) -> DataFrame:
+    """Current tickets whose latest version has usable dates, as a lazy plan.
+
+    A caller that keeps only those ``among`` which a condition holds saves most of the shuffle by naming it here.
+    """
+    return split_valid(latest_export_rows(export) if among is None else latest_rows_among(export, among))[0]
 
 
 def current_ticket_state(spark: SparkSession, tables_dir: str) -> DataFrame:
