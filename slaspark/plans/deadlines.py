@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slaspark.functions.business_days import BusinessCalendar
 from slaspark.functions.text import robot_nickname
 from slaspark.plans.calendar import load_calendar
-from slaspark.plans.report import recoded_urgency, scope_cases, sla_days_for
+from slaspark.plans.report import recoded_urgency, scoped_tickets, sla_days_for
 from slaspark.plans.tickets import ingested_tickets
 from slaspark.settings import DEFAULT_REPORT, ReportSettings
 from slaspark.sources.tables import read_table
@@ -29,7 +29,7 @@ def add_due_dates(df: DataFrame, calendar: BusinessCalendar, open_col: str, days
 
 def sla_due_dates(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Last compliant resolution date of every scoped ticket with a service level."""
-    scoped = scope_cases(ingested_tickets(read_table(spark, tables_dir, "ticket_export")), settings)
+    scoped = scoped_tickets(read_table(spark, tables_dir, "ticket_export"), settings)
     with_sla = scoped.withColumn("sla_days", sla_days_for("urgency", settings)).where(
         F.col("open_date").isNotNull() & F.col("sla_days").isNotNull()
     )

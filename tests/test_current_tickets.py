@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from slaspark.plans import report
+from slaspark.plans import deadlines, report
 from slaspark.plans.tickets import ingested_tickets
 from slaspark.schemas import TICKET_EXPORT
 
@@ -39,7 +39,7 @@ def test_a_condition_is_judged_on_the_latest_version(spark, condition):
 
 @pytest.mark.parametrize(
     "job",
-    [report.scoped_cases],
+    [report.scoped_cases, deadlines.sla_due_dates],
 )
 def test_rows_outside_the_result_are_shuffled_without_their_texts(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
