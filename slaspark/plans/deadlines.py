@@ -69,12 +69,12 @@ def open_backlog_by_robot(
 
 
 def _backlog(spark: SparkSession, tables_dir: str, as_of: dt.date, settings: ReportSettings) -> DataFrame:
-    tickets = ingested_tickets(read_table(spark, tables_dir, "ticket_export"))
-    backlog = tickets.where(
-        (F.col("open_date") <= F.lit(as_of))
-        & F.col("group").isin(list(settings.scope_groups))
+    unresolved = (
+        F.col("group").isin(list(settings.scope_groups))
         & F.col("state").isin(list(OPEN_STATES))
-    ).select(
+        & (F.col("open_date") <= F.lit(as_of))
+    )
+    backlog = ingested_tickets(read_table(spark, tables_dir, "ticket_export"), unresolved).select(
         "case_id",
         "group",
         recoded_urgency("urgency", settings).alias("urgency"),
