@@ -201,7 +201,7 @@ def build_report(
 
 def report_from_tables(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     tables = Tables(spark, tables_dir)
-    return build_report(ingested_tickets(tables.ticket_export), tables, load_calendar(spark, tables_dir), settings)
+    return build_report(ingested_tickets(tables.ticket_export, in_scope(settings)), tables, load_calendar(spark, tables_dir), settings)
 
 
 # ---- jobs over a dataset folder -------------------------------------------------

@@ -39,7 +39,7 @@ def test_a_condition_is_judged_on_the_latest_version(spark, condition):
 
 @pytest.mark.parametrize(
     "job",
-    [report.scoped_cases, deadlines.sla_due_dates, deadlines.open_backlog_by_robot],
+    [report.scoped_cases, deadlines.sla_due_dates, deadlines.open_backlog_by_robot, report.report_from_tables],
 )
 def test_rows_outside_the_result_are_shuffled_without_their_texts(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
