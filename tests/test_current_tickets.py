@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from slaspark.plans import deadlines, report
+from slaspark.plans import deadlines, extract, report
 from slaspark.plans.tickets import ingested_tickets
 from slaspark.schemas import TICKET_EXPORT
 
@@ -45,3 +45,10 @@ def test_rows_outside_the_result_are_shuffled_without_their_texts(spark, sf001,
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     before = plan[plan.index("RepartitionByExpression [nro_caso"):]
     assert re.search(r"CASE WHEN __kept#\d+ THEN resumen#\d+ END AS resumen", before)
+
+
+def test_an_extract_shuffles_later_tickets_without_their_texts(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(extract, "relabelled_extract", lambda tickets, settings: seen.append(tickets) or tickets)
+    extract.as_of_case_extract(spark, sf001)
+    assert "CASE WHEN __kept" in seen[0]._jdf.queryExecution().optimizedPlan().toString()
