@@ -10,6 +10,19 @@ from pyspark.sql import types as T
 
 #: Rows that one task gets to sort, on average: about 250 MB of memory for tickets.
 ROWS_PER_TASK = 500_000
+#: How many times as many rows a task gets before a shuffle has more tasks than Spark can write to directly.
+MOST_TIMES_ROWS = 4
+
+
+def tasks_for(rows: int, rows_per_task: int = ROWS_PER_TASK, direct: int = 200) -> int:
+    """How many tasks share ``rows`` behind a shuffle.
+
+    Rows for up to ``direct`` tasks go to files as they come.  With more, each task before the
+    shuffle gathers all its rows in memory first, so that number is only passed when tasks would
+    otherwise get far more than ``rows_per_task``.
+    """
+    tasks = -(-rows // rows_per_task)
+    return min(tasks, max(direct, -(-tasks // MOST_TIMES_ROWS)))
 
 
 def dealt_by(df: DataFrame, key: str, rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -17,7 +30,7 @@ def dealt_by(df: DataFrame, key: str, rows: int, rows_per_task: int = ROWS_PER_T
 
     Up to the session's number of shuffle partitions, Spark chooses how many there are.
     """
-    tasks = -(-rows // rows_per_task)
+    tasks = tasks_for(rows, rows_per_task, int(df.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")))
     if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return df.repartition(key)
     return df.repartition(tasks, key)

@@ -15,7 +15,7 @@ from slaspark.operators.joins import dimension_join, frequent_keys, null_safe_an
 from slaspark.operators.latest import latest_per_key
 from slaspark.operators.sampling import exact_sample, mark_samples, sample_size, with_places
 from slaspark.operators.shares import category_shares_long, category_shares_wide, pair_counts
-from slaspark.operators.shuffles import dealt_by, with_packed_texts
+from slaspark.operators.shuffles import dealt_by, tasks_for, with_packed_texts
 
 
 def _latest_brute(rows):
@@ -184,6 +184,10 @@ def test_tasks_behind_a_shuffle_grow_with_the_rows(spark):
     assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_tasks_pass_the_number_that_is_written_to_directly_only_for_very_many_rows():
+    assert [tasks_for(rows, 10, direct=20) for rows in (1, 199, 200, 201, 800, 801, 4000)] == [1, 20, 20, 20, 20, 21, 100]
+
+
 def test_latest_per_key_deals_many_rows_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(dealt_by, "__defaults__", (50,))
     df = spark.range(1000).selectExpr("id % 500 AS k", "id AS o")
